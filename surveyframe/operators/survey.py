@@ -263,11 +263,12 @@ def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by:
 
 
 def replicate_totals(df: DataFrame, design: Design, by: Sequence[str] = (), variable: str | None = None,
-                     name: str = "total") -> DataFrame:
+                     name: str = "total", count_name: str | None = None) -> DataFrame:
     """θ_r of a weighted total: Σ w (a population count) or Σ x·w, per group and replicate."""
     rows = replicate_rows(df, design, list(by) + ([variable] if variable else []))
     stat = F.sum(F.col(WT) * quoted(variable).cast("double")) if variable else F.sum(F.col(WT))
-    return rows.groupBy(*[quoted(k) for k in by], REP).agg(stat.alias(name))
+    aggs = [stat.alias(name)] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
+    return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
 
 
 def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
@@ -319,10 +320,11 @@ def survey_proportion(df: DataFrame, design: Design, variable: str, by: Sequence
 
 
 def survey_total(df: DataFrame, design: Design, by: Sequence[str] = (), variable: str | None = None,
-                 name: str = "total") -> DataFrame:
+                 name: str = "total", count_name: str | None = None) -> DataFrame:
     """Weighted total (Σ w, or Σ x·w) with replicate SE and interval, per group."""
     _check_columns(df, design, [variable] if variable else [], by)
-    return replicate_variance(replicate_totals(df, design, by, variable, name), by, [name], design)
+    reps = replicate_totals(df, design, by, variable, name, count_name=count_name)
+    return replicate_variance(reps, by, [name], design, carry=[count_name] if count_name else [])
 
 
 def survey_estimate(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),

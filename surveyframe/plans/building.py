@@ -30,6 +30,7 @@ from surveyframe.operators.survey import (
     survey_mean,
     survey_proportion,
 )
+from surveyframe.operators.summarize import missing_counts
 from surveyframe.plans.common import fresh_path, snake_name, write_result
 from surveyframe.session import job_path
 from surveyframe.sources.files import extract_columns, extract_columns_long, materialize_once, scan_delimited, \
@@ -248,14 +249,7 @@ def activity_mix_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def building_missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null count of every column of the building file, from one aggregate over one scan."""
-    units = load_units(spark, sf_dir)
-    counts = units.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(quoted(c).isNull()).alias(f"__n{i}") for i, c in enumerate(units.columns)],
-    )
-    parts = [F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"))
-             for i, c in enumerate(units.columns)]
-    return counts.select(F.inline(F.array(*parts)), F.col("__rows").alias("rows"))
+    return missing_counts(load_units(spark, sf_dir))
 
 
 def codebook_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
