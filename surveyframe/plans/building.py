@@ -364,3 +364,157 @@ def building_ingest(spark: SparkSession, sf_dir: str, path: str | None = None) -
 def building_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rows that an ingest at ``path`` rejected, with their reasons."""
     return spark.read.parquet(path + "/buildings/status=rejected")
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+#
+# Plain formulas over the raw tables (views named after them): parse the
+# codebook, keep and label rows, unpivot the weights, take one estimate per
+# replicate and join the full-sample value back.  Tests compare the jobs
+# above with these.
+
+_Z95 = "1.959963984540054"
+
+_CODEBOOK_CTE = r"""
+codebook_lines AS (
+    SELECT regexp_replace(variable, '^\s+|\s+$', '', 'g') AS variable,
+           unnest(string_split_regex(values_codes, '\r?\n')) AS line,
+           unnest(range(1, len(string_split_regex(values_codes, '\r?\n')) + 1)) AS pos
+    FROM building_codebook
+    WHERE values_codes IS NOT NULL
+),
+codebook_parts AS (
+    SELECT variable, pos,
+           regexp_replace(regexp_replace(split_part(line, ' = ', 1), '^\s+|\s+$', '', 'g'), '^''(.*)''$', '\1')
+               AS code_text,
+           regexp_replace(regexp_replace(substr(line, strpos(line, ' = ') + 3), '^\s+|\s+$', '', 'g'),
+                          '^''(.*)''$', '\1') AS label
+    FROM codebook_lines
+    WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> '' AND strpos(line, ' = ') > 0
+),
+codebook AS (
+    SELECT variable,
+           CAST(row_number() OVER (PARTITION BY variable ORDER BY pos) AS INTEGER) AS ordinal,
+           TRY_CAST(code_text AS DOUBLE) AS code, label
+    FROM codebook_parts
+    WHERE regexp_full_match(code_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+),
+units AS (
+    SELECT b.*,
+           CASE WHEN regexp_full_match(regexp_replace(pba, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]{1,9}')
+                THEN TRY_CAST(regexp_replace(pba, '^\s+|\s+$', '', 'g') AS INTEGER) END AS pba_code
+    FROM building_units b
+),
+labelled AS (
+    SELECT u.*, u.wkhrs / 168.0 AS share_of_week,
+           d.label AS division, a.label AS activity, h.label AS hours_category
+    FROM units u
+    LEFT JOIN codebook d ON upper(d.variable) = 'CENDIV' AND d.code = u.cendiv
+    LEFT JOIN codebook a ON upper(a.variable) = 'PBA' AND a.code = u.pba_code
+    LEFT JOIN codebook h ON upper(h.variable) = 'WKHRSC' AND h.code = u.wkhrsc
+)"""
+
+_KEEP_USAGE = "zwkhrs = 0 AND zsqft = 0 AND pba_code IN (2, 4, 6, 8, 18, 23, 24, 25, 26)"
+_KEEP_CATEGORY = "zwkhrs = 0 AND zwkhrsc = 0 AND pba_code IN (2, 4, 6, 8, 18, 23, 24, 25, 26)"
+
+
+def _mean_sql(keys: str, size: str, keep: str) -> str:
+    on = " AND ".join(f"t.{k} IS NOT DISTINCT FROM f.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    group = f"{keys}, " if keys else ""
+    sel_keys = ", ".join(f"f.{k}" for k in keys.split(", ")) + ", " if keys else ""
+    return f"""
+WITH {_CODEBOOK_CTE},
+kept AS (SELECT * FROM labelled WHERE {keep}),
+long AS (
+    UNPIVOT (SELECT {group}share_of_week AS x, {size} AS s, finalwt AS finalwt0,
+                                  COLUMNS('^finalwt[0-9]+$') FROM kept)
+    ON COLUMNS('^finalwt[0-9]+$') INTO NAME wname VALUE w
+),
+thetas AS (
+    SELECT {group}CAST(substr(wname, 8) AS INTEGER) AS rep, count(*) AS n,
+           CASE WHEN count(*) FILTER (WHERE x IS NULL) = 0 THEN sum(x * s * w) / nullif(sum(s * w), 0) END AS theta
+    FROM long GROUP BY ALL
+),
+full_sample AS (SELECT * FROM thetas WHERE rep = 0)
+SELECT {sel_keys}f.n AS n, f.theta AS estimate,
+       sqrt(sum(power(t.theta - f.theta, 2)) / (197 * 0.25)) AS se
+FROM full_sample f JOIN thetas t ON {on} AND t.rep > 0
+GROUP BY ALL
+"""
+
+
+def _finish_mean(inner: str, keys: str, extra: str = "") -> str:
+    k = f"{keys}, " if keys else ""
+    return (f"SELECT {k}{extra}estimate, se, estimate - {_Z95} * se AS lwr, estimate + {_Z95} * se AS upr "
+            f"FROM ({inner}) AS est")
+
+
+# Weighted mean share of the week in use by division and activity.
+USAGE_SHARE_BY_DIVISION_ACTIVITY_SQL = _finish_mean(_mean_sql("division, activity", "1.0", _KEEP_USAGE),
+                                                    "division, activity")
+
+# The same mean weighted by floor area.
+USAGE_SHARE_PER_SQFT_SQL = _finish_mean(_mean_sql("division, activity", "sqft", _KEEP_USAGE), "division, activity")
+
+# The mean over all kept buildings, with their count.
+USAGE_SHARE_ALL_BUILDINGS_SQL = _finish_mean(_mean_sql("", "1.0", _KEEP_USAGE), "",
+                                             extra="CAST(n AS BIGINT) AS buildings, ")
+
+
+def _category_sql(size: str) -> str:
+    return f"""
+WITH {_CODEBOOK_CTE},
+kept AS (SELECT * FROM labelled WHERE {_KEEP_CATEGORY}),
+long AS (
+    UNPIVOT (SELECT division, activity, hours_category, {size} AS s, finalwt AS finalwt0,
+                                  COLUMNS('^finalwt[0-9]+$') FROM kept)
+    ON COLUMNS('^finalwt[0-9]+$') INTO NAME wname VALUE w
+),
+cells AS (
+    SELECT division, activity, hours_category, CAST(substr(wname, 8) AS INTEGER) AS rep, sum(s * w) AS sw
+    FROM long GROUP BY ALL
+),
+thetas AS (
+    SELECT *, sw / nullif(sum(sw) OVER (PARTITION BY division, activity, rep), 0) AS theta FROM cells
+),
+full_sample AS (SELECT * FROM thetas WHERE rep = 0),
+est AS (
+    SELECT f.division, f.activity, f.hours_category, f.theta AS share,
+           sqrt(sum(power(t.theta - f.theta, 2)) / (197 * 0.25)) AS se
+    FROM full_sample f JOIN thetas t
+      ON t.division IS NOT DISTINCT FROM f.division AND t.activity IS NOT DISTINCT FROM f.activity
+     AND t.hours_category IS NOT DISTINCT FROM f.hours_category AND t.rep > 0
+    GROUP BY ALL
+)
+SELECT division, activity, hours_category, share, se,
+       greatest(share - {_Z95} * se, 0.0) AS lwr, least(share + {_Z95} * se, 1.0) AS upr
+FROM est
+"""
+
+
+# Shares of weekly-hours categories within division and activity (bounds clamped).
+HOURS_CATEGORY_SHARES_SQL = _category_sql("1.0")
+
+# Floor-area shares of weekly-hours categories within division and activity.
+HOURS_CATEGORY_FLOOR_SHARES_SQL = _category_sql("sqft")
+
+# Parsed codebook rows.
+CODEBOOK_ROWS_SQL = f"WITH {_CODEBOOK_CTE} SELECT variable, ordinal, code, label FROM codebook"
+
+# Division, activity and hours-category labels of every building.
+BUILDING_LABELS_SQL = f"WITH {_CODEBOOK_CTE} SELECT pubid, division, activity, hours_category FROM labelled"
+
+# Weighted building counts per division and activity code, and shares of the division.
+ACTIVITY_MIX_SQL = f"""
+WITH {_CODEBOOK_CTE},
+counts AS (SELECT cendiv, pba_code AS pba, sum(finalwt) AS buildings FROM units GROUP BY ALL)
+SELECT cendiv, pba, buildings, buildings / nullif(sum(buildings) OVER (PARTITION BY cendiv), 0) AS share
+FROM counts
+"""
+
+# Long replicate weights: one row per building and replicate 1..197.
+BUILDING_WEIGHTS_LONG_SQL = """
+SELECT pubid, CAST(substr(wname, 8) AS INTEGER) AS replicate, weight
+FROM (UNPIVOT (SELECT pubid, COLUMNS('^finalwt[0-9]+$') FROM building_units)
+      ON COLUMNS('^finalwt[0-9]+$') INTO NAME wname VALUE weight)
+"""

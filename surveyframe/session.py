@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,10 +38,13 @@ def build_session(app: str = "surveyframe", master: str | None = None, conf: dic
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for persisted job output: ``spark.checkpoint.dir``."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for persisted job output: ``spark.checkpoint.dir``.
+
+    The configured root is preferred over the context's checkpoint folder,
+    which adds a per-application subfolder, so that tables built once (such
+    as a clean cache) are found again by later applications.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call "
