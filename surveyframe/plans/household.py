@@ -329,3 +329,273 @@ def household_replicate_weights_long(spark: SparkSession, sf_dir: str, out: str
     sample = distinct_households(units, ["wave"])
     long = replicate_weights_long(sample, ["id", "wave"], design, replicate="replicate", weight="w")
     return write_result(spark, long, "household_replicate_weights_long", sf_dir, out)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+#
+# Plain formulas: de-duplicate with SELECT DISTINCT (copies are exact),
+# unpivot the 96 replicate weights (nweight as replicate 0), estimate per
+# replicate and join the full-sample value back.
+
+_Z95 = "1.959963984540054"
+
+_HOUSEHOLDS_CTE = """
+households AS (SELECT DISTINCT * FROM household_units),
+long AS (
+    UNPIVOT (SELECT * EXCLUDE (nweight), nweight AS brrwt0 FROM households)
+    ON COLUMNS('^brrwt[0-9]+$') INTO NAME wname VALUE w
+),
+reps AS (SELECT * EXCLUDE (wname), CAST(substr(wname, 6) AS INTEGER) AS rep FROM long)"""
+
+
+def _variance_sql(thetas: str, keys: list[str], value: str = "theta") -> str:
+    on = " AND ".join(f"t.{k} IS NOT DISTINCT FROM f.{k}" for k in keys) or "TRUE"
+    sel = "".join(f"f.{k}, " for k in keys)
+    return f"""
+SELECT {sel}f.{value} AS est, sqrt(sum(power(t.{value} - f.{value}, 2)) / (96 * 0.25)) AS se
+FROM ({thetas}) AS f JOIN ({thetas}) AS t ON {on} AND f.rep = 0 AND t.rep > 0
+GROUP BY ALL"""
+
+
+_TV_MEAN_THETAS = """
+SELECT wave, division, rurality, rep,
+       CASE WHEN count(*) FILTER (WHERE tv_n IS NULL) = 0 THEN sum(tv_n * w) / nullif(sum(w), 0) END AS theta
+FROM reps GROUP BY ALL"""
+
+# Weighted mean televisions by wave, division and rurality.
+TV_MEAN_BY_WAVE_SQL = f"""
+WITH {_HOUSEHOLDS_CTE}
+SELECT wave, division, rurality, est AS tv_n, se AS tv_n_se,
+       est - {_Z95} * se AS tv_n_lwr, est + {_Z95} * se AS tv_n_upr
+FROM ({_variance_sql(_TV_MEAN_THETAS, ["wave", "division", "rurality"])})
+"""
+
+_TV_TYPE_THETAS = """
+SELECT wave, division, rurality, tv_type, rep,
+       sum(w) / nullif(sum(sum(w)) OVER (PARTITION BY wave, division, rurality, rep), 0) AS theta
+FROM reps GROUP BY wave, division, rurality, tv_type, rep"""
+
+# Weighted shares of television types by wave, division and rurality.
+TV_TYPE_SHARES_SQL = f"""
+WITH {_HOUSEHOLDS_CTE}
+SELECT wave, division, rurality, tv_type, est AS p, se AS p_se, est - {_Z95} * se AS p_lwr, est + {_Z95} * se AS p_upr
+FROM ({_variance_sql(_TV_TYPE_THETAS, ["wave", "division", "rurality", "tv_type"])})
+"""
+
+# Television-type shares in percent with clamped bounds.
+TV_TYPE_PERCENT_SQL = f"""
+SELECT wave, division, rurality, tv_type, 100 * p AS p, p_se,
+       greatest(100 * p_lwr, 0.0) AS p_lwr, least(100 * p_upr, 100.0) AS p_upr
+FROM ({TV_TYPE_SHARES_SQL})
+"""
+
+# 2015 minus 2009 mean televisions by division and rurality.
+TV_MEAN_CHANGE_SQL = f"""
+WITH est AS ({TV_MEAN_BY_WAVE_SQL}),
+groups AS (SELECT DISTINCT division, rurality FROM est),
+d AS (
+    SELECT g.division, g.rurality, l.tv_n - e.tv_n AS diff, sqrt(l.tv_n_se ^ 2 + e.tv_n_se ^ 2) AS se
+    FROM groups g
+    LEFT JOIN est l ON l.wave = 2015 AND l.division IS NOT DISTINCT FROM g.division
+                   AND l.rurality IS NOT DISTINCT FROM g.rurality
+    LEFT JOIN est e ON e.wave = 2009 AND e.division IS NOT DISTINCT FROM g.division
+                   AND e.rurality IS NOT DISTINCT FROM g.rurality
+)
+SELECT division, rurality, diff, se, diff - {_Z95} * se AS lwr, diff + {_Z95} * se AS upr FROM d
+"""
+
+# Change of television-type shares from 2009 to 2015 in percentage points.
+TV_TYPE_CHANGE_SQL = f"""
+WITH est AS ({TV_TYPE_SHARES_SQL}),
+groups AS (SELECT DISTINCT division, rurality, tv_type FROM est),
+d AS (
+    SELECT g.division, g.rurality, g.tv_type, 100 * (l.p - e.p) AS tv_type_diff,
+           100 * sqrt(l.p_se ^ 2 + e.p_se ^ 2) AS se_diff
+    FROM groups g
+    LEFT JOIN est l ON l.wave = 2015 AND l.division IS NOT DISTINCT FROM g.division
+                   AND l.rurality IS NOT DISTINCT FROM g.rurality AND l.tv_type IS NOT DISTINCT FROM g.tv_type
+    LEFT JOIN est e ON e.wave = 2009 AND e.division IS NOT DISTINCT FROM g.division
+                   AND e.rurality IS NOT DISTINCT FROM g.rurality AND e.tv_type IS NOT DISTINCT FROM g.tv_type
+)
+SELECT division, rurality, tv_type, tv_type_diff, se_diff,
+       tv_type_diff - {_Z95} * se_diff AS d_lwr, tv_type_diff + {_Z95} * se_diff AS d_upr
+FROM d
+"""
+
+_TV_OVERALL_THETAS = """
+SELECT wave, rep, count(*) AS n,
+       CASE WHEN count(*) FILTER (WHERE tv_n IS NULL) = 0 THEN sum(tv_n * w) / nullif(sum(w), 0) END AS theta
+FROM reps GROUP BY ALL"""
+
+# National mean televisions per wave.
+TV_MEAN_NATIONAL_SQL = f"""
+WITH {_HOUSEHOLDS_CTE},
+th AS ({_TV_OVERALL_THETAS}),
+v AS ({_variance_sql("SELECT * FROM th", ["wave"])})
+SELECT v.wave, CAST(th.n AS BIGINT) AS households, est AS tv_n, se AS tv_n_se,
+       est - {_Z95} * se AS tv_n_lwr, est + {_Z95} * se AS tv_n_upr
+FROM v JOIN th ON th.wave = v.wave AND th.rep = 0
+"""
+
+# Mean televisions per wave and division for the full sample and each replicate.
+TV_MEAN_REPLICATES_SQL = f"""
+WITH {_HOUSEHOLDS_CTE}
+SELECT wave, division, rep AS replicate,
+       CASE WHEN count(*) FILTER (WHERE tv_n IS NULL) = 0 THEN sum(tv_n * w) / nullif(sum(w), 0) END AS tv_n
+FROM reps GROUP BY ALL
+"""
+
+_HEATED_2015 = """
+SELECT DISTINCT id, CASE regionc WHEN 1 THEN 'Northeast' WHEN 2 THEN 'Midwest' WHEN 3 THEN 'South'
+                                 WHEN 4 THEN 'West' END AS region,
+       CASE WHEN temphome >= 0 THEN temphome END AS temp_home,
+       CASE WHEN tempgone >= 0 THEN tempgone END AS temp_gone,
+       CASE WHEN tempnite >= 0 THEN tempnite END AS temp_night,
+       nweight, COLUMNS('^brrwt[0-9]+$')
+FROM household_units WHERE wave = 2015 AND heathome = 1"""
+
+# Weighted mean thermostat settings by region, heated homes of 2015.
+TEMPERATURE_MEANS_SQL = f"""
+SELECT region,
+       CASE WHEN count(*) FILTER (WHERE temp_home IS NULL) = 0 THEN sum(temp_home * nweight) / sum(nweight) END
+           AS temp_home,
+       CASE WHEN count(*) FILTER (WHERE temp_gone IS NULL) = 0 THEN sum(temp_gone * nweight) / sum(nweight) END
+           AS temp_gone,
+       CASE WHEN count(*) FILTER (WHERE temp_night IS NULL) = 0 THEN sum(temp_night * nweight) / sum(nweight) END
+           AS temp_night
+FROM ({_HEATED_2015}) GROUP BY region
+"""
+
+# The thermostat means as one row per region and variable.
+TEMPERATURE_MEANS_LONG_SQL = f"""
+SELECT region, variable, mean
+FROM (UNPIVOT ({TEMPERATURE_MEANS_SQL}) ON temp_home, temp_gone, temp_night INTO NAME variable VALUE mean)
+UNION ALL
+SELECT region, 'temp_home', NULL FROM ({TEMPERATURE_MEANS_SQL}) WHERE temp_home IS NULL
+UNION ALL
+SELECT region, 'temp_gone', NULL FROM ({TEMPERATURE_MEANS_SQL}) WHERE temp_gone IS NULL
+UNION ALL
+SELECT region, 'temp_night', NULL FROM ({TEMPERATURE_MEANS_SQL}) WHERE temp_night IS NULL
+"""
+
+# Thermostat means with replicate SE per region and variable.
+TEMPERATURE_MEANS_SE_SQL = f"""
+WITH heated AS ({_HEATED_2015}),
+long AS (
+    UNPIVOT (SELECT * EXCLUDE (nweight), nweight AS brrwt0 FROM heated)
+    ON COLUMNS('^brrwt[0-9]+$') INTO NAME wname VALUE w
+),
+vals AS (
+    SELECT region, CAST(substr(wname, 6) AS INTEGER) AS rep, w, 'temp_home' AS variable, temp_home AS x FROM long
+    UNION ALL
+    SELECT region, CAST(substr(wname, 6) AS INTEGER), w, 'temp_gone', temp_gone FROM long
+    UNION ALL
+    SELECT region, CAST(substr(wname, 6) AS INTEGER), w, 'temp_night', temp_night FROM long
+),
+th AS (
+    SELECT region, variable, rep,
+           CASE WHEN count(*) FILTER (WHERE x IS NULL) = 0 THEN sum(x * w) / nullif(sum(w), 0) END AS theta
+    FROM vals GROUP BY ALL
+)
+SELECT region, variable, est AS estimate, se, est - {_Z95} * se AS lwr, est + {_Z95} * se AS upr
+FROM ({_variance_sql("SELECT * FROM th", ["region", "variable"])})
+"""
+
+# Weighted share of heated homes by wave and region.
+HEATED_SHARE_SQL = f"""
+WITH {_HOUSEHOLDS_CTE},
+th AS (
+    SELECT wave, CASE regionc WHEN 1 THEN 'Northeast' WHEN 2 THEN 'Midwest' WHEN 3 THEN 'South'
+                              WHEN 4 THEN 'West' END AS region, rep,
+           CASE WHEN count(*) FILTER (WHERE heathome IS NULL) = 0
+                THEN sum(CASE WHEN heathome = 1 THEN w ELSE 0 END) / nullif(sum(w), 0) END AS theta
+    FROM reps GROUP BY ALL
+)
+SELECT wave, region, est AS heated, se, est - {_Z95} * se AS lwr, est + {_Z95} * se AS upr
+FROM ({_variance_sql("SELECT * FROM th", ["wave", "region"])})
+"""
+
+# Estimated households (Σ nweight) by wave and division.
+HOUSEHOLD_TOTALS_SQL = f"""
+WITH {_HOUSEHOLDS_CTE},
+th AS (SELECT wave, division, rep, count(*) AS n, sum(w) AS theta FROM reps GROUP BY ALL),
+v AS ({_variance_sql("SELECT * EXCLUDE (n) FROM th", ["wave", "division"])})
+SELECT v.wave, v.division, CAST(th.n AS BIGINT) AS sample, est AS households, se,
+       est - {_Z95} * se AS lwr, est + {_Z95} * se AS upr
+FROM v JOIN th ON th.wave = v.wave AND th.division IS NOT DISTINCT FROM v.division AND th.rep = 0
+"""
+
+_DOMAIN_THETAS = """
+SELECT wave, division, rep,
+       CASE WHEN count(*) FILTER (WHERE rurality = 'Urban' AND tv_n IS NULL) = 0
+            THEN sum(CASE WHEN rurality = 'Urban' THEN tv_n * w END)
+                 / sum(CASE WHEN rurality = 'Urban' THEN w END) END AS urban,
+       CASE WHEN count(*) FILTER (WHERE rurality = 'Rural' AND tv_n IS NULL) = 0
+            THEN sum(CASE WHEN rurality = 'Rural' THEN tv_n * w END)
+                 / sum(CASE WHEN rurality = 'Rural' THEN w END) END AS rural
+FROM reps GROUP BY ALL"""
+
+# Urban and rural mean televisions and their difference within wave and division.
+RURALITY_CONTRAST_SQL = f"""
+WITH {_HOUSEHOLDS_CTE},
+th AS (SELECT *, urban - rural AS diff FROM ({_DOMAIN_THETAS})),
+f AS (SELECT * FROM th WHERE rep = 0),
+s AS (
+    SELECT f.wave, f.division,
+           sqrt(sum(power(t.urban - f.urban, 2)) / 24.0) AS urban_se,
+           sqrt(sum(power(t.rural - f.rural, 2)) / 24.0) AS rural_se,
+           sqrt(sum(power(t.diff - f.diff, 2)) / 24.0) AS diff_se
+    FROM f JOIN th t ON t.wave = f.wave AND t.division IS NOT DISTINCT FROM f.division AND t.rep > 0
+    GROUP BY ALL
+)
+SELECT f.wave, f.division,
+       f.urban, f.urban - {_Z95} * urban_se AS urban_lwr, f.urban + {_Z95} * urban_se AS urban_upr,
+       f.rural, f.rural - {_Z95} * rural_se AS rural_lwr, f.rural + {_Z95} * rural_se AS rural_upr,
+       f.diff, f.diff - {_Z95} * diff_se AS diff_lwr, f.diff + {_Z95} * diff_se AS diff_upr
+FROM f JOIN s ON s.wave = f.wave AND s.division IS NOT DISTINCT FROM f.division
+"""
+
+# Households with negative thermostat codes by wave, heating status and variable.
+SENTINEL_COUNTS_SQL = """
+WITH h AS (SELECT DISTINCT id, wave, heathome, temphome, tempgone, tempnite FROM household_units)
+SELECT wave, heathome, 'temphome' AS variable, count(*) AS households, count(*) FILTER (WHERE temphome < 0) AS negative
+FROM h GROUP BY ALL
+UNION ALL
+SELECT wave, heathome, 'tempgone', count(*), count(*) FILTER (WHERE tempgone < 0) FROM h GROUP BY ALL
+UNION ALL
+SELECT wave, heathome, 'tempnite', count(*), count(*) FILTER (WHERE tempnite < 0) FROM h GROUP BY ALL
+"""
+
+# Interviews received before and after each wave's fieldwork close.
+LATE_INTERVIEWS_SQL = """
+WITH h AS (SELECT DISTINCT id, wave, received_at FROM household_units),
+c AS (
+    SELECT *, CASE wave WHEN 2009 THEN TIMESTAMPTZ '2010-04-01 00:00:00+00'
+                        WHEN 2015 THEN TIMESTAMPTZ '2016-05-01 00:00:00+00' END AS close FROM h
+)
+SELECT wave, count(*) FILTER (WHERE received_at < close) AS on_time,
+       count(*) FILTER (WHERE received_at >= close) AS late
+FROM c GROUP BY wave
+"""
+
+# Households and weighted mean televisions per wave and division (the stream's final result).
+DIVISION_MEANS_SQL = """
+SELECT wave, division, count(*) AS households,
+       CASE WHEN count(*) FILTER (WHERE tv_n IS NULL) = 0 THEN sum(tv_n * nweight) / sum(nweight) END AS tv_n
+FROM (SELECT DISTINCT id, wave, division, tv_n, nweight FROM household_units)
+GROUP BY ALL
+"""
+
+# Distinct interviews per wave and UTC day of receipt (the stream's final result).
+DAILY_INTAKE_SQL = """
+SELECT wave, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS received
+FROM (SELECT DISTINCT id, wave, received_at FROM household_units)
+GROUP BY ALL
+"""
+
+# Long replicate weights per distinct household.
+HOUSEHOLD_WEIGHTS_LONG_SQL = """
+SELECT id, wave, CAST(substr(wname, 6) AS INTEGER) AS replicate, w
+FROM (UNPIVOT (SELECT DISTINCT id, wave, COLUMNS('^brrwt[0-9]+$') FROM household_units)
+      ON COLUMNS('^brrwt[0-9]+$') INTO NAME wname VALUE w)
+"""
