@@ -144,3 +144,95 @@ def exam_join_audit(spark: SparkSession, sf_dir: str, quarantine: str | None = N
     folder = quarantine or job_path(spark, "exam_join_audit", sf_dir) + "/orphan_dental_records"
     distinct_rows.drop("__copies").join(demo, "seqn", "left_anti").write.mode("overwrite").parquet(folder)
     return write_result(spark, audit, "exam_join_audit", sf_dir)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+_COHORT_CTE = """
+dental AS (SELECT DISTINCT seqn, ohddests FROM health_dental),
+cohort AS (
+    SELECT d.seqn AS id, CAST(floor(d.seqn / 10000) AS BIGINT) AS cohort,
+           CASE d.riagendr WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' END AS gender,
+           d.ridageyr AS age,
+           CASE WHEN d.ridageyr < 20 THEN '<20' ELSE '20+' END AS under_20,
+           CAST(coalesce(d.dmdeduc2, CASE WHEN d.ridageyr < 20 THEN 10 END) AS INTEGER) AS education,
+           CASE WHEN coalesce(d.dmdeduc2, CASE WHEN d.ridageyr < 20 THEN 10 END) IN (4, 5)
+                THEN 'College Graduate/Some College' ELSE 'No College/Age <20' END AS college,
+           CASE WHEN EXISTS (SELECT 1 FROM dental x WHERE x.seqn = d.seqn AND x.ohddests = 1)
+                THEN 'complete' ELSE 'missing' END AS ohx
+    FROM health_demo d
+    WHERE d.ridstatr = 2
+),
+stacked AS (
+    SELECT 'under_20' AS var, under_20 AS level, ohx FROM cohort
+    UNION ALL SELECT 'gender', gender, ohx FROM cohort
+    UNION ALL SELECT 'college', college, ohx FROM cohort
+),
+crosstab AS (
+    SELECT var, level, count(*) FILTER (WHERE ohx = 'complete') AS complete,
+           count(*) FILTER (WHERE ohx = 'missing') AS missing
+    FROM stacked GROUP BY var, level
+)"""
+
+# The examined cohort with labels and exam status.
+EXAM_COHORT_SQL = f"WITH {_COHORT_CTE} SELECT * FROM cohort"
+
+# Complete and missing exams per variable and level.
+EXAM_CROSSTAB_SQL = f"WITH {_COHORT_CTE} SELECT * FROM crosstab"
+
+# Row percents of complete and missing exams.
+EXAM_ROW_PERCENT_SQL = f"""WITH {_COHORT_CTE}
+SELECT var, level, complete + missing AS n, 100.0 * complete / (complete + missing) AS pct_complete,
+       100.0 * missing / (complete + missing) AS pct_missing
+FROM crosstab"""
+
+# Persons by age band, gender and college with a count per exam status.
+EXAM_MULTIWAY_SQL = f"""WITH {_COHORT_CTE}
+SELECT under_20, gender, college, count(*) FILTER (WHERE ohx = 'complete') AS complete,
+       count(*) FILTER (WHERE ohx = 'missing') AS missing
+FROM cohort GROUP BY ALL"""
+
+# Chi-squared statistic and degrees of freedom per variable (the p-value is checked separately).
+EXAM_CHI_SQUARED_STATISTIC_SQL = f"""WITH {_COHORT_CTE},
+stacked4 AS (SELECT * FROM stacked UNION ALL SELECT 'cohort', CAST(cohort AS VARCHAR), ohx FROM cohort),
+cells AS (
+    SELECT v.var, l.level, o.ohx, count(s.ohx) AS obs
+    FROM (SELECT DISTINCT var FROM stacked4) v
+    JOIN (SELECT DISTINCT var, level FROM stacked4) l ON l.var = v.var
+    CROSS JOIN (SELECT DISTINCT ohx FROM stacked4) o
+    LEFT JOIN stacked4 s ON s.var = l.var AND s.level = l.level AND s.ohx = o.ohx
+    GROUP BY ALL
+),
+margins AS (
+    SELECT *, sum(obs) OVER (PARTITION BY var, level) AS r, sum(obs) OVER (PARTITION BY var, ohx) AS c,
+           sum(obs) OVER (PARTITION BY var) AS n,
+           count(DISTINCT level) OVER (PARTITION BY var) AS levels
+    FROM cells
+),
+shape AS (
+    SELECT var, count(DISTINCT level) AS levels, count(DISTINCT ohx) FILTER (WHERE c > 0) AS outcomes
+    FROM margins GROUP BY var
+),
+terms AS (
+    SELECT m.var, m.obs, m.r * m.c / m.n AS e, s.levels, s.outcomes FROM margins m JOIN shape s USING (var)
+)
+SELECT var,
+       CASE WHEN max(levels) > 1 AND max(outcomes) > 1 THEN
+           sum(CASE WHEN e > 0 THEN power(abs(obs - e) - CASE WHEN levels = 2 AND outcomes = 2
+                                                              THEN least(0.5, abs(obs - e)) ELSE 0 END, 2) / e
+                    ELSE 0 END) END AS statistic,
+       CASE WHEN max(levels) > 1 AND max(outcomes) > 1 THEN CAST((max(levels) - 1) * (max(outcomes) - 1) AS INTEGER)
+            END AS df
+FROM terms GROUP BY var"""
+
+# Audit counts of the dental-to-person join.
+EXAM_JOIN_AUDIT_SQL = """
+WITH dental AS (SELECT DISTINCT seqn, ohddests FROM health_dental)
+SELECT (SELECT count(*) FROM health_demo) AS persons,
+       (SELECT count(*) FROM health_demo WHERE ridstatr = 2) AS examined,
+       (SELECT count(*) FROM health_demo d WHERE ridstatr = 2 AND d.seqn IN (SELECT seqn FROM health_dental))
+           AS examined_with_record,
+       (SELECT count(*) FROM dental) AS records,
+       (SELECT count(*) FROM health_dental) - (SELECT count(*) FROM dental) AS copies,
+       (SELECT count(*) FROM dental WHERE seqn NOT IN (SELECT seqn FROM health_demo)) AS orphan_records
+"""

@@ -104,3 +104,75 @@ def tree_growth_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     values = tree_values(spark, sf_dir, keep_empty=True)
     return wide_by_time(values, "tree", "age", "circumference", [float(a) for a in SCHEDULED_AGES],
                         [f"age_{a}" for a in SCHEDULED_AGES])
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+_VALUES_CTE = """
+rows AS (SELECT DISTINCT tree, age, circumference FROM tree_growth),
+measured AS (SELECT * FROM rows WHERE circumference IS NOT NULL),
+vals AS (SELECT tree, age, avg(circumference) AS circumference FROM measured GROUP BY ALL),
+lagged AS (
+    SELECT tree, age, circumference,
+           circumference - coalesce(lag(circumference) OVER (PARTITION BY tree ORDER BY age), 0) AS d_circumference,
+           age - coalesce(lag(age) OVER (PARTITION BY tree ORDER BY age), 0) AS d_age
+    FROM vals
+)"""
+
+# Distinct rows, rows with a reading and the largest age per tree.
+TREE_COUNTS_SQL = """
+SELECT tree, count(*) AS measurements, count(circumference) AS measured, max(age) AS last_age
+FROM (SELECT DISTINCT tree, age, circumference FROM tree_growth) GROUP BY tree
+"""
+
+# Circumference standardized over the panel.
+TREE_ZSCORE_GLOBAL_SQL = f"""WITH {_VALUES_CTE}
+SELECT tree, age, circumference,
+       (circumference - avg(circumference) OVER ()) / nullif(stddev_samp(circumference) OVER (), 0) AS z
+FROM measured"""
+
+# Circumference standardized within each age.
+TREE_ZSCORE_BY_AGE_SQL = f"""WITH {_VALUES_CTE}
+SELECT tree, age, circumference,
+       (circumference - avg(circumference) OVER (PARTITION BY age))
+           / nullif(stddev_samp(circumference) OVER (PARTITION BY age), 0) AS z
+FROM measured"""
+
+# Rows at each tree's largest age, ties kept.
+TREE_LAST_MEASURE_SQL = f"""WITH {_VALUES_CTE}
+SELECT tree, age, circumference FROM rows r
+WHERE age = (SELECT max(age) FROM rows x WHERE x.tree = r.tree)"""
+
+# Mean circumference over age at the largest measured age of each tree.
+TREE_GROWTH_TO_LAST_SQL = f"""WITH {_VALUES_CTE}
+SELECT tree, age AS last_age, avg(circumference / age) AS mm_per_day FROM measured m
+WHERE age = (SELECT max(age) FROM measured x WHERE x.tree = m.tree)
+GROUP BY ALL"""
+
+# Change from the previous measurement per tree.
+TREE_LAG_DIFFERENCE_SQL = f"WITH {_VALUES_CTE} SELECT * FROM lagged"
+
+# Mean and SE of the interval growth rate per age.
+TREE_INTERVAL_GROWTH_SQL = f"""WITH {_VALUES_CTE}
+SELECT age, count(*) AS n, avg(d_circumference / d_age) AS mean_rate,
+       CASE WHEN count(*) > 1 THEN stddev_samp(d_circumference / d_age) / sqrt(count(*)) END AS se
+FROM lagged GROUP BY age"""
+
+# Mean circumference and its SE per age.
+TREE_MEAN_SE_BY_AGE_SQL = f"""WITH {_VALUES_CTE}
+SELECT age, count(*) AS n, avg(circumference) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(circumference) / sqrt(count(*)) END AS se
+FROM vals GROUP BY age"""
+
+# One row per tree with a column per scheduled age.
+TREE_GROWTH_WIDE_SQL = f"""WITH {_VALUES_CTE}
+SELECT t.tree,
+       max(v.circumference) FILTER (WHERE v.age = 100) AS age_100,
+       max(v.circumference) FILTER (WHERE v.age = 380) AS age_380,
+       max(v.circumference) FILTER (WHERE v.age = 590) AS age_590,
+       max(v.circumference) FILTER (WHERE v.age = 910) AS age_910,
+       max(v.circumference) FILTER (WHERE v.age = 1150) AS age_1150,
+       max(v.circumference) FILTER (WHERE v.age = 1310) AS age_1310,
+       max(v.circumference) FILTER (WHERE v.age = 1520) AS age_1520
+FROM (SELECT DISTINCT tree FROM tree_growth) t LEFT JOIN vals v ON v.tree = t.tree
+GROUP BY t.tree"""

@@ -17,11 +17,20 @@ BUILDING_REPLICATES = 197
 HOUSEHOLD_REPLICATES = 96
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def _fields(spec: str) -> list[T.StructField]:
     out = []
     for part in spec.split(","):
         name, typ = part.split()
-        out.append(T.StructField(name, T._parse_datatype_string(typ), True))
+        out.append(T.StructField(name, _TYPES[typ], True))
     return out
 
 
