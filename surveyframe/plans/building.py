@@ -323,17 +323,21 @@ INGEST_COLUMNS = ["pubid", "cendiv", "pba", "sqft", "zsqft", "wkhrs", "zwkhrs",
 
 
 def validate_buildings(units: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every input row with its integer code, packed weights and a rejection reason (null if accepted)."""
+    """Every input row with its integer code, packed weights and a rejection reason (null if accepted).
+
+    The codebook's list of activity codes is a small table joined on the code;
+    Spark broadcasts it when its size estimate allows and shuffles otherwise.
+    """
     design = building_design(units)
     codes = parsed.where(F.upper(strip_ws("variable")) == "PBA").select(F.col("code").alias("__listed")).distinct()
-    code = int_code("pba")
-    weights = pack_replicates(design, "rep_weights")
-    staged = units.withColumns({"pba_code": code}).join(
-        codes, F.col("pba_code").cast("double") == F.col("__listed"), "left"
+    staged = (
+        units.withColumns({"pba_code": int_code("pba"), "__text": strip_ws("pba")})
+        .join(codes, F.col("pba_code").cast("double") == F.col("__listed"), "left")
+        .withColumn("rep_weights", pack_replicates(design, "rep_weights"))
     )
     bad_weight = F.exists(F.col("rep_weights"), lambda w: w.isNull() | (w < 0))
     reason = (
-        F.when(strip_ws("pba").isNull() | (strip_ws("pba") == ""), F.lit("pba missing"))
+        F.when(F.col("__text").isNull() | (F.col("__text") == ""), F.lit("pba missing"))
         .when(F.col("pba_code").isNull(), F.lit("pba not an integer"))
         .when(F.col("__listed").isNull(), F.lit("pba not in codebook"))
         .when(F.col("finalwt").isNull() | (F.col("finalwt") < 0), F.lit("finalwt missing or negative"))
@@ -342,8 +346,8 @@ def validate_buildings(units: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     return staged.select(
         "pubid", "cendiv", F.col("pba").alias("pba_text"), F.col("pba_code").alias("pba"), "sqft", "zsqft",
-        "wkhrs", "zwkhrs", "wkhrsc", "zwkhrsc", "finalwt", weights,
-    ).withColumn("reason", reason)
+        "wkhrs", "zwkhrs", "wkhrsc", "zwkhrsc", "finalwt", "rep_weights", reason.alias("reason"),
+    )
 
 
 def building_ingest(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
