@@ -28,6 +28,26 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A string literal for SQL expression text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def array_of(names: Iterable[str], cast: str | None = "double") -> Column:
+    """``array(c1, c2, ...)`` of many columns, built as one expression.
+
+    Wide surveys carry hundreds of weight columns; a single parsed expression
+    costs one call into the JVM instead of several per column.
+    """
+    items = [f"CAST({ident(n)} AS {cast})" if cast else ident(n) for n in names]
+    return F.expr("array(" + ", ".join(items) + ")")
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space of any kind (not only blanks)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")

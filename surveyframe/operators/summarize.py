@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import quoted, safe_div
+from surveyframe.functions.exprs import ident, quoted, safe_div, sql_string
 
 
 def _group(df: DataFrame, by: Sequence[str]):
@@ -89,14 +89,18 @@ def mean_with_se(x: str) -> list[Column]:
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
-    """Rows ``(column_name, nulls, rows)``, one per column, from one aggregate over one scan."""
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(quoted(c).isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)],
+    """Rows ``(column_name, nulls, rows)``, one per column, from one aggregate over one scan.
+
+    The per-column counts are written as one expression each in a single
+    ``selectExpr`` so that a file with hundreds of columns costs one call.
+    """
+    counts = df.selectExpr(
+        "count(1) AS __rows",
+        *[f"count_if({ident(c)} IS NULL) AS __n{i}" for i, c in enumerate(df.columns)],
     )
-    parts = [F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"))
-             for i, c in enumerate(df.columns)]
-    return counts.select(F.inline(F.array(*parts)), F.col("__rows").alias("rows"))
+    pairs = ", ".join(f"named_struct('column_name', {sql_string(c)}, 'nulls', __n{i})"
+                      for i, c in enumerate(df.columns))
+    return counts.selectExpr(f"inline(array({pairs}))", "__rows AS rows")
 
 
 def having_ranked(df: DataFrame, key: str, value: str, threshold: float, time: str | None = None,

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.functions.exprs import col, critical_value, quoted, safe_div
+from surveyframe.functions.exprs import array_of, col, critical_value, ident, quoted, safe_div
 from surveyframe.sources.tables import numbered_columns
 
 REP = "__replicate"
@@ -95,13 +95,26 @@ class Design:
             if self.offset:
                 reps = F.transform(reps, lambda w: w + F.lit(self.offset))
             return F.concat(F.array(quoted(self.weight).cast("double")), reps)
-        reps = [quoted(c).cast("double") + F.lit(self.offset) if self.offset else quoted(c).cast("double")
-                for c in self.replicates]
-        return F.array(quoted(self.weight).cast("double"), *reps)
+        if self.offset:
+            return F.concat(F.array(quoted(self.weight).cast("double")),
+                            F.transform(array_of(self.replicates), lambda w: w + F.lit(self.offset)))
+        return array_of([self.weight, *self.replicates])
 
     def columns(self) -> list[str]:
         return [self.weight, self.packed] if self.packed is not None else [self.weight, *self.replicates]
 
+    def pack(self, df: DataFrame, keep: Sequence[str], name: str = "rep_weights") -> tuple[DataFrame, Design]:
+        """Project ``keep``, the full weight and the replicates packed into one array column.
+
+        Done in the first projection over a wide file, this keeps every later
+        step (filters, joins, de-duplication) on a narrow schema while reading
+        exactly the same columns.  Returns the narrow frame and its design.
+        """
+        cols = [quoted(c) for c in dict.fromkeys(keep) if c not in (self.weight, name)]
+        narrow = df.select(*cols, quoted(self.weight).cast("double").alias(self.weight), pack_replicates(self, name))
+        return narrow, Design(weight=self.weight, packed=name, count=self.R, fay=self.fay,
+                              variance_scale=self.variance_scale, level=self.level, offset=self.offset)
+
 
 # ---------------------------------------------------------------- replicate rows
 
@@ -134,19 +147,19 @@ def replicate_weights_long(df: DataFrame, id_cols: Sequence[str], design: Design
         return df.select(*[quoted(c) for c in id_cols],
                          F.posexplode(quoted(design.packed)).alias(replicate, weight)) \
                  .withColumn(replicate, F.col(replicate) + 1)
+    off = f" + {float(design.offset)!r}" if design.offset else ""
     pairs = []
     for c in design.replicates:
-        n = int(re.search(r"(\d+)$", c).group(1))
-        w = quoted(c).cast("double") + F.lit(design.offset) if design.offset else quoted(c).cast("double")
-        pairs.append(F.struct(F.lit(n).alias(replicate), w.alias(weight)))
-    return df.select(*[quoted(c) for c in id_cols], F.inline(F.array(*pairs)))
+        number = int(re.search(r"(\d+)$", c).group(1))
+        pairs.append(f"named_struct('{replicate}', {number}, '{weight}', CAST({ident(c)} AS DOUBLE){off})")
+    return df.select(*[quoted(c) for c in id_cols], F.inline(F.expr("array(" + ", ".join(pairs) + ")")))
 
 
 def pack_replicates(design: Design, name: str = "rep_weights") -> Column:
     """The replicate weights as one ``array<double>`` column, in replicate order."""
     if design.packed is not None:
         return quoted(design.packed).alias(name)
-    return F.array(*[quoted(c).cast("double") for c in design.replicates]).alias(name)
+    return array_of(design.replicates).alias(name)
 
 
 def attach_long_weights(sample: DataFrame, weights: DataFrame, id_col: str, replicate: str, weight: str,

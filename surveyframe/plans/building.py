@@ -97,10 +97,14 @@ def kept_buildings(units: DataFrame, flags=("zwkhrs", "zsqft"), activities=USAGE
     })
 
 
+SAMPLE_COLUMNS = ["pubid", "cendiv", "pba", "sqft", "wkhrs", "wkhrsc", "zsqft", "zwkhrs", "zwkhrsc"]
+
+
 def _usage_sample(spark: SparkSession, sf_dir: str, flags=("zwkhrs", "zsqft"), hours_category=False):
+    """Kept, labelled buildings with packed replicate weights, and their design."""
     units = load_units(spark, sf_dir)
-    design = building_design(units)
-    kept = kept_buildings(units, flags=flags)
+    narrow, design = building_design(units).pack(units, SAMPLE_COLUMNS)
+    kept = kept_buildings(narrow, flags=flags)
     return label_buildings(kept, load_codebook(spark, sf_dir), hours_category=hours_category), design
 
 
@@ -186,9 +190,8 @@ def category_share_sized_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def usage_share_overall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The flagship mean with no groups: one estimate over all kept buildings."""
     units = load_units(spark, sf_dir)
-    design = building_design(units)
-    kept = kept_buildings(units)
-    est = survey_mean(kept, design, "share_of_week", count_name="buildings")
+    narrow, design = building_design(units).pack(units, SAMPLE_COLUMNS)
+    est = survey_mean(kept_buildings(narrow), design, "share_of_week", count_name="buildings")
     return est.select(
         "buildings",
         F.col("share_of_week").alias("estimate"), F.col("share_of_week_se").alias("se"),

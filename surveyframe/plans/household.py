@@ -75,15 +75,23 @@ def distinct_households(units: DataFrame, columns: list[str], with_weights: bool
     Copies are exact, so a row filter ``where`` is applied before the
     de-duplication shuffle, which then moves only the rows that survive it.
     """
-    design = household_design(units)
-    cols = list(dict.fromkeys(["id", *columns, *(design.columns() if with_weights else [])]))
     rows = units.where(where) if where is not None else units
-    return dedupe_copies(rows.select(*[quoted(c) for c in cols]), ["id"])
+    if with_weights:
+        narrow, _ = household_design(units).pack(rows, ["id", *columns])
+    else:
+        narrow = rows.select(*[quoted(c) for c in dict.fromkeys(["id", *columns])])
+    return dedupe_copies(narrow, ["id"])
+
+
+def packed_design(units: DataFrame) -> Design:
+    """The household design over packed replicate weights (see :func:`distinct_households`)."""
+    full = household_design(units)
+    return Design(weight=full.weight, packed="rep_weights", count=full.R, fay=full.fay)
 
 
 def _sample(spark: SparkSession, sf_dir: str, columns: list[str]) -> tuple[DataFrame, Design]:
     units = load_units(spark, sf_dir)
-    return distinct_households(units, columns), household_design(units)
+    return distinct_households(units, columns), packed_design(units)
 
 
 def region_label(c: str = "regionc"):
@@ -178,7 +186,7 @@ def _heated_2015(spark: SparkSession, sf_dir: str, with_weights: bool) -> tuple[
                                with_weights=with_weights, where=heated).withColumns(
         {"region": region_label(), **{c: nullify_negative(c) for c in TEMPERATURES}}
     )
-    return kept, household_design(units)
+    return kept, packed_design(units)
 
 
 def temperature_means(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -325,9 +333,8 @@ def household_ingest(spark: SparkSession, sf_dir: str, table: str | None = None)
 def household_replicate_weights_long(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Long replicate weights (id, wave, replicate, w), one row per distinct id and replicate."""
     units = load_units(spark, sf_dir)
-    design = household_design(units)
     sample = distinct_households(units, ["wave"])
-    long = replicate_weights_long(sample, ["id", "wave"], design, replicate="replicate", weight="w")
+    long = replicate_weights_long(sample, ["id", "wave"], packed_design(units), replicate="replicate", weight="w")
     return write_result(spark, long, "household_replicate_weights_long", sf_dir, out)
 
 

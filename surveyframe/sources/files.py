@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.functions.exprs import quoted
+from surveyframe.functions.exprs import ident, quoted, sql_string
 
 NA = "NA"
 
@@ -104,8 +104,9 @@ def extract_columns_long(df: DataFrame, id_col: str, pattern: str) -> DataFrame:
     names = select_matching(df, pattern, keep=[id_col])
     if not names:
         raise ValueError(f"no column matches {pattern!r}")
-    pairs = F.array(*[F.struct(F.lit(n).alias("variable"), quoted(n).cast("double").alias("value")) for n in names])
-    return df.select(quoted(id_col).alias(id_col), F.inline(pairs))
+    pairs = ", ".join(f"named_struct('variable', {sql_string(n)}, 'value', CAST({ident(n)} AS DOUBLE))"
+                      for n in names)
+    return df.select(quoted(id_col).alias(id_col), F.inline(F.expr(f"array({pairs})")))
 
 
 def extract_columns(df: DataFrame, id_col: str, pattern: str, path: str, sep: str = ",") -> str:
@@ -113,4 +114,4 @@ def extract_columns(df: DataFrame, id_col: str, pattern: str, path: str, sep: st
     names = select_matching(df, pattern, keep=[id_col])
     if not names:
         raise ValueError(f"no column matches {pattern!r}")
-    return sink_delimited(df.select(quoted(id_col), *[quoted(n) for n in names]), path, sep=sep)
+    return sink_delimited(df.selectExpr(ident(id_col), *[ident(n) for n in names]), path, sep=sep)
