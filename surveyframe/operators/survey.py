@@ -91,7 +91,8 @@ class Design:
     def weight_array(self) -> Column:
         """``[w, w_1, .., w_R]``: position 0 is the full sample."""
         if self.packed is not None:
-            reps = quoted(self.packed)
+            missing = F.array_repeat(F.lit(None).cast("double"), self.R)
+            reps = F.coalesce(quoted(self.packed), missing)
             if self.offset:
                 reps = F.transform(reps, lambda w: w + F.lit(self.offset))
             return F.concat(F.array(quoted(self.weight).cast("double")), reps)
@@ -263,12 +264,13 @@ def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by:
         den = F.sum(F.when(x.isNotNull(), w)) if na == "drop" else F.sum(w)
         aggs += [F.sum(x * w).alias(f"__num{i}"), den.alias(f"__den{i}"),
                  F.count_if(x.isNull()).alias(f"__nul{i}")]
+    aggs.append(F.count_if(w.isNull()).alias("__nulw"))
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     sums = rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
     vals = [F.col(count_name)] if count_name else []
     for i, v in enumerate(xs):
-        theta = safe_div(F.col(f"__num{i}"), F.col(f"__den{i}"))
+        theta = F.when(F.col("__nulw") == 0, safe_div(F.col(f"__num{i}"), F.col(f"__den{i}")))
         if na == "propagate":
             theta = F.when(F.col(f"__nul{i}") == 0, theta)
         vals.append(theta.alias(v))
@@ -280,7 +282,8 @@ def replicate_totals(df: DataFrame, design: Design, by: Sequence[str] = (), vari
     """θ_r of a weighted total: Σ w (a population count) or Σ x·w, per group and replicate."""
     rows = replicate_rows(df, design, list(by) + ([variable] if variable else []))
     stat = F.sum(F.col(WT) * quoted(variable).cast("double")) if variable else F.sum(F.col(WT))
-    aggs = [stat.alias(name)] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
+    nulls = F.count_if(F.col(WT).isNull()) + (F.count_if(quoted(variable).isNull()) if variable else F.lit(0))
+    aggs = [F.when(nulls == 0, stat).alias(name)] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
     return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
 
 
@@ -297,9 +300,11 @@ def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequ
     if not set(within) <= set(by):
         raise ValueError("within must be a subset of by")
     rows = replicate_rows(df, design, by + [variable], size=size)
-    sums = rows.groupBy(*[quoted(k) for k in by], quoted(variable), REP).agg(F.sum(WT).alias("__sw"))
-    tot = F.sum("__sw").over(Window.partitionBy(*[quoted(k) for k in within], REP))
-    return sums.select(*[quoted(k) for k in by], quoted(variable), REP, safe_div(F.col("__sw"), tot).alias(name))
+    sums = rows.groupBy(*[quoted(k) for k in by], quoted(variable), REP).agg(
+        F.sum(WT).alias("__sw"), F.count_if(F.col(WT).isNull()).alias("__nulw"))
+    w = Window.partitionBy(*[quoted(k) for k in within], REP)
+    share = F.when(F.sum("__nulw").over(w) == 0, safe_div(F.col("__sw"), F.sum("__sw").over(w)))
+    return sums.select(*[quoted(k) for k in by], quoted(variable), REP, share.alias(name))
 
 
 # ---------------------------------------------------------------- estimators
@@ -376,7 +381,7 @@ def domain_contrast(df: DataFrame, design: Design, variable: str, domain: str, f
         aggs += [
             F.sum(F.when(inside, F.col("__x") * F.col(WT))).alias(f"__num_{tag}"),
             F.sum(F.when(inside, F.col(WT))).alias(f"__den_{tag}"),
-            F.count_if(inside & F.col("__x").isNull()).alias(f"__nul_{tag}"),
+            F.count_if(inside & (F.col("__x").isNull() | F.col(WT).isNull())).alias(f"__nul_{tag}"),
         ]
     sums = rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
     ta = F.when(F.col("__nul_a") == 0, safe_div("__num_a", "__den_a"))
