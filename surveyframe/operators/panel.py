@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import quoted, safe_div
@@ -100,7 +100,12 @@ def wide_by_time(df: DataFrame, unit: str, time: str, value: str, times: Sequenc
     return df.groupBy(quoted(unit).alias(unit)).agg(*aggs)
 
 
-def first_in_order(value: Column, by: Sequence[str], order_by: Sequence[str], blank=None) -> Column:
-    """``value`` on the first row of each group in the given order, ``blank`` elsewhere."""
-    w = Window.partitionBy(*[quoted(k) for k in by]).orderBy(*[quoted(o) for o in order_by])
-    return F.when(F.row_number().over(w) == 1, value).otherwise(F.lit(blank))
+def interval_growth(df: DataFrame, unit: str, time: str, value: str, n: str = "n", mean: str = "mean_rate",
+                    se: str = "se") -> DataFrame:
+    """Mean and SE of the growth rate Δvalue / Δtime between consecutive measurements, per time.
+
+    The first measurement of a unit counts its growth from zero at time zero.
+    """
+    lagged = lag_difference(df, [unit], time, [value, time])
+    rates = lagged.withColumn("__rate", safe_div(F.col(f"d_{value}"), F.col(f"d_{time}")))
+    return mean_se_by(rates, [time], "__rate", n=n, mean=mean, se=se)

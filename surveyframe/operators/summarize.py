@@ -57,10 +57,15 @@ def weighted_means(df: DataFrame, columns: Sequence[str], weight: str, by: Seque
 
 
 def weighted_share(df: DataFrame, by: Sequence[str], level: str, weight: str,
-                   within: Sequence[str] | None = None, name: str = "share") -> DataFrame:
-    """Weighted total of each level and its share of the ``within`` group (default: ``by``)."""
+                   within: Sequence[str] | None = None, name: str = "share", size: str | None = None) -> DataFrame:
+    """Weighted total of each level and its share of the ``within`` group (default: ``by``).
+
+    With ``size`` the weight is ``size × weight``: the share of total size
+    (such as floor area) rather than of units.
+    """
     within = list(by) if within is None else list(within)
-    tot = _group(df, [*by, level]).agg(F.sum(quoted(weight)).alias("total"))
+    w = quoted(weight) * quoted(size) if size else quoted(weight)
+    tot = _group(df, [*by, level]).agg(F.sum(w).alias("total"))
     return share_of_group(tot, "total", within, name)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from surveyframe.operators.panel import (
     filter_group_max,
     growth_to_last,
+    interval_growth,
     lag_difference,
     mean_se_by,
     wide_by_time,
@@ -90,8 +91,7 @@ def tree_lag_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tree_interval_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and SE of the growth rate between consecutive measurements, at each age."""
-    rates = lagged_values(spark, sf_dir).withColumn("rate", F.try_divide("d_circumference", "d_age"))
-    return mean_se_by(rates, ["age"], "rate", mean="mean_rate")
+    return interval_growth(tree_values(spark, sf_dir), "tree", "age", "circumference")
 
 
 def tree_mean_se_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -89,3 +89,29 @@ def test_panel_measures(spark):
     assert g["last_time"] == 3.0 and abs(g["rate"] - (87 / 3 + 91 / 3) / 2) < 1e-12
     flat = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "k string, x double")
     assert all(r["z"] is None for r in zscore_global(flat, "x").collect())
+
+
+def test_interval_growth_and_weighted_shares(spark):
+    from surveyframe.operators.panel import interval_growth
+    from surveyframe.operators.summarize import weighted_share
+
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 6.0), ("b", 1.0, 4.0), ("b", 3.0, 6.0)],
+                               "u string, t double, v double")
+    rows = {r["t"]: r for r in interval_growth(df, "u", "t", "v").collect()}
+    assert rows[1.0]["mean_rate"] == 3.0 and rows[3.0]["n"] == 2 and rows[3.0]["mean_rate"] == 1.5
+    sh = weighted_share(spark.createDataFrame([("x", 1.0, 2.0), ("y", 3.0, 1.0)], "lvl string, w double, s double"),
+                        [], "lvl", "w", size="s").collect()
+    assert {r["lvl"]: r["share"] for r in sh} == {"x": 0.4, "y": 0.6}
+
+
+def test_sorted_levels_and_position_labels(spark):
+    from surveyframe.operators.clean import recode_position, recode_sorted_levels
+
+    df = spark.createDataFrame([(3,), (1,), (3,), (None,)], "c int")
+    out = sorted(recode_sorted_levels(df, "c", ["low", "high"], name="lab").select("c", "lab").collect(),
+                 key=lambda r: (r["c"] is None, r["c"] or 0))
+    assert [r["lab"] for r in out] == ["low", "high", "high", None]
+    with pytest.raises(Exception):
+        recode_sorted_levels(df, "c", ["only"]).collect()
+    pos = [r[0] for r in df.select(recode_position("c", ["a", "b", "c"])).collect()]
+    assert pos == ["c", "a", "c", None]
