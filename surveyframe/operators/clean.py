@@ -33,11 +33,14 @@ from surveyframe.functions.exprs import (
 
 
 def drop_imputed(df: DataFrame, flags: Sequence[str], drop_flags: bool = True) -> DataFrame:
-    """Keep reported rows (every flag equal to 0) and optionally remove the flag columns."""
-    cond = F.lit(True)
+    """Keep reported rows (every flag equal to 0) and optionally remove the flag columns.
+
+    A null flag drops the row.  Plain comparisons let Spark push the test
+    into the file scan.
+    """
+    out = df
     for f in flags:
-        cond = cond & F.coalesce(quoted(f) == 0, F.lit(False))
-    out = df.where(cond)
+        out = out.where(quoted(f) == 0)
     return out.drop(*flags) if drop_flags else out
 
 

@@ -85,12 +85,15 @@ def label_buildings(units: DataFrame, parsed: DataFrame, hours_category: bool =
 
 
 def kept_buildings(units: DataFrame, flags=("zwkhrs", "zsqft"), activities=USAGE_ACTIVITIES) -> DataFrame:
-    """Reported (not imputed) rows of the studied activities, with ``pba_code`` and ``share_of_week``."""
-    cond = F.lit(True)
-    for f in flags:
-        cond = cond & F.coalesce(quoted(f) == 0, F.lit(False))
+    """Reported (not imputed) rows of the studied activities, with ``pba_code`` and ``share_of_week``.
+
+    A null flag or code fails the comparison and drops the row; the flag
+    tests are plain comparisons so that Spark pushes them into the scan.
+    """
     code = int_code("pba")
-    cond = cond & F.coalesce(code.isin(list(activities)), F.lit(False))
+    cond = code.isin(list(activities))
+    for f in flags:
+        cond = (quoted(f) == 0) & cond
     return units.where(cond).withColumns({
         "pba_code": code,
         "share_of_week": quoted("wkhrs") / F.lit(HOURS_PER_WEEK),
