@@ -238,14 +238,15 @@ def _as_number(df: DataFrame, v: str) -> Column:
     raise TypeError(f"{v} has type {dt.simpleString()}; a mean needs a numeric or true/false variable")
 
 
-def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str] = (),
-                    size: str | Column | None = None, na: str = "propagate",
-                    count_name: str | None = None) -> DataFrame:
-    """θ_r of the weighted mean Σ x·s·w / Σ s·w for each variable, per group and replicate.
-
-    ``na="propagate"`` (the default) makes a group's mean null when any of its
-    values is null; ``na="drop"`` leaves such rows out of both sums.
-    ``count_name`` adds the number of sample rows of each group.
+def replicate_mean_sums(df: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str] = (),
+                        size: str | Column | None = None, na: str = "propagate",
+                        count_name: str | None = None) -> DataFrame:
+    """Additive sums behind weighted means, per group and replicate 0..R.
+
+    For variable ``i``: ``__num{i}`` = Σ x·s·w, ``__den{i}`` = Σ s·w and
+    ``__nul{i}`` the number of null x; ``__nulw`` counts null weights.  Sums of
+    disjoint groups add up, so a caller may aggregate by fine integer codes
+    and regroup the small result by labels (:func:`regroup_sums`).
     """
     if na not in ("propagate", "drop"):
         raise ValueError("na must be 'propagate' or 'drop'")
@@ -267,9 +268,28 @@ def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by:
     aggs.append(F.count_if(w.isNull()).alias("__nulw"))
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
-    sums = rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
+    return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
+
+
+def regroup_sums(sums: DataFrame, by: Sequence[str], extra: Sequence[str] = (),
+                 counts: Sequence[str] = ()) -> DataFrame:
+    """Add up replicate sums over new group keys (for example labels joined onto codes).
+
+    The additive columns are the ``__``-prefixed sums plus ``counts``; other
+    columns (such as the codes that were relabelled) are dropped.
+    """
+    keys = set(by) | set(extra) | {REP}
+    additive = [c for c in sums.columns if c.startswith("__") and c not in keys] + list(counts)
+    return sums.groupBy(*[quoted(k) for k in (*by, *extra)], REP).agg(
+        *[F.sum(quoted(c)).alias(c) for c in additive]
+    )
+
+
+def means_from_sums(sums: DataFrame, variables: Sequence[str], by: Sequence[str] = (), na: str = "propagate",
+                    count_name: str | None = None) -> DataFrame:
+    """θ_r of each weighted mean from :func:`replicate_mean_sums` (null on null values or weights)."""
     vals = [F.col(count_name)] if count_name else []
-    for i, v in enumerate(xs):
+    for i, v in enumerate(variables):
         theta = F.when(F.col("__nulw") == 0, safe_div(F.col(f"__num{i}"), F.col(f"__den{i}")))
         if na == "propagate":
             theta = F.when(F.col(f"__nul{i}") == 0, theta)
@@ -277,6 +297,19 @@ def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by:
     return sums.select(*[quoted(k) for k in by], REP, *vals)
 
 
+def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str] = (),
+                    size: str | Column | None = None, na: str = "propagate",
+                    count_name: str | None = None) -> DataFrame:
+    """θ_r of the weighted mean Σ x·s·w / Σ s·w for each variable, per group and replicate.
+
+    ``na="propagate"`` (the default) makes a group's mean null when any of its
+    values is null; ``na="drop"`` leaves such rows out of both sums.
+    ``count_name`` adds the number of sample rows of each group.
+    """
+    sums = replicate_mean_sums(df, design, variables, by, size=size, na=na, count_name=count_name)
+    return means_from_sums(sums, variables, by, na=na, count_name=count_name)
+
+
 def replicate_totals(df: DataFrame, design: Design, by: Sequence[str] = (), variable: str | None = None,
                      name: str = "total", count_name: str | None = None) -> DataFrame:
     """θ_r of a weighted total: Σ w (a population count) or Σ x·w, per group and replicate."""
@@ -287,54 +320,86 @@ def replicate_totals(df: DataFrame, design: Design, by: Sequence[str] = (), vari
     return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
 
 
-def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
-                          within: Sequence[str] | None = None, size: str | Column | None = None,
-                          name: str = "p") -> DataFrame:
-    """θ_r of each level's share: Σ s·w of the level / Σ s·w of its ``within`` group.
+def replicate_level_sums(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
+                         size: str | Column | None = None) -> DataFrame:
+    """Additive weight sums per group, level and replicate: ``__sw`` and the null-weight count ``__nulw``."""
+    by = list(by)
+    rows = replicate_rows(df, design, by + [variable], size=size)
+    return rows.groupBy(*[quoted(k) for k in by], quoted(variable), REP).agg(
+        F.sum(WT).alias("__sw"), F.count_if(F.col(WT).isNull()).alias("__nulw"))
 
-    A null level is a level of its own.  ``within`` defaults to all of ``by``,
-    so the shares of each group sum to 1 in every replicate.
-    """
+
+def shares_from_sums(sums: DataFrame, variable: str, by: Sequence[str] = (), within: Sequence[str] | None = None,
+                     name: str = "p") -> DataFrame:
+    """θ_r of each level's share of its ``within`` group (default ``by``) from level sums."""
     by = list(by)
     within = by if within is None else list(within)
     if not set(within) <= set(by):
         raise ValueError("within must be a subset of by")
-    rows = replicate_rows(df, design, by + [variable], size=size)
-    sums = rows.groupBy(*[quoted(k) for k in by], quoted(variable), REP).agg(
-        F.sum(WT).alias("__sw"), F.count_if(F.col(WT).isNull()).alias("__nulw"))
     w = Window.partitionBy(*[quoted(k) for k in within], REP)
     share = F.when(F.sum("__nulw").over(w) == 0, safe_div(F.col("__sw"), F.sum("__sw").over(w)))
     return sums.select(*[quoted(k) for k in by], quoted(variable), REP, share.alias(name))
 
 
+def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
+                          within: Sequence[str] | None = None, size: str | Column | None = None,
+                          name: str = "p") -> DataFrame:
+    """θ_r of each level's share: Σ s·w of the level / Σ s·w of its ``within`` group.
+
+    A null level is a level of its own.  ``within`` defaults to all of ``by``,
+    so the shares of each group sum to 1 in every replicate.
+    """
+    sums = replicate_level_sums(df, design, variable, by, size=size)
+    return shares_from_sums(sums, variable, by, within=within, name=name)
+
+
 # ---------------------------------------------------------------- estimators
 
 def survey_mean(df: DataFrame, design: Design, variables: str | Sequence[str], by: Sequence[str] = (),
                 size: str | Column | None = None, na: str = "propagate",
-                count_name: str | None = None) -> DataFrame:
+                count_name: str | None = None, relabel=None, label_by: Sequence[str] | None = None) -> DataFrame:
     """Weighted mean with replicate SE and interval, per group.
 
-    Returns ``by``, then for each variable ``v``: ``v``, ``v_se``, ``v_lwr``,
-    ``v_upr``.  An empty ``by`` gives a single row.  Many variables share one
-    scan and one shuffle.  ``count_name`` adds the group's number of rows.
+    Returns the groups, then for each variable ``v``: ``v``, ``v_se``,
+    ``v_lwr``, ``v_upr``.  An empty ``by`` gives a single row.  Many variables
+    share one scan and one shuffle.  ``count_name`` adds the group's number of
+    rows.
+
+    With ``relabel`` the sample is aggregated by the (fine, cheap) keys ``by``
+    and ``relabel`` maps the small per-replicate sums to the reporting keys
+    ``label_by`` (for example by joining codebook labels); sums are added up
+    per label before the means are taken, which is exact.
     """
     variables = [variables] if isinstance(variables, str) else list(variables)
     _check_columns(df, design, variables, by)
-    reps = replicate_means(df, design, variables, by, size=size, na=na, count_name=count_name)
-    return replicate_variance(reps, by, variables, design, carry=[count_name] if count_name else [])
+    sums = replicate_mean_sums(df, design, variables, by, size=size, na=na, count_name=count_name)
+    keys = list(by)
+    if relabel is not None:
+        keys = list(label_by or by)
+        sums = regroup_sums(relabel(sums), keys, counts=[count_name] if count_name else [])
+    reps = means_from_sums(sums, variables, keys, na=na, count_name=count_name)
+    return replicate_variance(reps, keys, variables, design, carry=[count_name] if count_name else [])
 
 
 def survey_proportion(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
                       within: Sequence[str] | None = None, size: str | Column | None = None,
-                      name: str = "p") -> DataFrame:
-    """Weighted share of each level of a text variable, with SE and unclamped interval.
+                      name: str = "p", relabel=None, label_by: Sequence[str] | None = None,
+                      label_level: str | None = None) -> DataFrame:
+    """Weighted share of each level of a variable, with SE and unclamped interval.
 
-    Returns ``by``, the variable (its levels), ``p``, ``p_se``, ``p_lwr``,
+    Returns the groups, the variable (its levels), ``p``, ``p_se``, ``p_lwr``,
     ``p_upr``.  A level absent from a replicate counts as a share of 0 there.
+    ``relabel`` works as in :func:`survey_mean`, mapping the groups to
+    ``label_by`` and the level to ``label_level``.
     """
     _check_columns(df, design, [variable], by)
-    reps = replicate_proportions(df, design, variable, by, within=within, size=size, name=name)
-    return replicate_variance(reps, list(by) + [variable], [name], design)
+    sums = replicate_level_sums(df, design, variable, by, size=size)
+    keys, level = list(by), variable
+    if relabel is not None:
+        keys, level = list(label_by or by), label_level or variable
+        sums = regroup_sums(relabel(sums), keys, extra=[level])
+    reps = shares_from_sums(sums, level, keys, within=within, name=name)
+    return replicate_variance(reps, keys + [level], [name], design)
 
 
 def survey_total(df: DataFrame, design: Design, by: Sequence[str] = (), variable: str | None = None,

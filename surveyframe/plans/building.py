@@ -26,6 +26,7 @@ from surveyframe.operators.survey import (
     pack_replicates,
     replicate_rows,
     replicate_variance,
+    regroup_sums,
     replicate_weights_long,
     survey_mean,
     survey_proportion,
@@ -111,14 +112,34 @@ def _usage_sample(spark: SparkSession, sf_dir: str, flags=("zwkhrs", "zsqft"), h
     return label_buildings(kept, load_codebook(spark, sf_dir), hours_category=hours_category), design
 
 
+def _coded_sample(spark: SparkSession, sf_dir: str, flags=("zwkhrs", "zsqft")):
+    """Kept buildings keyed by integer codes (labels are attached after aggregation)."""
+    units = load_units(spark, sf_dir)
+    narrow, design = building_design(units).pack(units, SAMPLE_COLUMNS)
+    return kept_buildings(narrow, flags=flags), design
+
+
+def _labeller(spark: SparkSession, sf_dir: str, hours_category: bool = False):
+    """Attach codebook labels to per-code replicate sums (a few rows per code and replicate)."""
+    parsed = load_codebook(spark, sf_dir)
+    cols = {"division": ("CENDIV", quoted("cendiv")), "activity": ("PBA", quoted("pba_code"))}
+    if hours_category:
+        cols["hours_category"] = ("WKHRSC", quoted("wkhrsc"))
+    return lambda sums: apply_codebook(sums, parsed, cols)
+
+
 # ---------------------------------------------------------------- estimates (lazy)
+#
+# The big aggregation runs on integer codes (cheap hashing, no per-row label
+# join); labels are joined onto the small per-code replicate sums, which are
+# then added up per label.  Sums are additive, so this is exact.
 
 
 def usage_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) -> DataFrame:
     """Weighted mean share of the week in use by division and activity (optionally per square foot)."""
-    sample, design = _usage_sample(spark, sf_dir)
-    est = survey_mean(sample, design, "share_of_week", by=["division", "activity"],
-                      size="sqft" if sized else None)
+    sample, design = _coded_sample(spark, sf_dir)
+    est = survey_mean(sample, design, "share_of_week", by=["cendiv", "pba_code"], size="sqft" if sized else None,
+                      relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
     return est.select(
         "division", "activity",
         F.col("share_of_week").alias("estimate"),
@@ -130,9 +151,10 @@ def usage_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) -> Da
 
 def category_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) -> DataFrame:
     """Shares of weekly-hours categories within division and activity, bounds clamped to [0, 1]."""
-    sample, design = _usage_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"), hours_category=True)
-    est = survey_proportion(sample, design, "hours_category", by=["division", "activity"],
-                            size="sqft" if sized else None, name="share")
+    sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
+    est = survey_proportion(sample, design, "wkhrsc", by=["cendiv", "pba_code"], size="sqft" if sized else None,
+                            name="share", relabel=_labeller(spark, sf_dir, hours_category=True),
+                            label_by=["division", "activity"], label_level="hours_category")
     est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
     return est.select(
         "division", "activity", "hours_category", "share",
@@ -143,21 +165,22 @@ def category_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) ->
 def usage_both_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-building and per-square-foot estimates from one scan and one shuffle.
 
-    Both means share the exploded replicate rows: four sums per group and
+    Both means share the exploded replicate rows: four sums per code group and
     replicate (Σx·w, Σw, Σx·s·w, Σs·w) give both series at once.
     """
-    sample, design = _usage_sample(spark, sf_dir)
-    rows = replicate_rows(sample, design, ["division", "activity", "share_of_week", "sqft"])
+    sample, design = _coded_sample(spark, sf_dir)
+    rows = replicate_rows(sample, design, ["cendiv", "pba_code", "share_of_week", "sqft"])
     x, s, w = F.col("share_of_week"), F.col("sqft"), F.col(WT)
-    sums = rows.groupBy("division", "activity", REP).agg(
-        F.sum(x * w).alias("nb"), F.sum(w).alias("db"),
-        F.sum(x * s * w).alias("ns"), F.sum(s * w).alias("ds"),
-        F.count_if(x.isNull()).alias("nul"),
+    sums = rows.groupBy("cendiv", "pba_code", REP).agg(
+        F.sum(x * w).alias("__nb"), F.sum(w).alias("__db"),
+        F.sum(x * s * w).alias("__ns"), F.sum(s * w).alias("__ds"),
+        F.count_if(x.isNull() | w.isNull()).alias("__nul"),
     )
-    clean = F.col("nul") == 0
+    sums = regroup_sums(_labeller(spark, sf_dir)(sums), ["division", "activity"])
+    clean = F.col("__nul") == 0
     reps = sums.select("division", "activity", REP,
-                       F.when(clean, safe_div("nb", "db")).alias("building"),
-                       F.when(clean, safe_div("ns", "ds")).alias("sqft"))
+                       F.when(clean, safe_div("__nb", "__db")).alias("building"),
+                       F.when(clean, safe_div("__ns", "__ds")).alias("sqft"))
     est = replicate_variance(reps, ["division", "activity"], ["building", "sqft"], design)
     parts = [
         F.struct(F.lit(tag).alias("series"), F.col(tag).alias("estimate"),
@@ -230,9 +253,10 @@ def usage_sized_estimate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_share_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per division and activity, one 'share (lower, upper)' cell per hours category."""
-    sample, design = _usage_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"), hours_category=True)
-    sample = sample.withColumn("hours_code", quoted("wkhrsc"))
-    est = survey_proportion(sample, design, "hours_code", by=["division", "activity"], name="share")
+    sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
+    est = survey_proportion(sample.withColumn("hours_code", quoted("wkhrsc")), design, "hours_code",
+                            by=["cendiv", "pba_code"], name="share", relabel=_labeller(spark, sf_dir),
+                            label_by=["division", "activity"])
     est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
     cells = est.select("division", "activity", "hours_code",
                        format_interval("share", "share_lwr", "share_upr").alias("cell"))
