@@ -49,17 +49,12 @@ def adhoc_sql_query(spark: SparkSession, sf_dir: str, query: str = HOUSEHOLD_TV_
 ESTIMATE_COLUMNS = ["survey", "variable", "group", "level", "estimate", "se", "lwr", "upr"]
 
 
-def estimate_variable(df: DataFrame, variable: str, by: Sequence[str], id_col: str | None, weight: str,
-                      replicate_prefix: str, survey: str = "") -> DataFrame:
+def estimate_variable(df: DataFrame, design: Design, variable: str, by: Sequence[str], survey: str = "") -> DataFrame:
     """One variable through the type dispatch, in a common long layout.
 
     ``group`` joins the group values with ``' | '`` and ``level`` holds the
     level of a text variable (null for a mean).
     """
-    design = Design.from_prefix(df, weight, replicate_prefix)
-    if id_col is not None:
-        df = dedupe_copies(df.select(*[quoted(c) for c in dict.fromkeys([id_col, variable, *by, *design.columns()])]),
-                           [id_col])
     est = survey_estimate(df, design, variable, by)
     is_text = isinstance(df.schema[variable].dataType, T.StringType)
     name = "p" if is_text else variable
@@ -72,17 +67,29 @@ def estimate_variable(df: DataFrame, variable: str, by: Sequence[str], id_col: s
     )
 
 
+def estimate_variables(df: DataFrame, variables: Sequence[str], by: Sequence[str], id_col: str | None,
+                       weight: str, replicate_prefix: str, survey: str = "") -> DataFrame:
+    """Several variables of one sample through the dispatch, stacked.
+
+    Copies of a unit id are removed once, on a frame that packs the
+    replicate weights, and every variable's estimate reads that same frame,
+    so Spark runs the de-duplication shuffle once and reuses it.
+    """
+    design = Design.from_prefix(df, weight, replicate_prefix)
+    sample, design = design.pack(df, [*([id_col] if id_col else []), *variables, *by])
+    if id_col is not None:
+        sample = dedupe_copies(sample, [id_col])
+    parts = [estimate_variable(sample, design, v, by, survey) for v in variables]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def survey_estimate_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dispatching estimator on both surveys: numeric, true/false and text variables."""
     households = read_table(spark, sf_dir, "household_units").withColumn("heated", F.col("heathome") == 1)
     buildings = kept_buildings(read_table(spark, sf_dir, "building_units"))
-    parts = [
-        estimate_variable(households, "tv_n", ["wave"], "id", "nweight", "brrwt", "household"),
-        estimate_variable(households, "heated", ["wave"], "id", "nweight", "brrwt", "household"),
-        estimate_variable(households, "tv_type", ["wave"], "id", "nweight", "brrwt", "household"),
-        estimate_variable(buildings, "share_of_week", ["cendiv"], "pubid", "finalwt", "finalwt", "building"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return estimate_variables(households, ["tv_n", "heated", "tv_type"], ["wave"], "id", "nweight", "brrwt",
+                              "household").unionByName(
+        estimate_variables(buildings, ["share_of_week"], ["cendiv"], "pubid", "finalwt", "finalwt", "building"))
