@@ -14,6 +14,7 @@ from surveyframe.functions.exprs import (
     int_code,
     isin_or_false,
     nullify_negative,
+    pad_left,
     quoted,
     safe_div,
     strip_ws,
@@ -34,6 +35,7 @@ __all__ = [
     "int_code",
     "isin_or_false",
     "nullify_negative",
+    "pad_left",
     "quoted",
     "safe_div",
     "strip_ws",

@@ -134,6 +134,13 @@ def format_interval(est: ColumnOrName, lwr: ColumnOrName, upr: ColumnOrName, dig
     )
 
 
+def pad_left(text: ColumnOrName, width: int | Column) -> Column:
+    """Left-pad with spaces to ``width``; longer text is kept whole (``lpad`` alone would cut it)."""
+    t = col(text)
+    w = width if isinstance(width, Column) else F.lit(width)
+    return F.when(F.length(t) >= w, t).otherwise(F.lpad(t, w, " "))
+
+
 def format_count(n: ColumnOrName) -> Column:
     """Whole number with comma thousands separators, e.g. 12,345."""
     return F.format_number(col(n).cast("long"), 0)

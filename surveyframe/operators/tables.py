@@ -15,7 +15,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import chi_squared_sf, fixed_decimals, format_count, format_p_value, quoted
+from surveyframe.functions.exprs import (
+    chi_squared_sf,
+    fixed_decimals,
+    format_count,
+    format_p_value,
+    pad_left,
+    quoted,
+)
 
 
 def stack_variables(df: DataFrame, variables: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = (),
@@ -113,7 +120,7 @@ def percent_count_cells(counts: DataFrame, cells: Sequence[str], digits: int = 1
     out = {}
     for c in cells:
         pct = fixed_decimals(F.lit(100.0) * quoted(c) / row_total, digits)
-        out[c] = F.concat(F.lpad(pct, width, " "), F.lit(" ("), F.lpad(texts[c], widest, " "), F.lit(")"))
+        out[c] = F.concat(pad_left(pct, width), F.lit(" ("), pad_left(texts[c], widest), F.lit(")"))
     return counts.withColumns(out)
 
 

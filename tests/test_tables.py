@@ -50,13 +50,14 @@ def test_crosstab_fills_absent_cells(spark):
 
 
 def test_balance_table_cells(spark):
-    counts = spark.createDataFrame([("v", "b", 5, 1234), ("v", "a", 95, 1)],
+    counts = spark.createDataFrame([("v", "b", 5, 1234), ("v", "a", 95, 1), ("w", "c", 12, 0), ("w", "d", 3, 4)],
                                    "var string, level string, complete long, missing long")
     tests = chi_squared_test(counts, ["var"], "level", ["complete", "missing"])
     rows = {r["level"]: r for r in balance_table(counts, tests, "var", "level", ["complete", "missing"]).collect()}
     assert rows["b"]["complete"] == " 0.4 (    5)" and rows["b"]["missing"] == "99.6 (1,234)"
     assert rows["a"]["complete"] == "99.0 (95)" and rows["a"]["missing"] == " 1.0 ( 1)"
     assert rows["a"]["p"] == "p < 0.001" and rows["b"]["p"] == ""
+    assert rows["c"]["complete"] == "100.0 (12)" and rows["c"]["missing"] == " 0.0 ( 0)"
 
 
 def test_pivots_round_trip_and_reject_duplicates(spark):
