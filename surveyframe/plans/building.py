@@ -277,6 +277,23 @@ def activity_mix_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.select("cendiv", "pba", "buildings", safe_div(F.col("buildings"), total).alias("share"))
 
 
+def activity_share_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted share of buildings of each activity within each division, with replicate SE.
+
+    Every building counts.  The activity is the codebook label of the trimmed
+    integer code (null when the code is missing, not a number or unlisted);
+    shares of a division sum to 1, bounds are clamped to [0, 1].
+    """
+    units = load_units(spark, sf_dir)
+    narrow, design = building_design(units).pack(units, ["cendiv", "pba"])
+    coded = narrow.withColumn("pba_code", int_code("pba"))
+    est = survey_proportion(coded, design, "pba_code", by=["cendiv"], name="share",
+                            relabel=_labeller(spark, sf_dir), label_by=["division"], label_level="activity")
+    est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
+    return est.select("division", "activity", "share", F.col("share_se").alias("se"),
+                      F.col("share_lwr").alias("lwr"), F.col("share_upr").alias("upr"))
+
+
 def building_missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null count of every column of the building file, from one aggregate over one scan."""
     return missing_counts(load_units(spark, sf_dir))
@@ -532,6 +549,30 @@ HOURS_CATEGORY_SHARES_SQL = _category_sql("1.0")
 # Floor-area shares of weekly-hours categories within division and activity.
 HOURS_CATEGORY_FLOOR_SHARES_SQL = _category_sql("sqft")
 
+# Weighted activity shares within division, all buildings, clamped bounds.
+ACTIVITY_SHARES_SQL = f"""
+WITH {_CODEBOOK_CTE},
+long AS (
+    UNPIVOT (SELECT division, activity, finalwt AS finalwt0, COLUMNS('^finalwt[0-9]+$') FROM labelled)
+    ON COLUMNS('^finalwt[0-9]+$') INTO NAME wname VALUE w
+),
+cells AS (
+    SELECT division, activity, CAST(substr(wname, 8) AS INTEGER) AS rep, sum(w) AS sw FROM long GROUP BY ALL
+),
+thetas AS (SELECT *, sw / nullif(sum(sw) OVER (PARTITION BY division, rep), 0) AS theta FROM cells),
+full_sample AS (SELECT * FROM thetas WHERE rep = 0),
+est AS (
+    SELECT f.division, f.activity, f.theta AS share,
+           sqrt(sum(power(t.theta - f.theta, 2)) / (197 * 0.25)) AS se
+    FROM full_sample f JOIN thetas t
+      ON t.division IS NOT DISTINCT FROM f.division AND t.activity IS NOT DISTINCT FROM f.activity AND t.rep > 0
+    GROUP BY ALL
+)
+SELECT division, activity, share, se, greatest(share - {_Z95} * se, 0.0) AS lwr,
+       least(share + {_Z95} * se, 1.0) AS upr
+FROM est
+"""
+
 # Parsed codebook rows.
 CODEBOOK_ROWS_SQL = f"WITH {_CODEBOOK_CTE} SELECT variable, ordinal, code, label FROM codebook"
 

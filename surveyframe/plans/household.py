@@ -224,6 +224,16 @@ def heating_share_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
                       F.col("heated_lwr").alias("lwr"), F.col("heated_upr").alias("upr"))
 
 
+def heating_share_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change in the weighted share of heated homes from 2009 to 2015 by region, in percentage points.
+
+    The two waves are independent samples, so the SE of the change is the
+    root sum of the two waves' squared SEs.
+    """
+    est = heating_share_by_region(spark, sf_dir)
+    return wave_difference(est, ["region"], "wave", EARLIER, LATER, "heated", "se", scale=100.0)
+
+
 def household_population_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated number of households (Σ nweight) by wave and division, with replicate SE."""
     sample, design = _sample(spark, sf_dir, ["wave", "division"])
@@ -522,6 +532,19 @@ SELECT wave, region, est AS heated, se, est - {_Z95} * se AS lwr, est + {_Z95} *
 FROM ({_variance_sql("SELECT * FROM th", ["wave", "region"])})
 """
 
+# Change of the heated share from 2009 to 2015 by region, in percentage points.
+HEATED_SHARE_CHANGE_SQL = f"""
+WITH est AS ({HEATED_SHARE_SQL}),
+regions AS (SELECT DISTINCT region FROM est),
+d AS (
+    SELECT g.region, 100 * (l.heated - e.heated) AS diff, 100 * sqrt(l.se ^ 2 + e.se ^ 2) AS se
+    FROM regions g
+    LEFT JOIN est l ON l.wave = 2015 AND l.region IS NOT DISTINCT FROM g.region
+    LEFT JOIN est e ON e.wave = 2009 AND e.region IS NOT DISTINCT FROM g.region
+)
+SELECT region, diff, se, diff - {_Z95} * se AS lwr, diff + {_Z95} * se AS upr FROM d
+"""
+
 # Estimated households (Σ nweight) by wave and division.
 HOUSEHOLD_TOTALS_SQL = f"""
 WITH {_HOUSEHOLDS_CTE},

@@ -17,6 +17,7 @@ CASES = [
     (building.codebook_parse, building.CODEBOOK_ROWS_SQL),
     (building.codebook_apply, building.BUILDING_LABELS_SQL),
     (building.activity_mix_by_division, building.ACTIVITY_MIX_SQL),
+    (building.activity_share_by_division, building.ACTIVITY_SHARES_SQL),
     (building.building_replicate_weights_long, building.BUILDING_WEIGHTS_LONG_SQL),
     (household.tv_count_by_wave, household.TV_MEAN_BY_WAVE_SQL),
     (household.tv_type_by_wave, household.TV_TYPE_SHARES_SQL),
@@ -29,6 +30,7 @@ CASES = [
     (household.temperature_means_long, household.TEMPERATURE_MEANS_LONG_SQL),
     (household.temperature_means_se, household.TEMPERATURE_MEANS_SE_SQL),
     (household.heating_share_by_region, household.HEATED_SHARE_SQL),
+    (household.heating_share_change, household.HEATED_SHARE_CHANGE_SQL),
     (household.household_population_totals, household.HOUSEHOLD_TOTALS_SQL),
     (household.rurality_contrast, household.RURALITY_CONTRAST_SQL),
     (household.household_sentinel_counts, household.SENTINEL_COUNTS_SQL),
