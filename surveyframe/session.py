@@ -15,9 +15,13 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings that suit the survey jobs: adaptive execution re-plans joins and
-# coalesces the small shuffles that replicate aggregation produces, and UTC
-# keeps fieldwork dates independent of the machine's zone.
+# coalesces the small shuffles that replicate aggregation produces, UTC
+# keeps fieldwork dates independent of the machine's zone, and the RocksDB
+# state store holds the streaming jobs' per-household de-duplication state
+# off the JVM heap (it grows with the number of distinct households).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
