@@ -34,8 +34,13 @@ def file_pattern(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def arriving_households(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of household rows from the files at ``source`` (a folder or a glob)."""
+def arriving_households(spark: SparkSession, source: str, files_per_batch: int = 64) -> DataFrame:
+    """Stream of household rows from the files at ``source`` (a folder or a glob).
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog of deliveries is
+    worked off in several committed batches rather than one huge one, while
+    each batch is large enough that the per-batch commit cost stays small.
+    """
     return (
         spark.readStream.schema(HOUSEHOLD_UNITS)
         .option("maxFilesPerTrigger", files_per_batch)
