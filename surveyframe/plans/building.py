@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import format_interval, int_code, quoted, safe_div, strip_ws
 from surveyframe.operators.clean import apply_codebook, parse_codebook
-from surveyframe.operators.reshape import estimate_table, interval_series, pivot_wider
+from surveyframe.operators.reshape import estimate_table, pivot_wider
 from surveyframe.operators.survey import (
     REP,
     WT,

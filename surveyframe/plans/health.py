@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import floor_div, if_else, isin_or_false, quoted
+from surveyframe.functions.exprs import floor_div, if_else, isin_or_false
 from surveyframe.operators.clean import recode_labels
 from surveyframe.operators.tables import (
     balance_table,
