@@ -65,6 +65,12 @@ def source_key(source: str) -> str:
     return hashlib.sha1(norm.encode()).hexdigest()[:12]
 
 
+# Version of the layout of persisted job state (stream checkpoints, build-once
+# tables, upserted tables).  A change to a stream's state or a stored table's
+# columns bumps it, so a new version never resumes from an older one's state.
+STATE_VERSION = "v1"
+
+
 def job_path(spark: SparkSession, job: str, source: str) -> str:
     """Folder that job ``job`` owns for input ``source`` under the shared folder."""
-    return f"{shared_dir(spark)}/surveyframe/{job}/{source_key(source)}"
+    return f"{shared_dir(spark)}/surveyframe/{STATE_VERSION}/{job}/{source_key(source)}"
