@@ -317,26 +317,38 @@ def upsert_households(spark: SparkSession, delivery: DataFrame, table: str) -> D
     Each upsert writes a new complete version (``v=000001``, ``v=000002``, ...)
     holding the delivery's rows plus the earlier rows whose id the delivery
     does not carry; readers take the newest version with a commit marker, so
-    an interrupted upsert never shows.
+    an interrupted upsert never shows.  The merge is one full outer join on
+    id that prefers the delivery's row, so each side is read once.
     """
     n, current = _latest_version(spark, table)
     merged = delivery
     if current:
-        old = spark.read.parquet(current)
-        merged = delivery.unionByName(old.join(delivery.select("id"), "id", "left_anti"))
+        old = spark.read.parquet(current).select(*delivery.columns)
+        payload = [c for c in delivery.columns if c != "id"]
+        new_rows = delivery.select("id", F.struct(*payload).alias("__new"))
+        old_rows = old.select("id", F.struct(*payload).alias("__old"))
+        both = new_rows.join(old_rows, "id", "full_outer")
+        pick = F.when(F.col("__new").isNotNull(), F.col("__new")).otherwise(F.col("__old"))
+        merged = both.select("id", pick.alias("__row")).select("id", "__row.*")
     target = f"{table}/v={n + 1:06d}"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def household_ingest(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
-    """Clean a delivery of household rows and upsert it into the household table."""
+    """Clean a delivery of household rows and upsert it into the household table.
+
+    Each run appends a one-row report (input rows, distinct households,
+    copies dropped, table version) to ``<table>_reports`` as JSON.
+    """
     units = read_table(spark, sf_dir, "household_units")
     table = table or job_path(spark, "household_ingest", sf_dir) + "/households"
     stats = units.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).first()
-    copies = stats["rows"] - stats["ids"]
-    log.info("household ingest: %s", json.dumps({"rows": stats["rows"], "copies_dropped": copies}))
+    report = {"rows": stats["rows"], "households": stats["ids"], "copies_dropped": stats["rows"] - stats["ids"]}
     out = upsert_households(spark, clean_households(units), table)
+    report["version"] = _latest_version(spark, table)[0]
+    log.info("household ingest: %s", json.dumps(report))
+    spark.createDataFrame([report]).coalesce(1).write.mode("append").json(table + "_reports")
     return out.select(*INGEST_COLUMNS)
 
 

@@ -163,6 +163,11 @@ def test_household_ingest_upserts(spark, odd, scratch):
     again = household.household_ingest(spark, odd, table=table)
     assert again.count() == ids
     assert household.read_household_table(spark, table).count() == ids
+    assert sorted(again.collect()) == sorted(first.collect())
+    rows = read_table(spark, odd, "household_units").count()
+    reports = spark.read.json(table + "_reports").orderBy("version").collect()
+    assert [r["version"] for r in reports] == [1, 2]
+    assert all(r["copies_dropped"] == rows - ids and r["households"] == ids for r in reports)
 
 
 def test_replicate_weights_long_shape(spark, sf0001):
@@ -234,3 +239,12 @@ def test_dispatch_job_layout(spark, sf0001):
     assert out.columns == adhoc.ESTIMATE_COLUMNS
     kinds = {(r["variable"], r["level"] is None) for r in out.collect()}
     assert ("tv_type", False) in kinds and ("tv_n", True) in kinds and ("heated", True) in kinds
+
+
+def test_upsert_replaces_changed_rows_and_adds_new_ones(spark, scratch):
+    table = os.path.join(scratch, "table")
+    schema = "id long, tv_n double, tv_type string"
+    household.upsert_households(spark, spark.createDataFrame([(1, 1.0, "Tube"), (2, 2.0, None)], schema), table)
+    household.upsert_households(spark, spark.createDataFrame([(2, 5.0, "Plasma"), (3, 0.0, None)], schema), table)
+    got = sorted(tuple(r) for r in household.read_household_table(spark, table).collect())
+    assert got == [(1, 1.0, "Tube"), (2, 5.0, "Plasma"), (3, 0.0, None)]
