@@ -34,8 +34,14 @@ from surveyframe.operators.survey import (
 from surveyframe.operators.summarize import missing_counts
 from surveyframe.plans.common import fresh_path, snake_name, write_result
 from surveyframe.session import job_path
-from surveyframe.sources.files import extract_columns, extract_columns_long, materialize_once, scan_delimited, \
-    sink_delimited
+from surveyframe.sources.files import (
+    extract_columns,
+    extract_columns_long,
+    materialize_once,
+    path_exists,
+    scan_delimited,
+    sink_delimited,
+)
 from surveyframe.sources.tables import BUILDING_REPLICATES, BUILDING_UNITS, read_table, require_replicates
 
 # Building activity codes (PBA) studied by the usage report: offices, labs,
@@ -409,7 +415,10 @@ def building_ingest(spark: SparkSession, sf_dir: str, path: str | None = None) -
     checked = validate_buildings(units, load_codebook(spark, sf_dir))
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path + "/buildings")
-    return spark.read.parquet(path + "/buildings/status=accepted").select(*INGEST_COLUMNS)
+    accepted = path + "/buildings/status=accepted"
+    if not path_exists(spark, accepted):
+        return spark.createDataFrame([], checked.select(*INGEST_COLUMNS).schema)
+    return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
 
 
 def building_quarantine(spark: SparkSession, path: str) -> DataFrame:

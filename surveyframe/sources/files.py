@@ -67,14 +67,19 @@ def scan_delimited(
     return reader.csv(path)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """A table folder is complete once Spark's commit marker ``_SUCCESS`` exists."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """A table folder is complete once Spark's commit marker ``_SUCCESS`` exists."""
+    return path_exists(spark, path + "/_SUCCESS")
+
+
 def materialize_once(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
     """Return the table at ``path``, building it with ``build()`` only if it is absent.
 
