@@ -21,12 +21,12 @@ from surveyframe.functions.exprs import quoted, safe_div
 def zscore_global(df: DataFrame, x: str, name: str = "z") -> DataFrame:
     """``(x − mean) / sd`` over the whole table (sample sd); null when sd is 0 or undefined.
 
-    Mean and sd are scalar subqueries evaluated once, so no join or
-    single-partition window is needed.
+    Mean and sd come from one scalar subquery (a partial-then-final
+    aggregate evaluated once), so no join or single-partition window is
+    needed.
     """
-    stats = df.agg(F.avg(quoted(x)).alias("m"), F.stddev_samp(quoted(x)).alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    stats = df.agg(F.struct(F.avg(quoted(x)).alias("m"), F.stddev_samp(quoted(x)).alias("s")).alias("st")).scalar()
+    m, s = stats.getField("m"), stats.getField("s")
     return df.withColumn(name, F.when(s != 0, (quoted(x) - m) / s))
 
 
