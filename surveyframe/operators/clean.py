@@ -20,13 +20,13 @@ from pyspark.sql import types as T
 
 from surveyframe.functions.exprs import (
     col,
-    decimal_number,
+    ident,
     if_else,
     int_code,
     isin_or_false,
     nullify_negative,
     quoted,
-    strip_ws,
+    sql_string,
 )
 
 # ---------------------------------------------------------------- rows and columns
@@ -154,6 +154,11 @@ def bucket(c: str | Column, threshold: float, below: str, above: str) -> Column:
 # ---------------------------------------------------------------- codebooks
 
 
+_TRIM = r"regexp_replace({x}, '^\\s+|\\s+$', '')"
+_UNQUOTE = r"regexp_replace(" + _TRIM + r", '^''(.*)''$', '$1')"
+_DECIMAL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+
+
 def parse_codebook(codebook: DataFrame, variable: str = "variable", cell: str = "values_codes") -> DataFrame:
     """One row per variable, code and label from multi-line format cells.
 
@@ -166,49 +171,41 @@ def parse_codebook(codebook: DataFrame, variable: str = "variable", cell: str =
 
     All of this is array arithmetic within each codebook row, with no shuffle.
     """
-    def unquote(x: Column) -> Column:
-        return F.regexp_replace(strip_ws(x), r"^'(.*)'$", "$1")
-
-    lines = F.split(quoted(cell), r"\r?\n")
-    parsed = F.transform(
-        F.filter(lines, lambda s: (strip_ws(s) != "") & s.contains(" = ")),
-        lambda s: F.struct(
-            decimal_number(unquote(F.substring_index(s, " = ", 1))).alias("code"),
-            unquote(F.substr(s, F.instr(s, " = ") + F.lit(3))).alias("label"),
-        ),
-    )
-    kept = F.filter(parsed, lambda e: e["code"].isNotNull())
+    code_text = _UNQUOTE.format(x="substring_index(s, ' = ', 1)")
+    label_text = _UNQUOTE.format(x="substr(s, instr(s, ' = ') + 3)")
+    lines = f"split({ident(cell)}, '\\\\r?\\\\n')"
+    keep_line = _TRIM.format(x="s") + " != '' AND instr(s, ' = ') > 0"
+    parsed = (f"transform(filter({lines}, s -> {keep_line}), s -> named_struct("
+              f"'code', CASE WHEN {code_text} RLIKE {_DECIMAL} THEN try_cast({code_text} AS DOUBLE) END, "
+              f"'label', {label_text}))")
+    kept = f"filter({parsed}, e -> e.code IS NOT NULL)"
     return (
-        codebook.where(quoted(cell).isNotNull())
-        .select(strip_ws(quoted(variable)).alias("variable"), F.posexplode(kept).alias("pos", "e"))
-        .select(
-            "variable",
-            (F.col("pos") + 1).cast("int").alias("ordinal"),
-            F.col("e.code").alias("code"),
-            F.col("e.label").alias("label"),
-        )
+        codebook.where(f"{ident(cell)} IS NOT NULL")
+        .selectExpr(f"{_TRIM.format(x=ident(variable))} AS variable", f"posexplode({kept}) AS (pos, e)")
+        .selectExpr("variable", "CAST(pos + 1 AS INT) AS ordinal", "e.code AS code", "e.label AS label")
     )
 
 
 def codebook_labels(parsed: DataFrame, variable: str) -> DataFrame:
     """``(code, label, ordinal)`` of one variable; names compare trimmed and case-blind."""
-    return parsed.where(F.upper(strip_ws("variable")) == variable.strip().upper()).select("code", "label", "ordinal")
+    name = sql_string(variable.strip().upper())
+    return parsed.where(f"upper({_TRIM.format(x='variable')}) = {name}").selectExpr("code", "label", "ordinal")
 
 
 def apply_codebook(df: DataFrame, parsed: DataFrame, columns: Mapping[str, tuple[str, Column | str]]) -> DataFrame:
     """Add a label column per coded column by a left join to the parsed codebook.
 
     ``columns`` maps an output label name to ``(codebook variable, code
-    expression)``.  A null, non-numeric or unlisted code gives a null label.
+    column or expression)``.  A null, non-numeric or unlisted code gives a
+    null label.
     """
     out = df
     for i, (name, (variable, code)) in enumerate(columns.items()):
-        lab = codebook_labels(parsed, variable).select(
-            F.col("code").alias(f"__code{i}"), F.col("label").alias(name)
-        )
+        lab = codebook_labels(parsed, variable).selectExpr(f"code AS __code{i}", f"label AS {ident(name)}")
+        key = F.expr(f"CAST({ident(code)} AS DOUBLE)") if isinstance(code, str) else col(code).cast("double")
         out = (
-            out.withColumn(f"__key{i}", col(code).cast("double"))
-            .join(lab, F.col(f"__key{i}") == F.col(f"__code{i}"), "left")
+            out.withColumn(f"__key{i}", key)
+            .join(lab, F.expr(f"__key{i} = __code{i}"), "left")
             .drop(f"__key{i}", f"__code{i}")
         )
     return out

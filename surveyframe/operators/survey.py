@@ -26,11 +26,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.functions.exprs import array_of, col, critical_value, ident, quoted, safe_div
+from surveyframe.functions.exprs import array_of, critical_value, ident, quoted, sql_string
 from surveyframe.sources.tables import numbered_columns
 
 REP = "__replicate"
@@ -101,6 +101,17 @@ class Design:
                             F.transform(array_of(self.replicates), lambda w: w + F.lit(self.offset)))
         return array_of([self.weight, *self.replicates])
 
+    def weight_array_sql(self) -> str:
+        """SQL text of :meth:`weight_array`."""
+        full = f"array(CAST({ident(self.weight)} AS DOUBLE))"
+        if self.packed is not None:
+            reps = f"coalesce({ident(self.packed)}, array_repeat(CAST(NULL AS DOUBLE), {self.R}))"
+        else:
+            reps = "array(" + ", ".join(f"CAST({ident(c)} AS DOUBLE)" for c in self.replicates) + ")"
+        if self.offset:
+            reps = f"transform({reps}, x -> x + {float(self.offset)!r})"
+        return f"concat({full}, {reps})"
+
     def columns(self) -> list[str]:
         return [self.weight, self.packed] if self.packed is not None else [self.weight, *self.replicates]
 
@@ -111,8 +122,13 @@ class Design:
         step (filters, joins, de-duplication) on a narrow schema while reading
         exactly the same columns.  Returns the narrow frame and its design.
         """
-        cols = [quoted(c) for c in dict.fromkeys(keep) if c not in (self.weight, name)]
-        narrow = df.select(*cols, quoted(self.weight).cast("double").alias(self.weight), pack_replicates(self, name))
+        cols = [ident(c) for c in dict.fromkeys(keep) if c not in (self.weight, name)]
+        if self.packed is not None:
+            reps = ident(self.packed)
+        else:
+            reps = "array(" + ", ".join(f"CAST({ident(c)} AS DOUBLE)" for c in self.replicates) + ")"
+        narrow = df.selectExpr(*cols, f"CAST({ident(self.weight)} AS DOUBLE) AS {ident(self.weight)}",
+                               f"{reps} AS {ident(name)}")
         return narrow, Design(weight=self.weight, packed=name, count=self.R, fay=self.fay,
                               variance_scale=self.variance_scale, level=self.level, offset=self.offset)
 
@@ -127,15 +143,29 @@ def replicate_rows(df: DataFrame, design: Design, keep: Sequence[str], size: str
     weights are read, so the scan below is pruned to those columns.
     """
     keep = list(dict.fromkeys(keep))
-    sel = [quoted(c) for c in keep]
-    if size is not None:
-        sel.append(col(size).cast("double").alias("__size"))
-    rows = df.select(*sel, F.posexplode(design.weight_array()).alias(REP, WT))
-    if size is not None:
-        rows = rows.withColumn(WT, F.col(WT) * F.col("__size")).drop("__size")
+    df, size_sql = _size_sql(df, size)
+    rows = df.selectExpr(*[ident(c) for c in keep], *([f"{size_sql} AS __size"] if size_sql else []),
+                         f"posexplode({design.weight_array_sql()}) AS ({REP}, {WT})")
+    if size_sql:
+        rows = rows.selectExpr(*[ident(c) for c in keep], REP, f"{WT} * __size AS {WT}")
     return rows
 
 
+def _size_sql(df: DataFrame, size: str | Column | None) -> tuple[DataFrame, str | None]:
+    """SQL text for a size column; a Column expression is first added as ``__size_in``."""
+    if size is None:
+        return df, None
+    if isinstance(size, str):
+        return df, f"CAST({ident(size)} AS DOUBLE)"
+    return df.withColumn("__size_in", size.cast("double")), "__size_in"
+
+
+def _aggregate(df: DataFrame, keys: Sequence[str], exprs: Sequence[str]) -> DataFrame:
+    """Group by ``keys`` (or the whole table) and compute aggregate SQL expressions."""
+    cols = [F.expr(e) for e in exprs]
+    return df.groupBy(*[ident(k) for k in keys]).agg(*cols) if keys else df.agg(*cols)
+
+
 def replicate_weights_long(df: DataFrame, id_cols: Sequence[str], design: Design,
                            replicate: str = "replicate", weight: str = "weight") -> DataFrame:
     """Wide replicate weights to long rows ``(ids.., replicate, weight)``.
@@ -184,10 +214,6 @@ def attach_long_weights(sample: DataFrame, weights: DataFrame, id_col: str, repl
 
 # ---------------------------------------------------------------- variance
 
-def _key_cols(keys: Sequence[str]) -> list[Column]:
-    return [quoted(k) for k in keys] if keys else [F.lit(0)]
-
-
 def replicate_variance(rep_est: DataFrame, keys: Sequence[str], values: Sequence[str], design: Design,
                        suffixes: tuple[str, str, str] = ("_se", "_lwr", "_upr"),
                        carry: Sequence[str] = ()) -> DataFrame:
@@ -200,41 +226,38 @@ def replicate_variance(rep_est: DataFrame, keys: Sequence[str], values: Sequence
     ``carry`` columns are passed through from the full-sample rows.
     """
     keys = list(keys)
-    w = Window.partitionBy(*_key_cols(keys))
-    full = [F.max(F.when(F.col(REP) == 0, quoted(v))).over(w).alias(f"__full{i}") for i, v in enumerate(values)]
-    staged = rep_est.select(*[quoted(k) for k in keys], REP, *[quoted(v) for v in values],
-                            *[quoted(c) for c in carry], *full)
-    aggs = [F.max(F.when(F.col(REP) == 0, quoted(c))).alias(c) for c in carry]
+    part = ", ".join(ident(k) for k in keys) if keys else "0"
+    full = [f"max(CASE WHEN {REP} = 0 THEN {ident(v)} END) OVER (PARTITION BY {part}) AS __full{i}"
+            for i, v in enumerate(values)]
+    staged = rep_est.selectExpr(*[ident(k) for k in keys], REP, *[ident(v) for v in values],
+                                *[ident(c) for c in carry], *full)
+    aggs = [f"max(CASE WHEN {REP} = 0 THEN {ident(c)} END) AS {ident(c)}" for c in carry]
     for i, v in enumerate(values):
-        dev = quoted(v) - F.col(f"__full{i}")
+        x = ident(v)
         aggs += [
-            F.max(F.when(F.col(REP) == 0, quoted(v))).alias(v),
-            F.sum(F.when(F.col(REP) > 0, dev * dev)).alias(f"__ss{i}"),
-            F.count(F.when(F.col(REP) > 0, quoted(v))).alias(f"__nr{i}"),
+            f"max(CASE WHEN {REP} = 0 THEN {x} END) AS {x}",
+            f"sum(CASE WHEN {REP} > 0 THEN ({x} - __full{i}) * ({x} - __full{i}) END) AS __ss{i}",
+            f"count(CASE WHEN {REP} > 0 THEN {x} END) AS __nr{i}",
         ]
-    grouped = staged.groupBy(*[quoted(k) for k in keys]).agg(*aggs) if keys else staged.agg(*aggs)
-    z, scale, R = design.z, design.scale, design.R
-    out = [quoted(k) for k in keys] + [quoted(c) for c in carry]
+    grouped = _aggregate(staged, keys, aggs)
+    z, scale, R = repr(design.z), repr(design.scale), design.R
     se_s, lo_s, hi_s = suffixes
+    out = [ident(k) for k in keys] + [ident(c) for c in carry]
     for i, v in enumerate(values):
-        se = F.when(F.col(f"__nr{i}") == R, F.sqrt(F.col(f"__ss{i}") * F.lit(scale)))
-        out += [
-            quoted(v),
-            se.alias(v + se_s),
-            (quoted(v) - F.lit(z) * se).alias(v + lo_s),
-            (quoted(v) + F.lit(z) * se).alias(v + hi_s),
-        ]
-    return grouped.select(*out)
+        x = ident(v)
+        se = f"(CASE WHEN __nr{i} = {R} THEN sqrt(__ss{i} * {scale}) END)"
+        out += [x, f"{se} AS {ident(v + se_s)}", f"{x} - {z} * {se} AS {ident(v + lo_s)}",
+                f"{x} + {z} * {se} AS {ident(v + hi_s)}"]
+    return grouped.selectExpr(*out)
 
 
 # ---------------------------------------------------------------- statistics per replicate
 
-def _as_number(df: DataFrame, v: str) -> Column:
+def _as_number(df: DataFrame, v: str) -> str:
+    """SQL text of a numeric or true/false variable as a double; other types are rejected."""
     dt = df.schema[v].dataType
-    if isinstance(dt, T.BooleanType):
-        return quoted(v).cast("double")
-    if isinstance(dt, T.NumericType):
-        return quoted(v).cast("double")
+    if isinstance(dt, (T.BooleanType, T.NumericType)):
+        return f"CAST({ident(v)} AS DOUBLE)"
     raise TypeError(f"{v} has type {dt.simpleString()}; a mean needs a numeric or true/false variable")
 
 
@@ -251,24 +274,20 @@ def replicate_mean_sums(df: DataFrame, design: Design, variables: Sequence[str],
     if na not in ("propagate", "drop"):
         raise ValueError("na must be 'propagate' or 'drop'")
     by = list(by)
-    xs = {v: _as_number(df, v) for v in variables}
-    base = df.select(*[quoted(k) for k in by], *[x.alias(f"__x{i}") for i, x in enumerate(xs.values())],
-                     *([col(size).cast("double").alias("__s")] if size is not None else []),
-                     design.weight_array().alias("__wa"))
-    rows = base.select(*[quoted(k) for k in by], *[f"__x{i}" for i in range(len(xs))],
-                       *(["__s"] if size is not None else []),
-                       F.posexplode("__wa").alias(REP, WT))
-    w = F.col(WT) * F.col("__s") if size is not None else F.col(WT)
+    xs = [_as_number(df, v) for v in variables]
+    df, size_sql = _size_sql(df, size)
+    rows = df.selectExpr(*[ident(k) for k in by], *[f"{x} AS __x{i}" for i, x in enumerate(xs)],
+                         *([f"{size_sql} AS __s"] if size_sql else []),
+                         f"posexplode({design.weight_array_sql()}) AS ({REP}, {WT})")
+    w = f"({WT} * __s)" if size_sql else WT
     aggs = []
     for i in range(len(xs)):
-        x = F.col(f"__x{i}")
-        den = F.sum(F.when(x.isNotNull(), w)) if na == "drop" else F.sum(w)
-        aggs += [F.sum(x * w).alias(f"__num{i}"), den.alias(f"__den{i}"),
-                 F.count_if(x.isNull()).alias(f"__nul{i}")]
-    aggs.append(F.count_if(w.isNull()).alias("__nulw"))
+        den = f"sum(CASE WHEN __x{i} IS NOT NULL THEN {w} END)" if na == "drop" else f"sum({w})"
+        aggs += [f"sum(__x{i} * {w}) AS __num{i}", f"{den} AS __den{i}", f"count_if(__x{i} IS NULL) AS __nul{i}"]
+    aggs.append(f"count_if({w} IS NULL) AS __nulw")
     if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
+        aggs.append(f"count(1) AS {ident(count_name)}")
+    return _aggregate(rows, [*by, REP], aggs)
 
 
 def regroup_sums(sums: DataFrame, by: Sequence[str], extra: Sequence[str] = (),
@@ -280,21 +299,19 @@ def regroup_sums(sums: DataFrame, by: Sequence[str], extra: Sequence[str] = (),
     """
     keys = set(by) | set(extra) | {REP}
     additive = [c for c in sums.columns if c.startswith("__") and c not in keys] + list(counts)
-    return sums.groupBy(*[quoted(k) for k in (*by, *extra)], REP).agg(
-        *[F.sum(quoted(c)).alias(c) for c in additive]
-    )
+    return _aggregate(sums, [*by, *extra, REP], [f"sum({ident(c)}) AS {ident(c)}" for c in additive])
 
 
 def means_from_sums(sums: DataFrame, variables: Sequence[str], by: Sequence[str] = (), na: str = "propagate",
                     count_name: str | None = None) -> DataFrame:
     """θ_r of each weighted mean from :func:`replicate_mean_sums` (null on null values or weights)."""
-    vals = [F.col(count_name)] if count_name else []
+    vals = [ident(count_name)] if count_name else []
     for i, v in enumerate(variables):
-        theta = F.when(F.col("__nulw") == 0, safe_div(F.col(f"__num{i}"), F.col(f"__den{i}")))
+        theta = f"CASE WHEN __nulw = 0 THEN try_divide(__num{i}, __den{i}) END"
         if na == "propagate":
-            theta = F.when(F.col(f"__nul{i}") == 0, theta)
-        vals.append(theta.alias(v))
-    return sums.select(*[quoted(k) for k in by], REP, *vals)
+            theta = f"CASE WHEN __nul{i} = 0 THEN {theta} END"
+        vals.append(f"{theta} AS {ident(v)}")
+    return sums.selectExpr(*[ident(k) for k in by], REP, *vals)
 
 
 def replicate_means(df: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str] = (),
@@ -314,19 +331,20 @@ def replicate_totals(df: DataFrame, design: Design, by: Sequence[str] = (), vari
                      name: str = "total", count_name: str | None = None) -> DataFrame:
     """θ_r of a weighted total: Σ w (a population count) or Σ x·w, per group and replicate."""
     rows = replicate_rows(df, design, list(by) + ([variable] if variable else []))
-    stat = F.sum(F.col(WT) * quoted(variable).cast("double")) if variable else F.sum(F.col(WT))
-    nulls = F.count_if(F.col(WT).isNull()) + (F.count_if(quoted(variable).isNull()) if variable else F.lit(0))
-    aggs = [F.when(nulls == 0, stat).alias(name)] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    return rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
+    x = f"CAST({ident(variable)} AS DOUBLE)" if variable else None
+    stat = f"sum({WT} * {x})" if x else f"sum({WT})"
+    nulls = f"count_if({WT} IS NULL)" + (f" + count_if({x} IS NULL)" if x else "")
+    aggs = [f"CASE WHEN {nulls} = 0 THEN {stat} END AS {ident(name)}"]
+    if count_name:
+        aggs.append(f"count(1) AS {ident(count_name)}")
+    return _aggregate(rows, [*by, REP], aggs)
 
 
 def replicate_level_sums(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
                          size: str | Column | None = None) -> DataFrame:
     """Additive weight sums per group, level and replicate: ``__sw`` and the null-weight count ``__nulw``."""
-    by = list(by)
-    rows = replicate_rows(df, design, by + [variable], size=size)
-    return rows.groupBy(*[quoted(k) for k in by], quoted(variable), REP).agg(
-        F.sum(WT).alias("__sw"), F.count_if(F.col(WT).isNull()).alias("__nulw"))
+    rows = replicate_rows(df, design, list(by) + [variable], size=size)
+    return _aggregate(rows, [*by, variable, REP], [f"sum({WT}) AS __sw", f"count_if({WT} IS NULL) AS __nulw"])
 
 
 def shares_from_sums(sums: DataFrame, variable: str, by: Sequence[str] = (), within: Sequence[str] | None = None,
@@ -336,9 +354,10 @@ def shares_from_sums(sums: DataFrame, variable: str, by: Sequence[str] = (), wit
     within = by if within is None else list(within)
     if not set(within) <= set(by):
         raise ValueError("within must be a subset of by")
-    w = Window.partitionBy(*[quoted(k) for k in within], REP)
-    share = F.when(F.sum("__nulw").over(w) == 0, safe_div(F.col("__sw"), F.sum("__sw").over(w)))
-    return sums.select(*[quoted(k) for k in by], quoted(variable), REP, share.alias(name))
+    part = ", ".join([*[ident(k) for k in within], REP])
+    share = (f"CASE WHEN sum(__nulw) OVER (PARTITION BY {part}) = 0 "
+             f"THEN try_divide(__sw, sum(__sw) OVER (PARTITION BY {part})) END AS {ident(name)}")
+    return sums.selectExpr(*[ident(k) for k in by], ident(variable), REP, share)
 
 
 def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
@@ -439,20 +458,21 @@ def domain_contrast(df: DataFrame, design: Design, variable: str, domain: str, f
     _check_columns(df, design, [variable, domain], by)
     by = list(by)
     x = _as_number(df, variable)
-    rows = replicate_rows(df.withColumn("__x", x), design, by + ["__x", domain])
+    rows = replicate_rows(df.selectExpr(*[ident(k) for k in by], f"{x} AS __x", ident(domain), *design.columns()),
+                          design, by + ["__x", domain])
     aggs = []
     for tag, level in (("a", first), ("b", second)):
-        inside = quoted(domain) == F.lit(level)
+        inside = f"{ident(domain)} = {sql_string(level)}"
         aggs += [
-            F.sum(F.when(inside, F.col("__x") * F.col(WT))).alias(f"__num_{tag}"),
-            F.sum(F.when(inside, F.col(WT))).alias(f"__den_{tag}"),
-            F.count_if(inside & (F.col("__x").isNull() | F.col(WT).isNull())).alias(f"__nul_{tag}"),
+            f"sum(CASE WHEN {inside} THEN __x * {WT} END) AS __num_{tag}",
+            f"sum(CASE WHEN {inside} THEN {WT} END) AS __den_{tag}",
+            f"count_if({inside} AND (__x IS NULL OR {WT} IS NULL)) AS __nul_{tag}",
         ]
-    sums = rows.groupBy(*[quoted(k) for k in by], REP).agg(*aggs)
-    ta = F.when(F.col("__nul_a") == 0, safe_div("__num_a", "__den_a"))
-    tb = F.when(F.col("__nul_b") == 0, safe_div("__num_b", "__den_b"))
-    reps = sums.select(*[quoted(k) for k in by], REP, ta.alias(names[0]), tb.alias(names[1]),
-                       (ta - tb).alias(names[2]))
+    sums = _aggregate(rows, [*by, REP], aggs)
+    ta = "(CASE WHEN __nul_a = 0 THEN try_divide(__num_a, __den_a) END)"
+    tb = "(CASE WHEN __nul_b = 0 THEN try_divide(__num_b, __den_b) END)"
+    reps = sums.selectExpr(*[ident(k) for k in by], REP, f"{ta} AS {ident(names[0])}",
+                           f"{tb} AS {ident(names[1])}", f"{ta} - {tb} AS {ident(names[2])}")
     return replicate_variance(reps, by, list(names), design)
 
 
@@ -460,9 +480,9 @@ def domain_contrast(df: DataFrame, design: Design, variable: str, domain: str, f
 
 def normal_interval(est: str, se: str, level: float = 0.95, lwr: str | None = None, upr: str | None = None):
     """Columns ``est ∓ z·se`` for any confidence level."""
-    z = critical_value(level)
-    return [(quoted(est) - F.lit(z) * quoted(se)).alias(lwr or est + "_lwr"),
-            (quoted(est) + F.lit(z) * quoted(se)).alias(upr or est + "_upr")]
+    z = repr(critical_value(level))
+    return [F.expr(f"{ident(est)} - {z} * {ident(se)} AS {ident(lwr or est + '_lwr')}"),
+            F.expr(f"{ident(est)} + {z} * {ident(se)} AS {ident(upr or est + '_upr')}")]
 
 
 def wave_difference(est: DataFrame, by: Sequence[str], wave: str, earlier, later, value: str, se: str,
@@ -475,30 +495,28 @@ def wave_difference(est: DataFrame, by: Sequence[str], wave: str, earlier, later
     lacks the group the change is null.  A conditional aggregate per wave
     replaces any dependence on row order.
     """
-    keys = [quoted(k) for k in by]
-
-    def pick(c, wv):
-        return F.max(F.when(quoted(wave) == F.lit(wv), quoted(c)))
-
-    g = est.groupBy(*keys).agg(
-        pick(value, later).alias("__vl"), pick(value, earlier).alias("__ve"),
-        pick(se, later).alias("__sl"), pick(se, earlier).alias("__se"),
-        F.count_if(quoted(wave) == F.lit(later)).alias("__nl"),
-        F.count_if(quoted(wave) == F.lit(earlier)).alias("__ne"),
-    )
-    both = (F.col("__nl") > 0) & (F.col("__ne") > 0)
-    d = F.when(both, (F.col("__vl") - F.col("__ve")) * F.lit(scale))
-    s = F.when(both, F.sqrt(F.col("__sl") * F.col("__sl") + F.col("__se") * F.col("__se")) * F.lit(scale))
-    z = critical_value(level)
-    return g.select(*keys, d.alias(names[0]), s.alias(names[1]),
-                    (d - F.lit(z) * s).alias(names[2]), (d + F.lit(z) * s).alias(names[3]))
+    w, v, s_ = ident(wave), ident(value), ident(se)
+    lat, ear = repr(later), repr(earlier)
+    g = _aggregate(est, list(by), [
+        f"max(CASE WHEN {w} = {lat} THEN {v} END) AS __vl", f"max(CASE WHEN {w} = {ear} THEN {v} END) AS __ve",
+        f"max(CASE WHEN {w} = {lat} THEN {s_} END) AS __sl", f"max(CASE WHEN {w} = {ear} THEN {s_} END) AS __se",
+        f"count_if({w} = {lat}) AS __nl", f"count_if({w} = {ear}) AS __ne",
+    ])
+    both = "__nl > 0 AND __ne > 0"
+    d = f"(CASE WHEN {both} THEN (__vl - __ve) * {float(scale)!r} END)"
+    sd = f"(CASE WHEN {both} THEN sqrt(__sl * __sl + __se * __se) * {float(scale)!r} END)"
+    z = repr(critical_value(level))
+    return g.selectExpr(*[ident(k) for k in by], f"{d} AS {ident(names[0])}", f"{sd} AS {ident(names[1])}",
+                        f"{d} - {z} * {sd} AS {ident(names[2])}", f"{d} + {z} * {sd} AS {ident(names[3])}")
 
 
 def clamp_interval(df: DataFrame, lwr: str, upr: str, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
     """Clamp bounds into [lo, hi]; a null bound stays null."""
-    from surveyframe.functions.exprs import clamp
-
-    return df.withColumns({lwr: clamp(lwr, lo=lo), upr: clamp(upr, hi=hi)})
+    lo_, hi_ = ident(lwr), ident(upr)
+    return df.withColumns({
+        lwr: F.expr(f"CASE WHEN {lo_} IS NOT NULL THEN greatest({lo_}, {float(lo)!r}) END"),
+        upr: F.expr(f"CASE WHEN {hi_} IS NOT NULL THEN least({hi_}, {float(hi)!r}) END"),
+    })
 
 
 def _check_columns(df: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str]) -> None:

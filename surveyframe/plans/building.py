@@ -128,9 +128,9 @@ def _coded_sample(spark: SparkSession, sf_dir: str, flags=("zwkhrs", "zsqft")):
 def _labeller(spark: SparkSession, sf_dir: str, hours_category: bool = False):
     """Attach codebook labels to per-code replicate sums (a few rows per code and replicate)."""
     parsed = load_codebook(spark, sf_dir)
-    cols = {"division": ("CENDIV", quoted("cendiv")), "activity": ("PBA", quoted("pba_code"))}
+    cols = {"division": ("CENDIV", "cendiv"), "activity": ("PBA", "pba_code")}
     if hours_category:
-        cols["hours_category"] = ("WKHRSC", quoted("wkhrsc"))
+        cols["hours_category"] = ("WKHRSC", "wkhrsc")
     return lambda sums: apply_codebook(sums, parsed, cols)
 
 
