@@ -88,7 +88,8 @@ def run_to_table(result: DataFrame, table: str, checkpoint: str, finish=None, on
     return writer.start()
 
 
-def _finish_means(batch: DataFrame) -> DataFrame:
+def division_means_result(batch: DataFrame) -> DataFrame:
+    """Stored columns of the division-means table from the running sums."""
     return batch.select(
         "wave", "division", "households",
         F.when(F.col("missing_tv") == 0, safe_div("weighted_tv", "weight")).alias("tv_n"),
@@ -100,7 +101,7 @@ def household_stream_division_means(spark: SparkSession, sf_dir: str, root: str
     root = root or job_path(spark, "household_stream_division_means", sf_dir)
     source = file_pattern(table_path(sf_dir, "household_units"))
     run_to_table(division_means(arriving_households(spark, source)), root + "/table", root + "/checkpoint",
-                 finish=_finish_means)
+                 finish=division_means_result)
     return spark.read.parquet(root + "/table")
 
 
