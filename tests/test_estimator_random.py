@@ -9,6 +9,7 @@ import pytest
 
 from surveyframe.operators.survey import Design, survey_mean, survey_proportion
 from surveyframe.plans import building
+from tests.conftest import canonical
 
 R = 6
 FAY = 0.5
@@ -97,3 +98,26 @@ def test_flagship_plan_scans_once_without_python(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("building_units.parquet") == 1
+
+
+def test_repartitioning_changes_nothing(spark):
+    rows = random_rows(11)
+    df = spark.createDataFrame(rows, SCHEMA)
+    a = canonical(survey_mean(df, DESIGN, "x", by=["g"]).collect())
+    b = canonical(survey_mean(df.repartition(7, "level"), DESIGN, "x", by=["g"]).collect())
+    assert a == b
+
+
+def test_long_household_weights_give_the_wide_estimates(spark, sf001):
+    from surveyframe.operators.survey import attach_long_weights
+    from surveyframe.plans import household
+    from surveyframe.sources.tables import read_table
+
+    units = read_table(spark, sf001, "household_units")
+    long = household.household_replicate_weights_long(spark, sf001)
+    sample = household.distinct_households(units, ["wave", "division", "rurality", "tv_n", "nweight"],
+                                           with_weights=False)
+    packed = attach_long_weights(sample, long, "id", "replicate", "w", 96)
+    est = survey_mean(packed, Design(weight="nweight", packed="rep_weights", count=96), "tv_n",
+                      by=["wave", "division", "rurality"])
+    assert canonical(est.collect()) == canonical(household.tv_count_by_wave(spark, sf001).collect())
