@@ -209,8 +209,3 @@ def apply_codebook(df: DataFrame, parsed: DataFrame, columns: Mapping[str, tuple
             .drop(f"__key{i}", f"__code{i}")
         )
     return out
-
-
-def normalize_code(c: str | Column) -> Column:
-    """Coded text as an integer after trimming: ``'02'``, ``' 2 '`` and ``'2'`` are 2."""
-    return int_code(c)

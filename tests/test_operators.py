@@ -126,3 +126,35 @@ def test_column_extract_by_pattern(spark):
     assert select_matching(df, r"^wt[0-9]+$", keep=["id"]) == ["wt1", "wt10", "wt2"]
     long = {(r["variable"], r["value"]) for r in extract_columns_long(df, "id", r"^wt[0-9]+$").collect()}
     assert long == {("wt1", 2.0), ("wt10", 3.0), ("wt2", None)}
+
+
+def test_interval_table_enrich_join_and_small_helpers(spark):
+    from surveyframe.operators.clean import bucket
+    from surveyframe.operators.reshape import interval_series
+    from surveyframe.operators.summarize import left_join_enrich, mean_with_se
+    from surveyframe.operators.survey import normal_interval
+
+    a = spark.createDataFrame([("d", 0.5, 0.4, 0.6)], "g string, estimate double, lwr double, upr double")
+    b = spark.createDataFrame([("d", 0.2, -0.1, 0.5)], "g string, estimate double, lwr double, upr double")
+    rows = {r["series"]: r for r in interval_series({"one": a, "two": b}, ["g", "estimate", "lwr", "upr"],
+                                                    reference=0.0).collect()}
+    assert rows["one"]["excludes_reference"] is True and rows["two"]["excludes_reference"] is False
+
+    people = spark.createDataFrame([(1, "x"), (2, "y")], "id long, name string")
+    exams = spark.createDataFrame([(1, 3, "extra")], "id long, status int, other string")
+    got = {r["id"]: r["status"] for r in left_join_enrich(people, exams, ["id"], ["status"]).collect()}
+    assert got == {1: 3, 2: None}
+
+    vals = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double")
+    r = vals.agg(*mean_with_se("x")).collect()[0]
+    assert r["n"] == 3 and r["mean"] == 2.0 and abs(r["se"] - 1 / 3 ** 0.5) < 1e-12
+    one = spark.createDataFrame([(5.0,)], "x double").agg(*mean_with_se("x")).collect()[0]
+    assert one["se"] is None
+
+    est = spark.createDataFrame([(10.0, 2.0)], "m double, s double")
+    lo, hi = est.select(*normal_interval("m", "s", level=0.9)).collect()[0]
+    assert abs(lo - (10 - 1.6448536269514722 * 2)) < 1e-9 and abs(hi - (10 + 1.6448536269514722 * 2)) < 1e-9
+
+    ages = [r[0] for r in spark.createDataFrame([(5,), (30,), (None,)], "a int")
+            .select(bucket("a", 20, "<20", "20+")).collect()]
+    assert ages == ["<20", "20+", None]
