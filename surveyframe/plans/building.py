@@ -37,10 +37,12 @@ from surveyframe.session import job_path
 from surveyframe.sources.files import (
     extract_columns,
     extract_columns_long,
+    latest_version,
     materialize_once,
     path_exists,
     scan_delimited,
     sink_delimited,
+    write_version,
 )
 from surveyframe.sources.tables import BUILDING_REPLICATES, BUILDING_UNITS, read_table, require_replicates
 
@@ -406,24 +408,27 @@ def validate_buildings(units: DataFrame, parsed: DataFrame) -> DataFrame:
 def building_ingest(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Validate, normalize and pack building rows; quarantine rejects with a reason.
 
-    One pass writes a table partitioned by ``status``: ``status=accepted`` is
-    the clean building table and ``status=rejected`` the quarantine, raw code
-    text and reason included.  A rerun overwrites both, so it never appends.
+    One pass writes a new version of a table partitioned by ``status``:
+    ``status=accepted`` is the clean building table and ``status=rejected``
+    the quarantine, raw code text and reason included.  A rerun writes the
+    next version, which replaces the earlier one for every reader, so rows
+    are never appended twice.
     """
     path = path or job_path(spark, "building_ingest", sf_dir)
     units = read_table(spark, sf_dir, "building_units")
     checked = validate_buildings(units, load_codebook(spark, sf_dir))
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path + "/buildings")
-    accepted = path + "/buildings/status=accepted"
+    version = write_version(checked.withColumn("status", status), path + "/buildings", partition_by=["status"])
+    accepted = version + "/status=accepted"
     if not path_exists(spark, accepted):
         return spark.createDataFrame([], checked.select(*INGEST_COLUMNS).schema)
     return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
 
 
 def building_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Rows that an ingest at ``path`` rejected, with their reasons."""
-    return spark.read.parquet(path + "/buildings/status=rejected")
+    """Rows that the latest ingest at ``path`` rejected, with their reasons."""
+    version = latest_version(spark, path + "/buildings")
+    return spark.read.parquet(version + "/status=rejected")
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

@@ -8,17 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyframe.session import job_path
+from surveyframe.sources.files import write_version
 
 
 def write_result(spark: SparkSession, df: DataFrame, job: str, source: str, path: str | None = None) -> DataFrame:
-    """Write a job's result as a Parquet table (replacing any earlier run) and read it back.
+    """Write a job's result as a new version of its Parquet table and read that version back.
 
     ``path`` defaults to the job's folder under the shared checkpoint folder,
-    keyed by the input location.
+    keyed by the input location.  Readers of the table take the newest
+    complete version (see :func:`surveyframe.sources.files.read_latest`);
+    earlier versions are left in place.
     """
     path = path or job_path(spark, job, source) + "/result"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(df, path))
 
 
 def fresh_path(spark: SparkSession, job: str, source: str) -> str:

@@ -25,6 +25,7 @@ from surveyframe.operators.tables import (
 )
 from surveyframe.plans.common import write_result
 from surveyframe.session import job_path
+from surveyframe.sources.files import write_version
 from surveyframe.sources.tables import read_table
 
 # Gender codes of the screening file.
@@ -142,7 +143,7 @@ def exam_join_audit(spark: SparkSession, sf_dir: str, quarantine: str | None = N
         F.coalesce(F.sum(F.when(~person, F.col("__records"))), F.lit(0)).cast("long").alias("orphan_records"),
     )
     folder = quarantine or job_path(spark, "exam_join_audit", sf_dir) + "/orphan_dental_records"
-    distinct_rows.drop("__copies").join(demo, "seqn", "left_anti").write.mode("overwrite").parquet(folder)
+    write_version(distinct_rows.drop("__copies").join(demo, "seqn", "left_anti"), folder)
     return write_result(spark, audit, "exam_join_audit", sf_dir)
 
 

@@ -37,6 +37,7 @@ from surveyframe.operators.survey import (
 )
 from surveyframe.plans.common import write_result
 from surveyframe.session import job_path
+from surveyframe.sources.files import latest_version, read_latest, write_version
 from surveyframe.sources.tables import HOUSEHOLD_REPLICATES, read_table, require_replicates
 
 log = logging.getLogger(__name__)
@@ -289,26 +290,9 @@ def clean_households(units: DataFrame) -> DataFrame:
     return dedupe_copies(rows, ["id"])
 
 
-def _latest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return 0, None
-    best = 0
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                best = max(best, int(name[2:]))
-    return best, (f"{table}/v={best:06d}" if best else None)
-
-
 def read_household_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest complete version of an upserted household table, or None."""
-    _, path = _latest_version(spark, table)
-    return spark.read.parquet(path) if path else None
+    return read_latest(spark, table)
 
 
 def upsert_households(spark: SparkSession, delivery: DataFrame, table: str) -> DataFrame:
@@ -320,7 +304,7 @@ def upsert_households(spark: SparkSession, delivery: DataFrame, table: str) -> D
     an interrupted upsert never shows.  The merge is one full outer join on
     id that prefers the delivery's row, so each side is read once.
     """
-    n, current = _latest_version(spark, table)
+    current = latest_version(spark, table)
     merged = delivery
     if current:
         old = spark.read.parquet(current).select(*delivery.columns)
@@ -330,9 +314,7 @@ def upsert_households(spark: SparkSession, delivery: DataFrame, table: str) -> D
         both = new_rows.join(old_rows, "id", "full_outer")
         pick = F.when(F.col("__new").isNotNull(), F.col("__new")).otherwise(F.col("__old"))
         merged = both.select("id", pick.alias("__row")).select("id", "__row.*")
-    target = f"{table}/v={n + 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_version(merged, table))
 
 
 def household_ingest(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
@@ -346,7 +328,7 @@ def household_ingest(spark: SparkSession, sf_dir: str, table: str | None = None)
     stats = units.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).first()
     report = {"rows": stats["rows"], "households": stats["ids"], "copies_dropped": stats["rows"] - stats["ids"]}
     out = upsert_households(spark, clean_households(units), table)
-    report["version"] = _latest_version(spark, table)[0]
+    report["version"] = int(latest_version(spark, table).rsplit("=", 1)[1])
     log.info("household ingest: %s", json.dumps(report))
     spark.createDataFrame([report]).coalesce(1).write.mode("append").json(table + "_reports")
     return out.select(*INGEST_COLUMNS)

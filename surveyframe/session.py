@@ -68,7 +68,7 @@ def source_key(source: str) -> str:
 # Version of the layout of persisted job state (stream checkpoints, build-once
 # tables, upserted tables).  A change to a stream's state or a stored table's
 # columns bumps it, so a new version never resumes from an older one's state.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def job_path(spark: SparkSession, job: str, source: str) -> str:

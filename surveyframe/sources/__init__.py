@@ -3,10 +3,13 @@
 from surveyframe.sources.files import (
     extract_columns,
     extract_columns_long,
+    latest_version,
     materialize_once,
+    read_latest,
     scan_delimited,
     select_matching,
     sink_delimited,
+    write_version,
 )
 from surveyframe.sources.tables import (
     BUILDING_REPLICATES,
@@ -25,7 +28,9 @@ __all__ = [
     "SCHEMAS",
     "extract_columns",
     "extract_columns_long",
+    "latest_version",
     "materialize_once",
+    "read_latest",
     "numbered_columns",
     "read_table",
     "register_views",
@@ -34,4 +39,5 @@ __all__ = [
     "select_matching",
     "sink_delimited",
     "table_path",
+    "write_version",
 ]

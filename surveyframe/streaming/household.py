@@ -10,8 +10,8 @@ updated result to a table after every micro-batch.
 Progress (source offsets and operator state) lives in a checkpoint folder
 under the shared folder, so a restart after a stop resumes where the last
 committed batch ended: no row is lost and none is counted twice.  The result
-table is rewritten whole for each batch, which makes a replayed batch
-harmless.  No watermark is set, because a late interview must still count.
+table is stored whole as a new version after each batch, which makes a
+replayed batch harmless; nothing earlier is deleted.  No watermark is set, because a late interview must still count.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import safe_div, utc_date
 from surveyframe.session import job_path
+from surveyframe.sources.files import read_latest, write_version
 from surveyframe.sources.tables import HOUSEHOLD_UNITS, table_path
 
 
@@ -66,7 +67,10 @@ def daily_intake(rows: DataFrame) -> DataFrame:
 
 
 def run_to_table(result: DataFrame, table: str, checkpoint: str, finish=None, once: bool = True):
-    """Run a streaming aggregate, rewriting ``table`` with the complete result after each batch.
+    """Run a streaming aggregate, storing the complete result as a new table version after each batch.
+
+    Readers take the newest complete version (:func:`read_result`); a batch
+    replayed after a failure just writes one more identical version.
 
     ``finish`` maps a batch's complete result to the stored columns.  With
     ``once`` the query processes everything available and stops (a scheduled
@@ -74,7 +78,7 @@ def run_to_table(result: DataFrame, table: str, checkpoint: str, finish=None, on
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(table)
+        write_version(out, table)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -88,6 +92,14 @@ def run_to_table(result: DataFrame, table: str, checkpoint: str, finish=None, on
     return writer.start()
 
 
+def read_result(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete result a streaming job stored at ``table``."""
+    stored = read_latest(spark, table)
+    if stored is None:
+        raise FileNotFoundError(f"no complete result at {table}: the stream has not finished a batch")
+    return stored
+
+
 def division_means_result(batch: DataFrame) -> DataFrame:
     """Stored columns of the division-means table from the running sums."""
     return batch.select(
@@ -102,7 +114,7 @@ def household_stream_division_means(spark: SparkSession, sf_dir: str, root: str
     source = file_pattern(table_path(sf_dir, "household_units"))
     run_to_table(division_means(arriving_households(spark, source)), root + "/table", root + "/checkpoint",
                  finish=division_means_result)
-    return spark.read.parquet(root + "/table")
+    return read_result(spark, root + "/table")
 
 
 def household_stream_intake(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -110,4 +122,4 @@ def household_stream_intake(spark: SparkSession, sf_dir: str, root: str | None =
     root = root or job_path(spark, "household_stream_intake", sf_dir)
     source = file_pattern(table_path(sf_dir, "household_units"))
     run_to_table(daily_intake(arriving_households(spark, source)), root + "/table", root + "/checkpoint")
-    return spark.read.parquet(root + "/table")
+    return read_result(spark, root + "/table")

@@ -109,12 +109,14 @@ def test_clean_cache_builds_once(spark, sf001, scratch):
     assert not calls and sorted(second.collect()) == sorted(first.collect())
 
 
-def test_clean_cache_rebuilds_an_unfinished_table(spark, sf001, scratch):
+def test_clean_cache_ignores_an_unfinished_table(spark, sf001, scratch):
     path = os.path.join(scratch, "cache")
-    building.clean_building_table(spark, sf001).limit(3).write.parquet(path)
-    os.remove(os.path.join(path, "_SUCCESS"))
+    unfinished = os.path.join(path, "v=000001")
+    building.clean_building_table(spark, sf001).limit(3).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
     rebuilt = building.building_clean_cache(spark, sf001, path=path)
     assert rebuilt.count() == building.clean_building_table(spark, sf001).count()
+    assert os.path.exists(unfinished)
 
 
 def test_csv_round_trip_loses_nothing(spark, odd, scratch):

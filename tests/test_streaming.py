@@ -22,7 +22,7 @@ def test_later_runs_add_new_interviews_and_ignore_resubmissions(spark, odd, scra
         rows = stream.arriving_households(spark, os.path.join(inbox, "*"))
         stream.run_to_table(stream.division_means(rows), root + "/table", root + "/checkpoint",
                             finish=stream.division_means_result)
-        return spark.read.parquet(root + "/table")
+        return stream.read_result(spark, root + "/table")
 
     first = run()
     even = household.distinct_households(units.where(F.col("id") % 2 == 0), ["wave", "division"],
