@@ -53,12 +53,19 @@ def strip_ws(c: ColumnOrName) -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
+# SQL text of int_code for a column name substituted at {x}.
+INT_CODE_SQL = (r"(CASE WHEN regexp_replace(`{x}`, '^\\s+|\\s+$', '') RLIKE '^[+-]?[0-9]{{1,9}}$' "
+                r"THEN try_cast(regexp_replace(`{x}`, '^\\s+|\\s+$', '') AS INT) END)")
+
+
 def int_code(c: ColumnOrName) -> Column:
     """Read coded text such as ``' 14 '`` or ``'02'`` as an integer.
 
     Text that is null, empty or not a whole number gives null instead of an
     error, so dirty codes drop out of any filter built on the result.
     """
+    if isinstance(c, str):
+        return F.expr(INT_CODE_SQL.format(x=c.replace("`", "``")))
     s = strip_ws(c)
     return F.when(s.rlike(r"^[+-]?[0-9]{1,9}$"), s.try_cast("int"))
 
@@ -113,6 +120,12 @@ def critical_value(level: float = 0.95) -> float:
     return NormalDist().inv_cdf(1 - (1 - level) / 2)
 
 
+def fixed_decimals_sql(x: str, digits: int = 2) -> str:
+    """SQL text of :func:`fixed_decimals` for the SQL expression ``x``."""
+    return (f"(CASE WHEN ({x}) IS NOT NULL AND NOT isnan({x}) "
+            f"THEN CAST(CAST(round({x}, {digits}) AS DECIMAL(38,{digits})) AS STRING) END)")
+
+
 def fixed_decimals(c: ColumnOrName, digits: int = 2) -> Column:
     """Text of a number with exactly ``digits`` decimals.
 
@@ -120,13 +133,22 @@ def fixed_decimals(c: ColumnOrName, digits: int = 2) -> Column:
     0.125 gives 0.13), prints a minus sign only when the rounded value is
     negative, and never pads.
     """
-    x = col(c)
-    rounded = F.round(x, digits).cast(f"decimal(38,{digits})")
-    return F.when(x.isNotNull() & ~F.isnan(x), rounded.cast("string"))
+    if isinstance(c, str):
+        return F.expr(fixed_decimals_sql(ident(c), digits))
+    rounded = F.round(c, digits).cast(f"decimal(38,{digits})")
+    return F.when(c.isNotNull() & ~F.isnan(c), rounded.cast("string"))
+
+
+def format_interval_sql(est: str, lwr: str, upr: str, digits: int = 2) -> str:
+    """SQL text of :func:`format_interval` for SQL expressions."""
+    parts = [fixed_decimals_sql(v, digits) for v in (est, lwr, upr)]
+    return f"concat({parts[0]}, ' (', {parts[1]}, ', ', {parts[2]}, ')')"
 
 
 def format_interval(est: ColumnOrName, lwr: ColumnOrName, upr: ColumnOrName, digits: int = 2) -> Column:
     """'E (L, U)' text; null when any of the three numbers is null."""
+    if all(isinstance(v, str) for v in (est, lwr, upr)):
+        return F.expr(format_interval_sql(ident(est), ident(lwr), ident(upr), digits))
     return F.concat(
         fixed_decimals(est, digits), F.lit(" ("),
         fixed_decimals(lwr, digits), F.lit(", "),
@@ -134,6 +156,11 @@ def format_interval(est: ColumnOrName, lwr: ColumnOrName, upr: ColumnOrName, dig
     )
 
 
+def pad_left_sql(text: str, width: str) -> str:
+    """SQL text of :func:`pad_left` for SQL expressions."""
+    return f"(CASE WHEN length({text}) >= {width} THEN {text} ELSE lpad({text}, {width}, ' ') END)"
+
+
 def pad_left(text: ColumnOrName, width: int | Column) -> Column:
     """Left-pad with spaces to ``width``; longer text is kept whole (``lpad`` alone would cut it)."""
     t = col(text)
@@ -146,8 +173,16 @@ def format_count(n: ColumnOrName) -> Column:
     return F.format_number(col(n).cast("long"), 0)
 
 
+def format_p_value_sql(p: str, floor: float = 0.001, digits: int = 3) -> str:
+    """SQL text of :func:`format_p_value` for the SQL expression ``p``."""
+    return (f"(CASE WHEN {p} < {floor!r} THEN 'p < {floor:g}' "
+            f"WHEN {p} IS NOT NULL THEN concat('p = ', {fixed_decimals_sql(p, digits)}) END)")
+
+
 def format_p_value(p: ColumnOrName, floor: float = 0.001, digits: int = 3) -> Column:
     """'p < 0.001' below the floor, else 'p = 0.043'."""
+    if isinstance(p, str):
+        return F.expr(format_p_value_sql(ident(p), floor, digits))
     x = col(p)
     return (
         F.when(x < floor, F.lit(f"p < {floor:g}"))
@@ -155,12 +190,21 @@ def format_p_value(p: ColumnOrName, floor: float = 0.001, digits: int = 3) -> Co
     )
 
 
+def chi_squared_sf_sql(statistic: str, df: str) -> str:
+    """SQL text of :func:`chi_squared_sf` for SQL expressions."""
+    q = (f"CAST(java_method('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ', "
+         f"CAST({df} AS DOUBLE) / 2.0, CAST({statistic} AS DOUBLE) / 2.0) AS DOUBLE)")
+    return f"(CASE WHEN {statistic} IS NOT NULL AND {df} IS NOT NULL AND {df} > 0 THEN {q} END)"
+
+
 def chi_squared_sf(statistic: ColumnOrName, df: ColumnOrName) -> Column:
     """Upper tail probability of a chi-squared variable: Q(df / 2, statistic / 2).
 
     Evaluated on the JVM by the regularized incomplete gamma function that
     ships with Spark (Apache Commons Math), so no Python worker is involved.
     """
+    if isinstance(statistic, str) and isinstance(df, str):
+        return F.expr(chi_squared_sf_sql(ident(statistic), ident(df)))
     a = col(df).cast("double") / 2.0
     x = col(statistic).cast("double") / 2.0
     q = F.call_function(

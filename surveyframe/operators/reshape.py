@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import format_interval, quoted
+from surveyframe.functions.exprs import format_interval_sql, ident, quoted, sql_string
 
 
 def pivot_longer(df: DataFrame, ids: Sequence[str], columns: Sequence[str], names_to: str = "name",
@@ -37,14 +37,13 @@ def pivot_wider(df: DataFrame, ids: Sequence[str], names_from: str, values_from:
     names = list(names) if names is not None else [str(v) for v in values]
     aggs = []
     for v, n in zip(values, names, strict=True):
-        hit = quoted(names_from) == F.lit(v)
-        aggs.append(
-            F.when(F.count_if(hit) <= 1, F.max(F.when(hit, quoted(values_from))))
-            .otherwise(F.raise_error(F.lit(f"pivot_wider: more than one value for {n}")))
-            .alias(n)
-        )
-    keys = [quoted(i) for i in ids]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+        lit = sql_string(v) if isinstance(v, str) else repr(v)
+        hit = f"{ident(names_from)} = {lit}"
+        aggs.append(F.expr(
+            f"CASE WHEN count_if({hit}) <= 1 THEN max(CASE WHEN {hit} THEN {ident(values_from)} END) "
+            f"ELSE raise_error({sql_string('pivot_wider: more than one value for ' + n)}) END AS {ident(n)}"
+        ))
+    return df.groupBy(*[ident(i) for i in ids]).agg(*aggs) if ids else df.agg(*aggs)
 
 
 def tidy_estimates(df: DataFrame, ids: Sequence[str], domains: Sequence[str], prefix: str = "",
@@ -54,16 +53,12 @@ def tidy_estimates(df: DataFrame, ids: Sequence[str], domains: Sequence[str], pr
     One narrow pass: each row becomes one row per domain through an inline of
     structs, so no shuffle is needed and nulls are kept.
     """
-    parts = [
-        F.struct(
-            F.lit(d).alias(domain),
-            quoted(f"{prefix}{d}").alias(est),
-            quoted(f"{prefix}{d}_lwr").alias(lwr),
-            quoted(f"{prefix}{d}_upr").alias(upr),
-        )
+    parts = ", ".join(
+        f"named_struct({sql_string(domain)}, {sql_string(d)}, {sql_string(est)}, {ident(prefix + d)}, "
+        f"{sql_string(lwr)}, {ident(prefix + d + '_lwr')}, {sql_string(upr)}, {ident(prefix + d + '_upr')})"
         for d in domains
-    ]
-    return df.select(*[quoted(i) for i in ids], F.inline(F.array(*parts)))
+    )
+    return df.selectExpr(*[ident(i) for i in ids], f"inline(array({parts}))")
 
 
 def widen_estimates(df: DataFrame, ids: Sequence[str], domains: Sequence[str], prefix: str = "",
@@ -80,8 +75,8 @@ def widen_estimates(df: DataFrame, ids: Sequence[str], domains: Sequence[str], p
 def estimate_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequence, names: Sequence[str],
                    est: str = "estimate", lwr: str = "lwr", upr: str = "upr", digits: int = 2) -> DataFrame:
     """Presentation grid: one row per ``rows`` key, one ``'E (L, U)'`` text cell per column value."""
-    cells = df.select(*[quoted(r) for r in rows], quoted(column).alias("__col"),
-                      format_interval(est, lwr, upr, digits).alias("__cell"))
+    cells = df.selectExpr(*[ident(r) for r in rows], f"{ident(column)} AS __col",
+                          f"{format_interval_sql(ident(est), ident(lwr), ident(upr), digits)} AS __cell")
     return pivot_wider(cells, rows, "__col", "__cell", values, names)
 
 

@@ -16,21 +16,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import (
-    chi_squared_sf,
-    fixed_decimals,
-    format_count,
-    format_p_value,
-    pad_left,
+    chi_squared_sf_sql,
+    fixed_decimals_sql,
+    format_p_value_sql,
+    ident,
+    pad_left_sql,
     quoted,
+    sql_string,
 )
 
 
-def stack_variables(df: DataFrame, variables: Sequence[str] | Mapping[str, Column], keep: Sequence[str] = (),
+def stack_variables(df: DataFrame, variables: Sequence[str] | Mapping[str, str], keep: Sequence[str] = (),
                     var: str = "var", level: str = "level") -> DataFrame:
-    """One row per input row and variable: ``(keep.., var, level)`` with the level as text."""
-    exprs = variables if isinstance(variables, Mapping) else {v: quoted(v) for v in variables}
-    parts = [F.struct(F.lit(n).alias(var), c.cast("string").alias(level)) for n, c in exprs.items()]
-    return df.select(*[quoted(k) for k in keep], F.inline(F.array(*parts)))
+    """One row per input row and variable: ``(keep.., var, level)`` with the level as text.
+
+    ``variables`` is a list of column names or a mapping from variable name
+    to a SQL expression.
+    """
+    exprs = variables if isinstance(variables, Mapping) else {v: ident(v) for v in variables}
+    parts = ", ".join(f"named_struct({sql_string(var)}, {sql_string(n)}, {sql_string(level)}, CAST({e} AS STRING))"
+                      for n, e in exprs.items())
+    return df.selectExpr(*[ident(k) for k in keep], f"inline(array({parts}))")
 
 
 def crosstab_counts(df: DataFrame, rows: Sequence[str], column: str, values: Sequence[str],
@@ -41,9 +47,9 @@ def crosstab_counts(df: DataFrame, rows: Sequence[str], column: str, values: Seq
     one aggregate with no discovery job.
     """
     names = list(names) if names is not None else list(values)
-    return df.groupBy(*[quoted(r) for r in rows]).agg(
-        *[F.count_if(quoted(column) == F.lit(v)).alias(n) for v, n in zip(values, names, strict=True)]
-    )
+    aggs = [F.expr(f"count_if({ident(column)} = {sql_string(v)}) AS {ident(n)}")
+            for v, n in zip(values, names, strict=True)]
+    return df.groupBy(*[ident(r) for r in rows]).agg(*aggs)
 
 
 def multiway_counts(df: DataFrame, keys: Sequence[str], status: str, values: Sequence[str]) -> DataFrame:
@@ -62,49 +68,40 @@ def chi_squared_test(counts: DataFrame, group: Sequence[str], level: str, cells:
     table.  With fewer than two levels or outcomes the statistic, degrees of
     freedom and p-value are null.
     """
-    g = [quoted(k) for k in group]
-    w = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
-    row_total = sum((quoted(c) for c in cells), F.lit(0))
-    col_tot = {c: F.sum(quoted(c)).over(w) for c in cells}
-    n = F.sum(row_total).over(w)
-    staged = counts.select(
-        *g, quoted(level),
-        *[quoted(c).alias(f"__o{i}") for i, c in enumerate(cells)],
-        row_total.alias("__r"), n.alias("__n"),
-        *[col_tot[c].alias(f"__c{i}") for i, c in enumerate(cells)],
-        F.count(F.lit(1)).over(w).alias("__levels"),
+    g = [ident(k) for k in group]
+    over = f"OVER (PARTITION BY {', '.join(g) if g else '0'})"
+    row_total = " + ".join(ident(c) for c in cells)
+    staged = counts.selectExpr(
+        *g,
+        *[f"CAST({ident(c)} AS DOUBLE) AS __o{i}" for i, c in enumerate(cells)],
+        f"CAST({row_total} AS DOUBLE) AS __r",
+        f"CAST(sum({row_total}) {over} AS DOUBLE) AS __n",
+        *[f"CAST(sum({ident(c)}) {over} AS DOUBLE) AS __c{i}" for i, c in enumerate(cells)],
+        f"count(1) {over} AS __levels",
     )
-    k_out = sum((F.when(F.col(f"__c{i}") > 0, 1).otherwise(0) for i in range(len(cells))), F.lit(0))
-    staged = staged.withColumn("__outcomes", k_out)
-    two_by_two = (F.col("__levels") == 2) & (F.col("__outcomes") == 2)
+    outcomes = " + ".join(f"(CASE WHEN __c{i} > 0 THEN 1 ELSE 0 END)" for i in range(len(cells)))
     terms = []
     for i in range(len(cells)):
-        e = F.col("__r") * F.col(f"__c{i}") / F.col("__n")
-        dev = F.abs(F.col(f"__o{i}") - e)
-        corr = F.least(F.lit(0.5), dev) if yates else F.lit(0.0)
-        dev = F.when(two_by_two, dev - corr).otherwise(dev)
-        terms.append(F.when(e > 0, dev * dev / e).otherwise(F.lit(0.0)))
-    staged = staged.withColumn("__term", sum(terms, F.lit(0.0)))
-    agg = staged.groupBy(*g).agg(
-        F.sum("__term").alias("__stat"), F.first("__levels").alias("__levels"),
-        F.first("__outcomes").alias("__outcomes"),
-    ) if g else staged.agg(F.sum("__term").alias("__stat"), F.first("__levels").alias("__levels"),
-                           F.first("__outcomes").alias("__outcomes"))
-    valid = (F.col("__levels") > 1) & (F.col("__outcomes") > 1)
-    dof = ((F.col("__levels") - 1) * (F.col("__outcomes") - 1)).cast("int")
-    stat = F.when(valid, F.col("__stat"))
-    return agg.select(*g, stat.alias("statistic"), F.when(valid, dof).alias("df"),
-                      chi_squared_sf(stat, F.when(valid, dof)).alias("p_value"))
+        e = f"(__r * __c{i} / __n)"
+        dev = f"abs(__o{i} - {e})"
+        corrected = f"(CASE WHEN __levels = 2 AND ({outcomes}) = 2 THEN {dev} - least(0.5D, {dev}) ELSE {dev} END)"
+        d = corrected if yates else dev
+        terms.append(f"(CASE WHEN {e} > 0 THEN {d} * {d} / {e} ELSE 0D END)")
+    aggs = [f"sum({' + '.join(terms)}) AS __stat", "first(__levels) AS __levels", f"first({outcomes}) AS __outcomes"]
+    agg = (staged.groupBy(*g) if g else staged.groupBy()).agg(*[F.expr(a) for a in aggs])
+    valid = "(__levels > 1 AND __outcomes > 1)"
+    dof = f"(CASE WHEN {valid} THEN CAST((__levels - 1) * (__outcomes - 1) AS INT) END)"
+    stat = f"(CASE WHEN {valid} THEN __stat END)"
+    return agg.selectExpr(*g, f"{stat} AS statistic", f"{dof} AS df", f"{chi_squared_sf_sql(stat, dof)} AS p_value")
 
 
 def row_percents(counts: DataFrame, cells: Sequence[str], names: Sequence[str] | None = None,
                  total: str = "n") -> DataFrame:
     """Row total and each cell's percent of it (100 × cell / total)."""
     names = list(names) if names is not None else [f"pct_{c}" for c in cells]
-    row_total = sum((quoted(c) for c in cells), F.lit(0))
-    return counts.withColumn(total, row_total).select(
-        *counts.columns, total, *[(F.lit(100.0) * quoted(c) / F.col(total)).alias(nm) for c, nm in zip(cells, names)]
-    )
+    row_total = " + ".join(ident(c) for c in cells)
+    return counts.selectExpr(*[ident(c) for c in counts.columns], f"{row_total} AS {ident(total)}",
+                             *[f"100D * {ident(c)} / ({row_total}) AS {ident(nm)}" for c, nm in zip(cells, names)])
 
 
 def percent_count_cells(counts: DataFrame, cells: Sequence[str], digits: int = 1, width: int = 4) -> DataFrame:
@@ -114,14 +111,20 @@ def percent_count_cells(counts: DataFrame, cells: Sequence[str], digits: int = 1
     ``P`` is the row percent with ``digits`` decimals (halves away from
     zero), left-padded to ``width``.
     """
-    row_total = sum((quoted(c) for c in cells), F.lit(0))
-    texts = {c: format_count(quoted(c)) for c in cells}
-    widest = F.greatest(*[F.length(t) for t in texts.values()]) if len(cells) > 1 else F.length(texts[cells[0]])
-    out = {}
-    for c in cells:
-        pct = fixed_decimals(F.lit(100.0) * quoted(c) / row_total, digits)
-        out[c] = F.concat(pad_left(pct, width), F.lit(" ("), pad_left(texts[c], widest), F.lit(")"))
-    return counts.withColumns(out)
+    row_total = " + ".join(ident(c) for c in cells)
+    texts = {c: f"format_number(CAST({ident(c)} AS BIGINT), 0)" for c in cells}
+    widest = f"greatest({', '.join(f'length({t})' for t in texts.values())})" if len(cells) > 1 \
+        else f"length({texts[cells[0]]})"
+    out = []
+    for c in counts.columns:
+        if c in cells:
+            pct = fixed_decimals_sql(f"100D * {ident(c)} / ({row_total})", digits)
+            cell = (f"concat({pad_left_sql(pct, str(width))}, ' (', {pad_left_sql(texts[c], widest)}, ')') "
+                    f"AS {ident(c)}")
+            out.append(cell)
+        else:
+            out.append(ident(c))
+    return counts.selectExpr(*out)
 
 
 def first_row_label(value: Column, block: Sequence[str], order: Sequence[str], blank: str = "") -> Column:
@@ -137,7 +140,8 @@ def balance_table(counts: DataFrame, tests: DataFrame, var: str, level: str, cel
     The first level is the smallest in code-point (binary string) order.
     """
     cells_df = percent_count_cells(counts, cells)
-    joined = cells_df.join(tests.select(quoted(var), F.col("p_value")), var, "left")
-    first = F.min(quoted(level)).over(Window.partitionBy(quoted(var)))
-    p = F.when(quoted(level) == first, F.coalesce(format_p_value("p_value", p_floor), F.lit(""))).otherwise(F.lit(""))
-    return joined.select(quoted(var), quoted(level), *[quoted(c) for c in cells], p.alias("p"))
+    joined = cells_df.join(tests.selectExpr(ident(var), "p_value"), var, "left")
+    first = f"min({ident(level)}) OVER (PARTITION BY {ident(var)})"
+    p = (f"CASE WHEN {ident(level)} = {first} THEN coalesce({format_p_value_sql('p_value', p_floor)}, '') "
+         f"ELSE '' END AS p")
+    return joined.selectExpr(ident(var), ident(level), *[ident(c) for c in cells], p)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import format_interval, int_code, quoted, safe_div, strip_ws
+from surveyframe.functions.exprs import INT_CODE_SQL, format_interval, ident, int_code, quoted, safe_div, strip_ws
 from surveyframe.operators.clean import apply_codebook, parse_codebook
 from surveyframe.operators.reshape import estimate_table, pivot_wider
 from surveyframe.operators.survey import (
@@ -99,14 +99,11 @@ def kept_buildings(units: DataFrame, flags=("zwkhrs", "zsqft"), activities=USAGE
     A null flag or code fails the comparison and drops the row; the flag
     tests are plain comparisons so that Spark pushes them into the scan.
     """
-    code = int_code("pba")
-    cond = code.isin(list(activities))
-    for f in flags:
-        cond = (quoted(f) == 0) & cond
-    return units.where(cond).withColumns({
-        "pba_code": code,
-        "share_of_week": quoted("wkhrs") / F.lit(HOURS_PER_WEEK),
-    })
+    cond = " AND ".join([f"{ident(f)} = 0" for f in flags] +
+                        [f"{INT_CODE_SQL.format(x='pba')} IN ({', '.join(str(a) for a in activities)})"])
+    return units.where(cond).selectExpr(
+        "*", f"{INT_CODE_SQL.format(x='pba')} AS pba_code", f"wkhrs / {HOURS_PER_WEEK!r} AS share_of_week"
+    )
 
 
 SAMPLE_COLUMNS = ["pubid", "cendiv", "pba", "sqft", "wkhrs", "wkhrsc", "zsqft", "zwkhrs", "zwkhrsc"]

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import floor_div, if_else, isin_or_false
-from surveyframe.operators.clean import recode_labels
+from surveyframe.functions.exprs import sql_string
 from surveyframe.operators.tables import (
     balance_table,
     chi_squared_test,
@@ -53,27 +52,31 @@ def exam_status(dental: DataFrame) -> DataFrame:
     A partial aggregate on ``seqn``: exact copies of a record collapse on each
     task before the shuffle.
     """
-    return dental.groupBy("seqn").agg(F.max(F.coalesce(F.col("ohddests") == EXAM_COMPLETE, F.lit(False)))
-                                      .alias("__complete"))
+    return dental.groupBy("seqn").agg(F.expr(f"max(coalesce(ohddests = {EXAM_COMPLETE}, false)) AS __complete"))
 
 
 def build_cohort(demo: DataFrame, dental: DataFrame) -> DataFrame:
-    """Examined persons with derived labels and exam status ('complete' or 'missing')."""
+    """Examined persons with derived labels and exam status ('complete' or 'missing').
+
+    Unknown education of an adult is labelled as no college, and a person
+    without a dental record (or with a null status) counts as missing.
+    """
     status = exam_status(dental)
-    examined = demo.where(F.col("ridstatr") == EXAMINED)
+    examined = demo.where(f"ridstatr = {EXAMINED}")
     joined = examined.join(status, "seqn", "left")
-    age = F.col("ridageyr")
-    education = F.coalesce(F.col("dmdeduc2"), F.when(age < 20, F.lit(UNDER_20_EDUCATION)))
-    return joined.select(
-        F.col("seqn").alias("id"),
-        floor_div("seqn", F.lit(10000)).cast("long").alias("cohort"),
-        recode_labels("riagendr", GENDER_LABELS).alias("gender"),
-        age.alias("age"),
-        if_else(age < 20, F.lit("<20"), F.lit("20+")).alias("under_20"),
-        education.cast("int").alias("education"),
-        F.when(isin_or_false(education, COLLEGE_CODES), F.lit(COLLEGE)).otherwise(F.lit(NO_COLLEGE)).alias("college"),
-        F.when(F.coalesce(F.col("__complete"), F.lit(False)), F.lit("complete")).otherwise(F.lit("missing"))
-        .alias("ohx"),
+    education = f"coalesce(dmdeduc2, CASE WHEN ridageyr < 20 THEN {UNDER_20_EDUCATION} END)"
+    gender = "CASE riagendr " + " ".join(f"WHEN {k} THEN {sql_string(v)}" for k, v in GENDER_LABELS.items()) + " END"
+    college_codes = ", ".join(str(c) for c in COLLEGE_CODES)
+    return joined.selectExpr(
+        "seqn AS id",
+        "CAST(floor(seqn / 10000) AS BIGINT) AS cohort",
+        f"{gender} AS gender",
+        "ridageyr AS age",
+        "CASE WHEN ridageyr < 20 THEN '<20' WHEN ridageyr >= 20 THEN '20+' END AS under_20",
+        f"CAST({education} AS INT) AS education",
+        f"CASE WHEN coalesce({education} IN ({college_codes}), false) THEN {sql_string(COLLEGE)} "
+        f"ELSE {sql_string(NO_COLLEGE)} END AS college",
+        "CASE WHEN coalesce(__complete, false) THEN 'complete' ELSE 'missing' END AS ohx",
     )
 
 
