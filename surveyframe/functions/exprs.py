@@ -20,12 +20,16 @@ ColumnOrName = Column | str
 
 
 def col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    """A column given by name (taken literally) or as a Column."""
+    return quoted(c) if isinstance(c, str) else c
 
 
 def quoted(name: str) -> Column:
-    """Column reference for a user-supplied name that may hold dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Column reference for a user-supplied name that may hold dots or spaces.
+
+    Built from SQL text, which costs fewer calls into the JVM than ``F.col``.
+    """
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def ident(name: str) -> str:
@@ -38,6 +42,23 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def grouped_sql(df, keys, exprs):
+    """``SELECT keys, exprs FROM df GROUP BY keys`` (no grouping when ``keys`` is empty).
+
+    ``exprs`` are SQL aggregate expressions with aliases.  The statement
+    refers to ``df`` through a query parameter, so nothing is registered by
+    name in the session.
+    """
+    keys = [ident(k) for k in keys]
+
+    def esc(text: str) -> str:
+        return text.replace("{", "{{").replace("}", "}}")
+
+    select = ", ".join(esc(x) for x in [*keys, *exprs])
+    group = f" GROUP BY {', '.join(esc(k) for k in keys)}" if keys else ""
+    return df.sparkSession.sql(f"SELECT {select} FROM {{source}}{group}", source=df)
+
+
 def array_of(names: Iterable[str], cast: str | None = "double") -> Column:
     """``array(c1, c2, ...)`` of many columns, built as one expression.
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.functions.exprs import array_of, critical_value, ident, quoted, sql_string
+from surveyframe.functions.exprs import array_of, critical_value, grouped_sql, ident, quoted, sql_string
 from surveyframe.sources.tables import numbered_columns
 
 REP = "__replicate"
@@ -161,9 +161,13 @@ def _size_sql(df: DataFrame, size: str | Column | None) -> tuple[DataFrame, str
 
 
 def _aggregate(df: DataFrame, keys: Sequence[str], exprs: Sequence[str]) -> DataFrame:
-    """Group by ``keys`` (or the whole table) and compute aggregate SQL expressions."""
-    cols = [F.expr(e) for e in exprs]
-    return df.groupBy(*[ident(k) for k in keys]).agg(*cols) if keys else df.agg(*cols)
+    """Group by ``keys`` (or the whole table) and compute aggregate SQL expressions.
+
+    Written as one SQL statement over the DataFrame, which Spark plans like
+    ``groupBy().agg()`` but which costs a single parse instead of one call per
+    column.
+    """
+    return grouped_sql(df, keys, exprs)
 
 
 def replicate_weights_long(df: DataFrame, id_cols: Sequence[str], design: Design,
