@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.functions.exprs import quoted
+from surveyframe.functions.exprs import ident, sql_string
 from surveyframe.operators.clean import dedupe_copies
 from surveyframe.operators.survey import Design, survey_estimate
 from surveyframe.plans.building import kept_buildings
@@ -58,12 +58,12 @@ def estimate_variable(df: DataFrame, design: Design, variable: str, by: Sequence
     est = survey_estimate(df, design, variable, by)
     is_text = isinstance(df.schema[variable].dataType, T.StringType)
     name = "p" if is_text else variable
-    group = F.concat_ws(" | ", *[quoted(k).cast("string") for k in by]) if by else F.lit("")
-    return est.select(
-        F.lit(survey).alias("survey"), F.lit(variable).alias("variable"), group.alias("group"),
-        (quoted(variable).cast("string") if is_text else F.lit(None).cast("string")).alias("level"),
-        quoted(name).alias("estimate"), quoted(f"{name}_se").alias("se"),
-        quoted(f"{name}_lwr").alias("lwr"), quoted(f"{name}_upr").alias("upr"),
+    group = f"concat_ws(' | ', {', '.join(f'CAST({ident(k)} AS STRING)' for k in by)})" if by else "''"
+    level = f"CAST({ident(variable)} AS STRING)" if is_text else "CAST(NULL AS STRING)"
+    return est.selectExpr(
+        f"{sql_string(survey)} AS survey", f"{sql_string(variable)} AS variable", f"{group} AS `group`",
+        f"{level} AS level", f"{ident(name)} AS estimate", f"{ident(name + '_se')} AS se",
+        f"{ident(name + '_lwr')} AS lwr", f"{ident(name + '_upr')} AS upr",
     )
 
 
@@ -88,7 +88,7 @@ def estimate_variables(df: DataFrame, variables: Sequence[str], by: Sequence[str
 
 def survey_estimate_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dispatching estimator on both surveys: numeric, true/false and text variables."""
-    households = read_table(spark, sf_dir, "household_units").withColumn("heated", F.col("heathome") == 1)
+    households = read_table(spark, sf_dir, "household_units").withColumn("heated", F.expr("heathome = 1"))
     buildings = kept_buildings(read_table(spark, sf_dir, "building_units"))
     return estimate_variables(households, ["tv_n", "heated", "tv_type"], ["wave"], "id", "nweight", "brrwt",
                               "household").unionByName(
