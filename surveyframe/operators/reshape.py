@@ -98,8 +98,12 @@ def interval_series(frames: dict[str, DataFrame], keep: Sequence[str], series: s
     return out
 
 
-def unpivot_values(df: DataFrame, ids: Sequence[str], columns: dict[str, Column], names_to: str,
+def unpivot_values(df: DataFrame, ids: Sequence[str], columns: dict[str, str | Column], names_to: str,
                    values_to: str) -> DataFrame:
-    """Rows ``(ids.., names_to, values_to)`` from named expressions, nulls kept."""
+    """Rows ``(ids.., names_to, values_to)`` from named expressions (SQL text or Columns), nulls kept."""
+    if all(isinstance(c, str) for c in columns.values()):
+        parts = ", ".join(f"named_struct({sql_string(names_to)}, {sql_string(n)}, {sql_string(values_to)}, {c})"
+                          for n, c in columns.items())
+        return df.selectExpr(*[ident(i) for i in ids], f"inline(array({parts}))")
     parts = [F.struct(F.lit(n).alias(names_to), c.alias(values_to)) for n, c in columns.items()]
     return df.select(*[quoted(i) for i in ids], F.inline(F.array(*parts)))

@@ -19,8 +19,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import clamp, nullify_negative, quoted
-from surveyframe.operators.clean import dedupe_copies, recode_labels
+from surveyframe.functions.exprs import clamp, grouped_sql, ident, nullify_negative, quoted, sql_string
+from surveyframe.operators.clean import dedupe_copies
 from surveyframe.operators.reshape import tidy_estimates, unpivot_values
 from surveyframe.operators.summarize import weighted_means
 from surveyframe.operators.survey import (
@@ -96,7 +96,9 @@ def _sample(spark: SparkSession, sf_dir: str, columns: list[str]) -> tuple[DataF
 
 
 def region_label(c: str = "regionc"):
-    return recode_labels(c, REGION_LABELS)
+    """Region name of a region code (null for an unlisted code)."""
+    cases = " ".join(f"WHEN {k} THEN {sql_string(v)}" for k, v in REGION_LABELS.items())
+    return F.expr(f"CASE {ident(c)} {cases} END")
 
 
 # ---------------------------------------------------------------- television estimates
@@ -200,7 +202,7 @@ def temperature_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 def temperature_means_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thermostat means as one row per region and variable (nulls kept)."""
     wide = temperature_means(spark, sf_dir)
-    return unpivot_values(wide, ["region"], {n: F.col(n) for n in TEMPERATURES.values()}, "variable", "mean")
+    return unpivot_values(wide, ["region"], {n: ident(n) for n in TEMPERATURES.values()}, "variable", "mean")
 
 
 def temperature_means_se(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -208,21 +210,20 @@ def temperature_means_se(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept, design = _heated_2015(spark, sf_dir, with_weights=True)
     kept = kept.withColumnsRenamed(TEMPERATURES)
     est = survey_mean(kept, design, list(TEMPERATURES.values()), by=["region"])
-    parts = [
-        F.struct(F.lit(n).alias("variable"), F.col(n).alias("estimate"), F.col(f"{n}_se").alias("se"),
-                 F.col(f"{n}_lwr").alias("lwr"), F.col(f"{n}_upr").alias("upr"))
+    parts = ", ".join(
+        f"named_struct('variable', {sql_string(n)}, 'estimate', {ident(n)}, 'se', {ident(n + '_se')}, "
+        f"'lwr', {ident(n + '_lwr')}, 'upr', {ident(n + '_upr')})"
         for n in TEMPERATURES.values()
-    ]
-    return est.select("region", F.inline(F.array(*parts)))
+    )
+    return est.selectExpr("region", f"inline(array({parts}))")
 
 
 def heating_share_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weighted share of heated homes by wave and region (the mean of a true/false value)."""
     sample, design = _sample(spark, sf_dir, ["wave", "regionc", "heathome"])
-    sample = sample.withColumns({"region": region_label(), "heated": F.col("heathome") == 1})
+    sample = sample.withColumns({"region": region_label(), "heated": F.expr("heathome = 1")})
     est = survey_mean(sample, design, "heated", by=["wave", "region"])
-    return est.select("wave", "region", "heated", F.col("heated_se").alias("se"),
-                      F.col("heated_lwr").alias("lwr"), F.col("heated_upr").alias("upr"))
+    return est.selectExpr("wave", "region", "heated", "heated_se AS se", "heated_lwr AS lwr", "heated_upr AS upr")
 
 
 def heating_share_change(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -250,12 +251,10 @@ def household_sentinel_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Households with negative thermostat codes, by wave, heating status and variable."""
     units = load_units(spark, sf_dir)
     sample = distinct_households(units, ["wave", "heathome", *TEMPERATURES], with_weights=False)
-    counts = sample.groupBy("wave", "heathome").agg(
-        F.count(F.lit(1)).alias("households"),
-        *[F.count_if(F.col(c) < 0).alias(f"neg_{c}") for c in TEMPERATURES],
-    )
-    parts = [F.struct(F.lit(c).alias("variable"), F.col(f"neg_{c}").alias("negative")) for c in TEMPERATURES]
-    return counts.select("wave", "heathome", F.inline(F.array(*parts)), "households").select(
+    counts = grouped_sql(sample, ["wave", "heathome"],
+                         ["count(1) AS households", *[f"count_if({c} < 0) AS neg_{c}" for c in TEMPERATURES]])
+    parts = ", ".join(f"named_struct('variable', {sql_string(c)}, 'negative', neg_{c})" for c in TEMPERATURES)
+    return counts.selectExpr("wave", "heathome", f"inline(array({parts}))", "households").selectExpr(
         "wave", "heathome", "variable", "households", "negative"
     )
 
