@@ -15,7 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import INT_CODE_SQL, format_interval, ident, int_code, quoted, safe_div, strip_ws
+from surveyframe.functions.exprs import (
+    INT_CODE_SQL,
+    format_interval,
+    grouped_sql,
+    ident,
+    int_code,
+    quoted,
+    safe_div,
+    strip_ws,
+)
 from surveyframe.operators.clean import apply_codebook, parse_codebook
 from surveyframe.operators.reshape import estimate_table, pivot_wider
 from surveyframe.operators.survey import (
@@ -145,13 +154,8 @@ def usage_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) -> Da
     sample, design = _coded_sample(spark, sf_dir)
     est = survey_mean(sample, design, "share_of_week", by=["cendiv", "pba_code"], size="sqft" if sized else None,
                       relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
-    return est.select(
-        "division", "activity",
-        F.col("share_of_week").alias("estimate"),
-        F.col("share_of_week_se").alias("se"),
-        F.col("share_of_week_lwr").alias("lwr"),
-        F.col("share_of_week_upr").alias("upr"),
-    )
+    return est.selectExpr("division", "activity", "share_of_week AS estimate", "share_of_week_se AS se",
+                          "share_of_week_lwr AS lwr", "share_of_week_upr AS upr")
 
 
 def category_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) -> DataFrame:
@@ -161,10 +165,8 @@ def category_estimates(spark: SparkSession, sf_dir: str, sized: bool = False) ->
                             name="share", relabel=_labeller(spark, sf_dir, hours_category=True),
                             label_by=["division", "activity"], label_level="hours_category")
     est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
-    return est.select(
-        "division", "activity", "hours_category", "share",
-        F.col("share_se").alias("se"), F.col("share_lwr").alias("lwr"), F.col("share_upr").alias("upr"),
-    )
+    return est.selectExpr("division", "activity", "hours_category", "share", "share_se AS se",
+                          "share_lwr AS lwr", "share_upr AS upr")
 
 
 def usage_both_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,24 +177,20 @@ def usage_both_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     sample, design = _coded_sample(spark, sf_dir)
     rows = replicate_rows(sample, design, ["cendiv", "pba_code", "share_of_week", "sqft"])
-    x, s, w = F.col("share_of_week"), F.col("sqft"), F.col(WT)
-    sums = rows.groupBy("cendiv", "pba_code", REP).agg(
-        F.sum(x * w).alias("__nb"), F.sum(w).alias("__db"),
-        F.sum(x * s * w).alias("__ns"), F.sum(s * w).alias("__ds"),
-        F.count_if(x.isNull() | w.isNull()).alias("__nul"),
-    )
+    w = WT
+    sums = grouped_sql(rows, ["cendiv", "pba_code", REP], [
+        f"sum(share_of_week * {w}) AS __nb", f"sum({w}) AS __db",
+        f"sum(share_of_week * sqft * {w}) AS __ns", f"sum(sqft * {w}) AS __ds",
+        f"count_if(share_of_week IS NULL OR {w} IS NULL) AS __nul",
+    ])
     sums = regroup_sums(_labeller(spark, sf_dir)(sums), ["division", "activity"])
-    clean = F.col("__nul") == 0
-    reps = sums.select("division", "activity", REP,
-                       F.when(clean, safe_div("__nb", "__db")).alias("building"),
-                       F.when(clean, safe_div("__ns", "__ds")).alias("sqft"))
+    reps = sums.selectExpr("division", "activity", REP,
+                           "CASE WHEN __nul = 0 THEN try_divide(__nb, __db) END AS building",
+                           "CASE WHEN __nul = 0 THEN try_divide(__ns, __ds) END AS sqft")
     est = replicate_variance(reps, ["division", "activity"], ["building", "sqft"], design)
-    parts = [
-        F.struct(F.lit(tag).alias("series"), F.col(tag).alias("estimate"),
-                 F.col(f"{tag}_lwr").alias("lwr"), F.col(f"{tag}_upr").alias("upr"))
-        for tag in ("building", "sqft")
-    ]
-    return est.select("division", "activity", F.inline(F.array(*parts)))
+    parts = ", ".join(f"named_struct('series', '{tag}', 'estimate', {tag}, 'lwr', {tag}_lwr, 'upr', {tag}_upr)"
+                      for tag in ("building", "sqft"))
+    return est.selectExpr("division", "activity", f"inline(array({parts}))")
 
 
 # ---------------------------------------------------------------- registered jobs
