@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from surveyframe.functions.exprs import ident, sql_string
 from surveyframe.operators.clean import dedupe_copies
-from surveyframe.operators.survey import Design, survey_estimate
+from surveyframe.operators.survey import Design, survey_estimate, survey_mean
 from surveyframe.plans.building import kept_buildings
 from surveyframe.sources.tables import read_table, register_views
 
@@ -67,19 +67,37 @@ def estimate_variable(df: DataFrame, design: Design, variable: str, by: Sequence
     )
 
 
+def _means_long(sample: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str],
+                survey: str) -> DataFrame:
+    """Means of several numeric or true/false variables from one replicate pass, in the long layout."""
+    est = survey_mean(sample, design, list(variables), by)
+    group = f"concat_ws(' | ', {', '.join(f'CAST({ident(k)} AS STRING)' for k in by)})" if by else "''"
+    parts = ", ".join(
+        f"named_struct('variable', {sql_string(v)}, 'estimate', {ident(v)}, 'se', {ident(v + '_se')}, "
+        f"'lwr', {ident(v + '_lwr')}, 'upr', {ident(v + '_upr')})" for v in variables)
+    return est.selectExpr(f"{sql_string(survey)} AS survey", f"{group} AS `group`",
+                          f"inline(array({parts}))").selectExpr(
+        "survey", "variable", "`group`", "CAST(NULL AS STRING) AS level", "estimate", "se", "lwr", "upr")
+
+
 def estimate_variables(df: DataFrame, variables: Sequence[str], by: Sequence[str], id_col: str | None,
                        weight: str, replicate_prefix: str, survey: str = "") -> DataFrame:
     """Several variables of one sample through the dispatch, stacked.
 
     Copies of a unit id are removed once, on a frame that packs the
     replicate weights, and every variable's estimate reads that same frame,
-    so Spark runs the de-duplication shuffle once and reuses it.
+    so Spark runs the de-duplication shuffle once and reuses it.  All
+    numeric and true/false variables share one replicate pass; each text
+    variable gets its own pass for its level shares.
     """
     design = Design.from_prefix(df, weight, replicate_prefix)
     sample, design = design.pack(df, [*([id_col] if id_col else []), *variables, *by])
     if id_col is not None:
         sample = dedupe_copies(sample, [id_col])
-    parts = [estimate_variable(sample, design, v, by, survey) for v in variables]
+    numeric = [v for v in variables if isinstance(df.schema[v].dataType, (T.NumericType, T.BooleanType))]
+    parts = [estimate_variable(sample, design, v, by, survey) for v in variables if v not in numeric]
+    if numeric:
+        parts.insert(0, _means_long(sample, design, numeric, by, survey))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
