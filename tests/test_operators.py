@@ -158,3 +158,21 @@ def test_interval_table_enrich_join_and_small_helpers(spark):
     ages = [r[0] for r in spark.createDataFrame([(5,), (30,), (None,)], "a int")
             .select(bucket("a", 20, "<20", "20+")).collect()]
     assert ages == ["<20", "20+", None]
+
+
+def test_versioned_tables_never_delete_and_skip_unfinished_versions(spark, scratch):
+    from surveyframe.sources.files import latest_version, read_latest, write_version
+
+    base = os.path.join(scratch, "table")
+    assert read_latest(spark, base) is None
+    first = write_version(spark.createDataFrame([(1,)], "x int"), base)
+    second = write_version(spark.createDataFrame([(2,)], "x int"), base)
+    assert first.endswith("v=000001") and second.endswith("v=000002")
+    assert [r["x"] for r in read_latest(spark, base).collect()] == [2]
+    unfinished = os.path.join(base, "v=000003")
+    spark.createDataFrame([(3,)], "x int").write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert latest_version(spark, base).endswith("v=000002")
+    third = write_version(spark.createDataFrame([(4,)], "x int"), base)
+    assert third.endswith("v=000004") and [r["x"] for r in read_latest(spark, base).collect()] == [4]
+    assert all(os.path.exists(os.path.join(base, f"v=00000{i}")) for i in range(1, 5))
