@@ -176,3 +176,18 @@ def test_versioned_tables_never_delete_and_skip_unfinished_versions(spark, scrat
     third = write_version(spark.createDataFrame([(4,)], "x int"), base)
     assert third.endswith("v=000004") and [r["x"] for r in read_latest(spark, base).collect()] == [4]
     assert all(os.path.exists(os.path.join(base, f"v=00000{i}")) for i in range(1, 5))
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    import pytest as _pytest
+
+    from surveyframe.__main__ import find_job, main
+
+    assert find_job("usage_share_report").__name__ == "usage_share_report"
+    assert find_job("household.tv_count_by_wave").__name__ == "tv_count_by_wave"
+    with _pytest.raises(SystemExit):
+        find_job("no_such_job")
+    out = os.path.join(scratch, "result")
+    main(["batting_max_hbp", sf0001, "--out", out], spark=spark)
+    assert capsys.readouterr().out.strip().endswith("v=000001")
+    assert spark.read.parquet(os.path.join(out, "v=000001")).columns == ["max_hbp"]
