@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import quoted, safe_div
+from surveyframe.functions.exprs import grouped_sql, ident, quoted
 
 
 def zscore_global(df: DataFrame, x: str, name: str = "z") -> DataFrame:
@@ -64,8 +64,9 @@ def lag_difference(df: DataFrame, by: Sequence[str], order_by: str, columns: Seq
 
     The first row of a group keeps its own value (the change from zero).
     """
-    w = Window.partitionBy(*[quoted(k) for k in by]).orderBy(quoted(order_by))
-    return df.withColumns({f"{prefix}{c}": quoted(c) - F.lag(quoted(c), 1, 0).over(w) for c in columns})
+    over = f"OVER (PARTITION BY {', '.join(ident(k) for k in by) or '0'} ORDER BY {ident(order_by)})"
+    return df.selectExpr("*", *[f"{ident(c)} - lag({ident(c)}, 1, 0) {over} AS {ident(prefix + c)}"
+                                for c in columns])
 
 
 def growth_to_last(df: DataFrame, by: Sequence[str], time: str, value: str, per: float = 1.0,
@@ -75,29 +76,27 @@ def growth_to_last(df: DataFrame, by: Sequence[str], time: str, value: str, per:
     Two partial aggregates and no join: means per (group, time), then the
     mean at the largest time per group.
     """
-    keys = [quoted(k) for k in by]
-    per_time = df.groupBy(*keys, quoted(time).alias("__t")).agg(
-        F.avg(safe_div(quoted(value), quoted(time))).alias("__r")
-    )
-    return per_time.groupBy(*keys).agg(
-        F.max("__t").alias(last), (F.max_by("__r", "__t") * F.lit(per)).alias(name)
-    )
+    rows = df.selectExpr(*[ident(k) for k in by], f"{ident(time)} AS __t", f"{ident(value)} AS __v")
+    per_time = grouped_sql(rows, [*by, "__t"], ["avg(try_divide(__v, __t)) AS __r"])
+    return grouped_sql(per_time, list(by), [f"max(__t) AS {ident(last)}",
+                                            f"max_by(__r, __t) * {float(per)!r} AS {ident(name)}"])
 
 
 def mean_se_by(df: DataFrame, by: Sequence[str], x: str, n: str = "n", mean: str = "mean",
                se: str = "se") -> DataFrame:
     """Count, mean and standard error (sample sd / √n, null for one row) of ``x`` per group."""
-    c = quoted(x)
-    cnt = F.count(c)
-    return df.groupBy(*[quoted(k) for k in by]).agg(
-        cnt.alias(n), F.avg(c).alias(mean), F.when(cnt > 1, F.stddev_samp(c) / F.sqrt(cnt)).alias(se)
-    )
+    c = ident(x)
+    return grouped_sql(df, list(by), [
+        f"count({c}) AS {ident(n)}", f"avg({c}) AS {ident(mean)}",
+        f"CASE WHEN count({c}) > 1 THEN stddev_samp({c}) / sqrt(count({c})) END AS {ident(se)}",
+    ])
 
 
 def wide_by_time(df: DataFrame, unit: str, time: str, value: str, times: Sequence, names: Sequence[str]) -> DataFrame:
     """One row per unit, one column per scheduled time (null where absent)."""
-    aggs = [F.max(F.when(quoted(time) == F.lit(t), quoted(value))).alias(n) for t, n in zip(times, names, strict=True)]
-    return df.groupBy(quoted(unit).alias(unit)).agg(*aggs)
+    aggs = [f"max(CASE WHEN {ident(time)} = {t!r} THEN {ident(value)} END) AS {ident(n)}"
+            for t, n in zip(times, names, strict=True)]
+    return grouped_sql(df, [unit], aggs)
 
 
 def interval_growth(df: DataFrame, unit: str, time: str, value: str, n: str = "n", mean: str = "mean_rate",
@@ -107,5 +106,5 @@ def interval_growth(df: DataFrame, unit: str, time: str, value: str, n: str = "n
     The first measurement of a unit counts its growth from zero at time zero.
     """
     lagged = lag_difference(df, [unit], time, [value, time])
-    rates = lagged.withColumn("__rate", safe_div(F.col(f"d_{value}"), F.col(f"d_{time}")))
+    rates = lagged.selectExpr(ident(time), f"try_divide({ident('d_' + value)}, {ident('d_' + time)}) AS __rate")
     return mean_se_by(rates, [time], "__rate", n=n, mean=mean, se=se)
