@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import sql_string
+from surveyframe.functions.exprs import grouped_sql, sql_string
 from surveyframe.operators.tables import (
     balance_table,
     chi_squared_test,
@@ -128,25 +128,23 @@ def exam_multiway_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exam_join_audit(spark: SparkSession, sf_dir: str, quarantine: str | None = None) -> DataFrame:
     """Audit of dental records against persons; orphan records are written to a quarantine folder."""
-    demo = read_table(spark, sf_dir, "health_demo").select("seqn", "ridstatr")
+    demo = read_table(spark, sf_dir, "health_demo").selectExpr("seqn", "ridstatr")
     dental = read_table(spark, sf_dir, "health_dental")
-    distinct_rows = dental.groupBy("seqn", "ohddests").agg(F.count(F.lit(1)).alias("__copies"))
-    per_person = distinct_rows.groupBy("seqn").agg(
-        F.count(F.lit(1)).alias("__records"), F.sum("__copies").alias("__rows")
-    )
-    both = demo.withColumn("__person", F.lit(True)).join(per_person, "seqn", "full_outer")
-    person = F.coalesce(F.col("__person"), F.lit(False))
-    examined = person & (F.col("ridstatr") == EXAMINED)
-    audit = both.agg(
-        F.count_if(person).alias("persons"),
-        F.count_if(examined).alias("examined"),
-        F.count_if(examined & F.col("__records").isNotNull()).alias("examined_with_record"),
-        F.coalesce(F.sum("__records"), F.lit(0)).cast("long").alias("records"),
-        F.coalesce(F.sum(F.col("__rows") - F.col("__records")), F.lit(0)).cast("long").alias("copies"),
-        F.coalesce(F.sum(F.when(~person, F.col("__records"))), F.lit(0)).cast("long").alias("orphan_records"),
-    )
+    distinct_rows = grouped_sql(dental, ["seqn", "ohddests"], ["count(1) AS __copies"])
+    per_person = grouped_sql(distinct_rows, ["seqn"], ["count(1) AS __records", "sum(__copies) AS __rows"])
+    both = demo.selectExpr("*", "true AS __person").join(per_person, "seqn", "full_outer")
+    person = "coalesce(__person, false)"
+    examined = f"({person} AND ridstatr = {EXAMINED})"
+    audit = grouped_sql(both, [], [
+        f"count_if({person}) AS persons",
+        f"count_if({examined}) AS examined",
+        f"count_if({examined} AND __records IS NOT NULL) AS examined_with_record",
+        "CAST(coalesce(sum(__records), 0) AS BIGINT) AS records",
+        "CAST(coalesce(sum(__rows - __records), 0) AS BIGINT) AS copies",
+        f"CAST(coalesce(sum(CASE WHEN NOT {person} THEN __records END), 0) AS BIGINT) AS orphan_records",
+    ])
     folder = quarantine or job_path(spark, "exam_join_audit", sf_dir) + "/orphan_dental_records"
-    write_version(distinct_rows.drop("__copies").join(demo, "seqn", "left_anti"), folder)
+    write_version(distinct_rows.selectExpr("seqn", "ohddests").join(demo, "seqn", "left_anti"), folder)
     return write_result(spark, audit, "exam_join_audit", sf_dir)
 
 
