@@ -132,3 +132,9 @@ def found_hashes(found: Words, fold: bool = False, prefix: int | None = None) ->
     """Hashes of words already found, whole or of their first ``prefix`` bytes."""
     ends = found.ends if prefix is None else np.minimum(found.ends, found.starts + prefix)
     return mix(window_sums((_FOLDED if fold else _EXACT)[found.data], found.starts, ends, BYTE_BASE))
+
+
+def by_text(texts: pa.Array, values) -> pa.Array:
+    """Apply ``values`` (texts to a numpy array with one value each) slice by slice."""
+    parts = [values(part["text"]) for part in text_slices(iter([pa.record_batch([texts], ["text"])]), "text")]
+    return pa.array(np.concatenate(parts) if parts else np.zeros(0))
