@@ -89,9 +89,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a batch: document d has words ``bounds[d]:bounds[d+1]``."""
+    """Words of a batch: document d has bytes ``offsets[d]:offsets[d+1]`` and words ``bounds[d]:bounds[d+1]``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -123,7 +124,7 @@ def words(texts: pa.Array, fold: bool = False, prefix: int | None = None) -> Wor
     starts[filled] = inside[1:-1][filled]
     ends[filled[1:] - 1] = inside[1:-1][filled[1:] - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    found = Words(data, np.searchsorted(starts, offsets), starts, ends, np.zeros(0, np.uint64))
+    found = Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, np.zeros(0, np.uint64))
     found.hashes = found_hashes(found, fold, prefix)
     return found
 
