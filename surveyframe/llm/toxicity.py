@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.llm.learning import in_fold, labelled_sample
-from surveyframe.llm.words import by_text, found_hashes, mix, text_slices, words
+from surveyframe.llm.words import by_text, distinct, found_hashes, mix, text_slices, words
 
 # Labelled texts that the machine learns from, and terms that it keeps.
 SAMPLE_TEXTS = 8_000
@@ -41,15 +41,6 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(rows, 1 + len(stems)), np.concatenate([found.hashes, *stems])
 
 
-def distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each (row, value) pair once, by row."""
-    order = np.lexsort((values, rows))
-    rows, values = rows[order], values[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    return rows[new], values[new]
-
-
 @dataclass
 class FactorizationMachine:
     """Bias, a weight and a vector for each known term; ``terms`` is sorted."""
