@@ -22,12 +22,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from surveyframe.llm.words import ragged, text_bytes, text_slices
+from surveyframe.llm.words import ragged, text_slices
 from surveyframe.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,9 +37,17 @@ END_ID = 2
 # Ids that a shard holds before the next one begins.
 SHARD_TOKENS = 2_000_000
 # Rounds of replacement, and the least number of times that a pair must occur.
-ROUNDS = 8
+ROUNDS = 6
 MIN_PAIRS = 24
-CACHED_WORDS = 500_000
+BUCKET_BITS = 18
+CACHED_WORDS = 1_000_000
+# New words go to the tokenizer so many at a time, with a special token between them.
+WORDS_AT_ONCE = 64
+# Bytes of text encoded at once.
+ENCODED_BYTES = 4 << 20
+
+# A full stop or comma between a letter and white space is a token of its own; set apart, it leaves a known word.
+ALONE = r"([a-z])([.,])(\s|$)"
 
 SHARD = ("part int, number int, vocabulary int, doc_ids binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary")
@@ -47,38 +56,46 @@ SHARD = ("part int, number int, vocabulary int, doc_ids binary, doc_tokens binar
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that never join what white space separates, such as
-    those that drop white space.
+    Right for tokenizers that drop white space and take A-Z as a-z, and so
+    never join what white space separates.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.between_id, token = max((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        self.between = f" {token} "
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def learn(self, new: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.counts = np.concatenate([self.counts, np.fromiter(map(len, found), np.int64, len(found))])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        self.known: dict[str, int] = {}
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that are not known yet; a special token shows where each one ends."""
+        groups = [self.between.join(words[i:i + WORDS_AT_ONCE]) + self.between
+                  for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        ends = np.flatnonzero(ids == self.between_id) - np.arange(len(words))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids[ids != self.between_id]])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many every text has."""
-        data, bounds = text_bytes(texts)
-        data = data.tobytes()
-        split = [data[a:b].split() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        flat = [word for words in split for word in words]
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), ALONE, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(texts)
+        flat = split.flatten().dictionary_encode()
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        self.learn(sorted(set(flat) - self.known.keys()))
-        at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        counts, starts = self.counts[at], (np.cumsum(self.counts) - self.counts)[at]
+        distinct = flat.dictionary.to_pylist()
+        if new := [word for word in distinct if word not in self.known]:
+            self.learn(new)
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[flat.indices.to_numpy()]
+        starts = self.bounds[at]
+        counts = self.bounds[at + 1] - starts
         sums = np.concatenate([[0], np.cumsum(counts)])
-        stops = sums[np.cumsum([len(x) for x in split])]
+        stops = sums[np.cumsum(pc.list_value_length(split).to_numpy())]
         ids = np.insert(self.ids[ragged(starts, counts)], stops, end_id)
         return ids, np.diff(stops, prepend=0) + 1
 
@@ -91,35 +108,39 @@ def encoder(path: str) -> WordEncoder:
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules and the number of ids that each rule stands for.
 
-    A round replaces every frequent pair at once; where two of them overlap,
-    the one that occurs more often wins.
+    A round counts all pairs in hashed buckets and replaces every frequent one
+    at once; where two of them overlap, the one that occurs more often wins.
     """
     symbols = ids.astype(np.uint32)
-    rules, lengths = [], [np.ones(vocabulary, np.uint32)]
-    size = vocabulary
+    rules, lengths = [], np.ones(vocabulary, np.uint32)
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        often = np.flatnonzero(np.bincount(bucket.view(np.int64), minlength=1 << 20)[bucket] >= MIN_PAIRS)
-        names, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        ranks = np.zeros(len(pairs) + 2, np.int64)  # a more frequent pair has a higher rank, other places have 0
-        order = np.argsort(np.argsort(counts, kind="stable"), kind="stable") + 1
-        ranks[often + 1] = np.where(counts >= MIN_PAIRS, order, 0)[which]
-        taken = np.flatnonzero((ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] >= ranks[2:]) & (ranks[1:-1] > 0))
+        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+        counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+        names = np.zeros(1 << BUCKET_BITS, np.uint64)
+        names[bucket] = pairs  # one pair stands for each bucket, any others there wait for another round
+        ranks = np.zeros(len(pairs) + 2, np.int64)
+        order = np.where(counts >= MIN_PAIRS, counts << BUCKET_BITS | np.arange(1 << BUCKET_BITS), 0)
+        ranks[1:-1] = np.where(names[bucket] == pairs, order[bucket], 0)
         # In a run of equal pairs each place but the first fails the first test, so no two taken places touch.
-        if len(taken) < len(symbols) // 200:
+        taken = np.flatnonzero((ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] >= ranks[2:]))
+        uses = np.bincount(bucket[taken], minlength=1 << BUCKET_BITS)
+        taken = taken[uses[bucket[taken]] >= MIN_PAIRS // 4]
+        if len(taken) < len(symbols) // 50:
             break
-        used, new = np.unique(pairs[taken], return_inverse=True)
-        rule = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        known = np.concatenate(lengths)
+        used = np.flatnonzero(uses >= MIN_PAIRS // 4)
+        rule = names[used].view(np.uint32).reshape(-1, 2)[:, ::-1]
+        new = np.zeros(1 << BUCKET_BITS, np.uint32)
+        new[used] = len(lengths) + np.arange(len(used))
         rules.append(rule)
-        lengths.append(known[rule[:, 0]] + known[rule[:, 1]])
-        symbols[taken] = (size + new).astype(np.uint32)
-        symbols = np.delete(symbols, taken + 1)
-        size += len(used)
-    return symbols, np.concatenate(rules or [np.zeros((0, 2), np.uint32)]), np.concatenate(lengths)[vocabulary:]
+        lengths = np.concatenate([lengths, lengths[rule[:, 0]] + lengths[rule[:, 1]]])
+        symbols[taken] = new[bucket[taken]]
+        keep = np.ones(len(symbols), bool)
+        keep[taken + 1] = False
+        symbols = symbols[keep]
+    return symbols, np.concatenate(rules or [np.zeros((0, 2), np.uint32)]), lengths[vocabulary:]
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -161,7 +182,7 @@ def _shards(path: str, end_id: int):
                  *[pa.array([x.tobytes()], pa.binary()) for x in arrays]],
                 ["part", "number", "vocabulary", "doc_ids", "doc_tokens", "rules", "lengths", "symbols"])
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", ENCODED_BYTES):
             ids, counts = words.encode(batch["text"], end_id)
             held.append((batch["id"].to_numpy(), counts, ids))
             if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
@@ -193,21 +214,22 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = read_range(shard, 0, int(counts.sum())).astype("<u4")
             ends = np.cumsum(counts)
             sums = [zlib.crc32(ids[b - n:b]) for b, n in zip(ends.tolist(), counts.tolist())]
+            place = [pa.array(np.full(len(docs), shard[x], np.int32)) for x in ("part", "number")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs), pa.array(ends - counts + shard["before"]), pa.array(counts),
-                 pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                [*place, pa.array(docs), pa.array(ends - counts), pa.array(counts), pa.array(sums, pa.int64())],
+                ["part", "number", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read shards back: each document's id, where its ids start among all, how many it has and their crc32."""
     shards = spark.read.schema(SHARD).parquet(folder)
     # The running sum has one small row for each shard.
-    sizes = shards.select("part", "number", "doc_tokens") \
-        .mapInArrow(_sizes, "part int, number int, size long")
+    sizes = shards.select("part", "number", "doc_tokens").mapInArrow(_sizes, "part int, number int, size long")
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     places = sizes.select("part", "number", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return shards.join(places, ["part", "number"]) \
-        .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.mapInArrow(_documents, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long") \
+        .join(places, ["part", "number"]) \
+        .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
