@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.llm.components import components
-from surveyframe.llm.words import WORD_BASE, distinct, mix, text_slices, window_sums, words
+from surveyframe.llm.words import WORD_BASE, distinct, mix, ragged, text_slices, window_sums, words
 
 SHINGLE_WORDS = 5
 SIZE = 32
 # Texts that overlap by 0.85 agree in 27 of 32 coordinates on average; fewer than 16 come up once in ten million pairs.
 MATCHES = 16
+# Bytes of shingle hashes in a block of texts that are compared with each other.
+BLOCK_BYTES = 16 << 20
 
 _SEEDS = mix(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,6 +100,54 @@ def postings(sets: DataFrame) -> DataFrame:
     return shared.where(posted > 0).select("id", F.explode(F.slice("shared.value", F.lit(1), posted)).alias("value"))
 
 
+def _compare(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        """Links between texts of a block that are not in one group yet; each joins two groups."""
+        ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        owners = np.repeat(np.arange(len(ids)), sizes)[np.argsort(codes, kind="stable")]
+        lists = np.searchsorted(np.sort(codes), np.arange(len(names) + 1))
+        ends, found = np.cumsum(sizes), []
+        for i in range(len(ids)):
+            own = codes[ends[i] - sizes[i]:ends[i]]
+            shared = np.bincount(owners[ragged(lists[own], lists[own + 1] - lists[own])], minlength=len(ids))
+            near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (group != group[i]))
+            for j in near:
+                if group[j] != group[i]:
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    group[group == group[j]] = group[i]
+        low, high = zip(*found) if found else ((), ())
+        return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64())})
+
+    return compare
+
+
+def links_between_groups(lists: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links that join different groups, from all pairs that share a posting list.
+
+    ``lists`` has (value, id, component) rows.  Lists with texts of several
+    groups are put together where they overlap.  What belongs together is cut
+    into blocks of bounded size, and every two blocks meet in one task, which
+    returns no more than the links that join groups.
+    """
+    mixed = lists.groupBy("value").agg(F.min("id").alias("low"), F.min("component").alias("first"),
+                                       F.max("component").alias("last")).where("first < last").select("value", "low")
+    chained = components(lists.join(mixed, "value").where("low < id").select("low", F.col("id").alias("high")))
+    members = chained.select(F.col("node").alias("id"), F.col("component").alias("cluster")) \
+        .join(lists.select("id", "component").distinct(), "id").join(shingles.select("id", "shingles"), "id")
+    blocks = members.groupBy("cluster") \
+        .agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).cast("int").alias("blocks"))
+    return (
+        members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "id",
+                "component", "shingles")
+        .groupBy("cluster", "a", "b").applyInArrow(_compare(percent), "low long, high long")
+    )
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group texts whose sets of five-word shingles overlap by ``percent`` of their union, directly or over others.
@@ -109,8 +159,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_
 
     Equal sets are grouped by their digest first, so copies take no part in
     the search.  Every text is then compared with the first of each of its
-    posting lists.  Only lists whose texts are still in different groups
-    after that have all pairs between these groups compared.
+    posting lists.  Where texts of one list are still in different groups after
+    that, all of them are compared, in blocks.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = texts.mapInArrow(signatures, "id long, n_shingles long, digest binary, signature array<long>") \
@@ -137,14 +187,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_
     grouped = components(found)
     open_lists = posted.join(grouped, F.col("id") == F.col("node"), "left") \
         .select("value", "id", F.coalesce("component", "id").alias("component")).checkpoint()
-    mixed = open_lists.groupBy("value").agg(F.min("component").alias("a"), F.max("component").alias("b")) \
-        .where("a < b").select("value")
-    rest = open_lists.join(mixed, "value")
-    others = rest.select("value", F.col("id").alias("high"), F.col("component").alias("other"))
-    pairs = rest.select("value", F.col("id").alias("low"), "component").join(others, "value") \
-        .where("low < high and component <> other").select("low", "high").distinct() \
-        .join(stars, ["low", "high"], "left_anti")
-    grouped = components(found.union(links(pairs)))
+    grouped = components(found.union(links_between_groups(open_lists, shingles, percent)))
     of_first = firsts.join(grouped, F.col("first") == F.col("node"), "left") \
         .select("digest", F.coalesce("component", "first").alias("component")).checkpoint()
     return signed.join(of_first, "digest", "left").select(

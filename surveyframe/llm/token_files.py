@@ -35,7 +35,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 # Ids that a shard holds before the next one begins.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 500_000
 # Rounds of replacement, and the least number of times that a pair must occur.
 ROUNDS = 6
 MIN_PAIRS = 24
