@@ -26,6 +26,11 @@ WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Stable argsort in the smallest type that holds the values, which numpy sorts by digits if it is short."""
+    return np.argsort(values.astype(np.min_scalar_type(int(values.max(initial=0)))), kind="stable")
+
+
 class Block:
     """The documents of a block in id order, and their distinct windows as they are sent."""
 
@@ -35,9 +40,11 @@ class Block:
         self.found: Words = words(table["text"].combine_chunks())
         grams, self.bounds, self.starts = self.found.grams(window)
         self.hashes, first, self.which = np.unique(grams, return_index=True, return_inverse=True)
-        self.first = np.searchsorted(self.bounds, first, "right") - 1  # first document with the window
+        self.doc = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
+        self.first = self.doc[first]  # first document with the window
         shard = mix(self.hashes ^ np.uint64(window)) % np.uint64(shards)
-        self.order = np.lexsort((first, shard))
+        order = stable_order(self.first)
+        self.order = order[stable_order(shard[order])]
         self.edges = np.searchsorted(shard[self.order], np.arange(shards + 1))
 
 
@@ -76,7 +83,7 @@ def _remove(window: int, shards: int):
             own = block.order[block.edges[shard]:block.edges[shard + 1]]
             since[own[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)]] = -1
         since = since[block.which]
-        doc = np.repeat(np.arange(len(block.ids)), np.diff(block.bounds))
+        doc = block.doc
         _, codes = np.unique(found.hashes, return_inverse=True)
         codes = codes % 1_000_000 + 1
         codes += 0x800 * (codes >= 0xD800)  # one character for each word, none of them a surrogate
@@ -102,12 +109,16 @@ def _remove(window: int, shards: int):
                     edges[bounds[d] + end + 1] -= 1
         kept = np.cumsum(edges[:-1]) == 0
         data, parts = found.data.tobytes(), []
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        sums = np.concatenate([[0], np.cumsum(~kept)])
+        removed = np.diff(sums[found.bounds])
+        for d, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if not removed[d]:
+                parts.append(b" ".join(data[found.offsets[d]:found.offsets[d + 1]].split()))
+                continue
             own = np.flatnonzero(kept[a:b]) + a
             parts.append(b" ".join([data[x:y] for x, y in zip(found.starts[own].tolist(), found.ends[own].tolist())]))
-        sums = np.concatenate([[0], np.cumsum(~kept)])
         return pa.table({"id": pa.array(block.ids), "n_words": pa.array(np.diff(found.bounds)),
-                         "n_removed": pa.array(np.diff(sums[found.bounds])),
+                         "n_removed": pa.array(removed),
                          "kept_text": pa.array(parts, pa.binary()).cast(pa.string())})
 
     return remove
