@@ -17,12 +17,10 @@ MIN_WORDS = 3
 FIELD = r"(?<!\S)[^\s\d@/\\]*+[\d@/\\]\S*"
 
 
-def template_node(line: Column, depth: int = DEPTH) -> Column:
-    """Place of a line in the tree: number of words, digest of the first ones and of the rest; null if too short."""
-    parts = F.split(F.regexp_replace(F.btrim(line), FIELD, "<*>"), r"\s+")
-    return F.when(F.size(parts) >= MIN_WORDS, F.struct(
-        F.size(parts).alias("words"), F.xxhash64(F.slice(parts, 1, depth)).alias("branch"),
-        F.xxhash64(F.lit("leaf"), parts).alias("leaf")))
+def template_node(masked: Column, depth: int = DEPTH) -> Column:
+    """Place in the tree of a line with masked fields: number of words, digest of the first ones and of the whole."""
+    return F.struct(F.size(F.split(masked, " ")).alias("words"), F.xxhash64(F.substring_index(masked, " ", depth)).alias("branch"),
+                    F.xxhash64(F.lit("leaf"), masked).alias("leaf"))
 
 
 def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,7 +37,9 @@ def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where("id is not null")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "at", template_node(F.col("line")).alias("node")).where("node is not null").checkpoint()
+        .select("id", "at", F.regexp_replace(F.btrim("line"), FIELD, "<*>").alias("masked")) \
+        .select("id", "at", template_node(F.col("masked")).alias("node")) \
+        .where(F.col("node.words") >= MIN_WORDS).checkpoint()
     repeated = lines.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first < last").select("node", "first").checkpoint()
     dropped = lines.join(repeated, "node").where("id > first").groupBy("id").agg(F.collect_list("at").alias("dropped"))
