@@ -75,7 +75,7 @@ def strip_ws(c: ColumnOrName) -> Column:
 
 
 # SQL text of int_code for a column name substituted at {x}.
-INT_CODE_SQL = (r"(CASE WHEN regexp_replace(`{x}`, '^\\s+|\\s+$', '') RLIKE '^[+-]?[0-9]{{1,9}}$' "
+INT_CODE_SQL = (r"(CASE WHEN regexp_replace(`{x}`, '^\\s+|\\s+$', '') RLIKE '^[+-]?[0-9]+$' "
                 r"THEN try_cast(regexp_replace(`{x}`, '^\\s+|\\s+$', '') AS INT) END)")
 
 
@@ -88,7 +88,7 @@ def int_code(c: ColumnOrName) -> Column:
     if isinstance(c, str):
         return F.expr(INT_CODE_SQL.format(x=c.replace("`", "``")))
     s = strip_ws(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,9}$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
 
 
 def decimal_number(c: ColumnOrName) -> Column:

@@ -203,11 +203,14 @@ def attach_long_weights(sample: DataFrame, weights: DataFrame, id_col: str, repl
 
     A unit without replicate rows gets a null array, which makes the standard
     error of its group missing.  Each unit's array holds exactly ``count``
-    entries (absent replicates are null), so it is bounded by the design.
+    entries (absent replicates are null), so it is bounded by the design.  A
+    replicate number outside 1 to ``count`` stops the job.
     """
-    idx = F.col(replicate).cast("int") - 1
+    known = F.col(replicate).cast("int").between(1, count)
+    idx = F.when(known, F.col(replicate).cast("int") - 1).otherwise(
+        F.raise_error(F.concat(F.lit(f"replicate outside 1 to {count}: "), F.col(replicate).cast("string"))))
     packed = (
-        weights.where((idx >= 0) & (idx < count))
+        weights
         .groupBy(quoted(id_col).alias(id_col))
         .agg(F.map_from_entries(F.collect_list(F.struct(idx, F.col(weight).cast("double")))).alias("__m"))
         .select(id_col, F.transform(F.sequence(F.lit(0), F.lit(count - 1)),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import (
     INT_CODE_SQL,
+    decimal_number,
     format_interval,
     grouped_sql,
     ident,
@@ -95,7 +96,7 @@ def label_buildings(units: DataFrame, parsed: DataFrame, hours_category: bool =
     """Add division and activity labels (and the hours-category label) from the codebook."""
     cols = {
         "division": ("CENDIV", quoted("cendiv")),
-        "activity": ("PBA", int_code("pba")),
+        "activity": ("PBA", decimal_number(strip_ws("pba"))),
     }
     if hours_category:
         cols["hours_category"] = ("WKHRSC", quoted("wkhrsc"))
@@ -461,7 +462,7 @@ codebook AS (
 ),
 units AS (
     SELECT b.*,
-           CASE WHEN regexp_full_match(regexp_replace(pba, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]{1,9}')
+           CASE WHEN regexp_full_match(regexp_replace(pba, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
                 THEN TRY_CAST(regexp_replace(pba, '^\s+|\s+$', '', 'g') AS INTEGER) END AS pba_code
     FROM building_units b
 ),

@@ -88,12 +88,20 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Open one survey table with its declared schema (column pruning happens at the scan)."""
-    reader = spark.read
+    """Open one survey table with its declared schema (column pruning happens at the scan).
+
+    A declared column that the file lacks is an error: with an imposed schema
+    Spark would read it as nulls, and estimates would silently lose it.
+    """
+    path = table_path(base, name)
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    if schema is None:
+        return spark.read.parquet(path)
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [column for column in schema.fieldNames() if column.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks {len(missing)} declared columns: {', '.join(missing[:5])}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def register_views(spark: SparkSession, base: str, names: list[str] | None = None) -> list[str]:
