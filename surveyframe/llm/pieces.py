@@ -16,15 +16,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from surveyframe.llm.words import text_slices
+from surveyframe.llm.words import KnownIds, ragged, text_bytes, text_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Texts above this many characters are cut into chunks of about this size.
 CHUNK_CHARS = 50_000
+# Documents decoded at once.
+DECODED_ROWS = 200
 
 
 @lru_cache(maxsize=2)
@@ -32,6 +35,28 @@ def model(path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=path)
 
 
+@lru_cache(maxsize=2)
+def known_ids(path: str) -> KnownIds:
+    """Ids of stretches that begin with a space, which the model itself would put before a text."""
+    space = model(path).piece_to_id("\u2581")
+
+    def encode(stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x or [space] for x in model(path).encode([x[1:] for x in stretches], num_threads=1)]
+        return np.array([len(x) for x in found]), np.array([i for x in found for i in x], np.int32)
+
+    return KnownIds(encode)
+
+
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that every id stands for, one after the other, and their bounds; signs such as an end have none."""
+    own = model(path)
+    parts = [b"" if own.is_control(i) or own.is_unknown(i)
+             else bytes([int(own.id_to_piece(i)[3:-1], 16)]) if own.is_byte(i)
+             else own.id_to_piece(i).replace("\u2581", " ").encode() for i in range(own.get_piece_size())]
+    return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+
+
 def cut(text: str, size: int = CHUNK_CHARS) -> list[str]:
     """Chunks whose encodings, one after the other, are the encoding of the text.
 
@@ -59,11 +84,52 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([chunk for x in parts for chunk in x], pa.string())], ["id", "at", "text"])
 
 
+def encode_texts(texts: pa.Array, path: str) -> pa.ListArray:
+    """Ids of whole texts; null and empty texts have none.
+
+    A new piece begins at every space that follows another character, so the
+    stretches between such spaces are looked up apart.
+    """
+    texts = pc.replace_substring(texts.fill_null(""), "\u2581", " ")  # the model's own sign for a space
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    data, offsets = text_bytes(texts)
+    space = data == 0x20
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = space[1:] & ~space[:-1]
+    begins[offsets] = True
+    edges = np.flatnonzero(begins)
+    ids, before = known_ids(path).look_up(data, edges)
+    return pa.ListArray.from_arrays(pa.array(before[np.searchsorted(edges, offsets)], pa.int32()), pa.array(ids))
+
+
+def decode_ids(lists: pa.ListArray, path: str) -> pa.Array:
+    """Texts that lists of ids stand for; null gives an empty text."""
+    data, bounds = piece_bytes(path)
+    lists = lists.fill_null([])
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    starts, counts = bounds[ids], bounds[ids + 1] - bounds[ids]
+    if not counts.all():  # signs that no text is encoded to
+        return pa.array(model(path).decode(lists.to_pylist()), pa.string())
+    first = np.concatenate([[0], ends[:-1]])[np.diff(ends, prepend=0) > 0]
+    put_before = first[data[starts[first]] == 0x20]
+    starts[put_before] += 1  # the space that the model puts before a text
+    counts[put_before] -= 1
+    offsets = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], ends])]
+    texts = pa.StringArray.from_buffers(len(lists), pa.py_buffer(offsets.astype(np.int32)),
+                                        pa.py_buffer(data[ragged(starts, counts)]))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:  # single bytes that form no character: the model knows what to put there
+        return pa.array(model(path).decode(lists.to_pylist()), pa.string())
+    return texts
+
+
 def piece_ids(text: Column | str, path: str) -> Column:
     """Ids of whole texts as an array column; null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(model(path).encode(part["text"].fill_null("").to_pylist(), num_threads=1), pa.list_(pa.int32()))
+        parts = [encode_texts(part["text"], path)
                  for part in text_slices(iter([pa.record_batch([texts], ["text"])]), "text")]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
@@ -74,7 +140,8 @@ def piece_text(ids: Column | str, path: str) -> Column:
     """Text of id arrays; null has none and gives an empty text."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(model(path).decode([x or [] for x in lists.to_pylist()], num_threads=1), pa.string())
+        parts = [decode_ids(lists[i:i + DECODED_ROWS], path) for i in range(0, len(lists), DECODED_ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)
 

@@ -9,7 +9,7 @@ serves every word of a batch, then mixed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,3 +148,41 @@ def by_text(texts: pa.Array, values) -> pa.Array:
     """Apply ``values`` (texts to a numpy array with one value each) slice by slice."""
     parts = [values(part["text"]) for part in text_slices(iter([pa.record_batch([texts], ["text"])]), "text")]
     return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+
+class KnownIds:
+    """Token ids of stretches of text, each distinct stretch encoded once.
+
+    ``encode`` gives the ids of each of a list of stretches: how many every one
+    has, and all of them one after the other.  What is held is dropped when it
+    grows past MOST_IDS, so memory stays bounded on any number of documents.
+    """
+
+    MOST_IDS = 4_000_000
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def look_up(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the text between each two edges, and how many come before every edge."""
+        if len(edges) < 2:
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+        coded = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)),
+                                            pa.py_buffer(data)).dictionary_encode()
+        if len(self.ids) > self.MOST_IDS:
+            self.forget()
+        seen = coded.dictionary.to_pylist()
+        if new := [x for x in seen if x not in self.places]:
+            counts, ids = self.encode(new)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(counts)])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        at = np.fromiter(map(self.places.__getitem__, seen), np.int64, len(seen))
+        starts, which = self.bounds[at], coded.indices.to_numpy()
+        counts = (self.bounds[at + 1] - starts)[which]
+        return self.ids[ragged(starts[which], counts)], np.concatenate([[0], np.cumsum(counts)])
