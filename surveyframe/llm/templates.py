@@ -23,6 +23,13 @@ def template_node(masked: Column, depth: int = DEPTH) -> Column:
                     F.xxhash64(F.lit("leaf"), masked).alias("leaf"))
 
 
+def _flags(places: str) -> Column:
+    """True at each of the ascending places and false before and between them, in time that grows with the last one."""
+    gaps = F.zip_with(places, F.concat(F.array(F.lit(-1)), places), lambda place, before: place - before - 1)
+    return F.flatten(F.transform(F.filter(gaps, lambda gap: gap.isNotNull()),
+                                 lambda gap: F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))))
+
+
 def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template also stands in a document with a smaller id.
 
@@ -42,14 +49,16 @@ def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
         .where(F.col("node.words") >= MIN_WORDS).checkpoint()
     repeated = lines.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first < last").select("node", "first").checkpoint()
-    dropped = lines.join(repeated, "node").where("id > first").groupBy("id").agg(F.collect_list("at").alias("dropped"))
+    places = lines.join(repeated, "node").where("id > first").groupBy("id") \
+        .agg(F.sort_array(F.collect_list("at")).alias("places"))
+    dropped = places.select("id", F.size("places").alias("n_dropped"), _flags("places").alias("dropped"))
     parts = F.split("text", "\n")
-    none = F.expr("cast(array() as array<int>)")
-    return texts.join(dropped, "id", "left").withColumn("dropped", F.coalesce("dropped", none)).select(
+    return texts.join(dropped, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-        F.size("dropped").alias("n_dropped"),
-        F.when(F.size("dropped") == 0, F.col("text")).otherwise(F.array_join(
-            F.filter(parts, lambda line, at: ~F.array_contains("dropped", at)), "\n")).alias("kept_text"))
+        F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
+        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(
+            F.zip_with(parts, "dropped", lambda line, drop: F.when(~F.coalesce(drop, F.lit(False)), line)), "\n"))
+        .alias("kept_text"))
 
 
 def documents_without_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
