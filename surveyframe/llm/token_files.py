@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from surveyframe.llm.words import ragged, text_slices
+from surveyframe.llm.words import IS_SPACE, KnownIds, text_bytes, text_slices
 from surveyframe.session import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,15 +40,11 @@ SHARD_TOKENS = 500_000
 ROUNDS = 6
 MIN_PAIRS = 24
 BUCKET_BITS = 18
-CACHED_WORDS = 1_000_000
 # New words go to the tokenizer so many at a time, with a special token between them.
 WORDS_AT_ONCE = 64
 # Bytes of text encoded at once.
 ENCODED_BYTES = 4 << 20
 
-# A full stop or comma between a letter and white space is a token of its own; set apart, it leaves a known word.
-ALONE = r"([a-z])([.,])(\s|$)"
-
 SHARD = ("part int, number int, vocabulary int, doc_ids binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary")
 
@@ -64,40 +60,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.between_id, token = max((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
         self.between = f" {token} "
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.known = KnownIds(self.encode_words)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words that are not known yet; a special token shows where each one ends."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids; a special token shows where each word ends."""
         groups = [self.between.join(words[i:i + WORDS_AT_ONCE]) + self.between
                   for i in range(0, len(words), WORDS_AT_ONCE)]
         found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
         ends = np.flatnonzero(ids == self.between_id) - np.arange(len(words))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
-        self.ids = np.concatenate([self.ids, ids[ids != self.between_id]])
+        return np.diff(ends, prepend=0), ids[ids != self.between_id]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many every text has."""
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), ALONE, r"\1 \2\3")
-        split = pc.ascii_split_whitespace(texts)
-        flat = split.flatten().dictionary_encode()
-        if len(self.known) > CACHED_WORDS:
-            self.forget()
-        distinct = flat.dictionary.to_pylist()
-        if new := [word for word in distinct if word not in self.known]:
-            self.learn(new)
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[flat.indices.to_numpy()]
-        starts = self.bounds[at]
-        counts = self.bounds[at + 1] - starts
-        sums = np.concatenate([[0], np.cumsum(counts)])
-        stops = sums[np.cumsum(pc.list_value_length(split).to_numpy())]
-        ids = np.insert(self.ids[ragged(starts, counts)], stops, end_id)
-        return ids, np.diff(stops, prepend=0) + 1
+        data, offsets = text_bytes(pc.ascii_lower(texts.fill_null("")))
+        space = np.ones(len(data) + 2, bool)
+        space[1:-1] = IS_SPACE[data]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-1] = space[:-2] & ~space[1:-1]  # a word goes with the white space after it
+        # A full stop or comma between a letter and white space is a token of its own; set apart, it leaves a known word.
+        stops = np.flatnonzero(((data == ord(".")) | (data == ord(","))) & space[2:])
+        before = data[np.maximum(stops - 1, 0)]
+        begins[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
+        begins[offsets] = True
+        edges = np.flatnonzero(begins)
+        ids, sums = self.known.look_up(data, edges)
+        ends = sums[np.searchsorted(edges, offsets[1:])]
+        return np.insert(ids, ends, end_id).astype(np.uint32), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(maxsize=2)
