@@ -17,9 +17,9 @@ MIN_WORDS = 3
 FIELD = r"(?<!\S)[^\s\d@/\\]*+[\d@/\\]\S*"
 
 
-def template_node(masked: Column, depth: int = DEPTH) -> Column:
+def template_node(words: Column, masked: Column, depth: int = DEPTH) -> Column:
     """Place in the tree of a line with masked fields: number of words, digest of the first ones and of the whole."""
-    return F.struct(F.size(F.split(masked, " ")).alias("words"), F.xxhash64(F.substring_index(masked, " ", depth)).alias("branch"),
+    return F.struct(words.alias("words"), F.xxhash64(F.substring_index(masked, " ", depth)).alias("branch"),
                     F.xxhash64(F.lit("leaf"), masked).alias("leaf"))
 
 
@@ -44,9 +44,11 @@ def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where("id is not null")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "at", F.regexp_replace(F.btrim("line"), FIELD, "<*>").alias("masked")) \
-        .select("id", "at", template_node(F.col("masked")).alias("node")) \
-        .where(F.col("node.words") >= MIN_WORDS).checkpoint()
+        .select("id", "at", F.btrim("line").alias("line")) \
+        .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1) \
+        .where(F.col("words") >= MIN_WORDS) \
+        .select("id", "at", "words", F.regexp_replace("line", FIELD, "<*>").alias("masked")) \
+        .select("id", "at", template_node(F.col("words"), F.col("masked")).alias("node")).checkpoint()
     repeated = lines.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first < last").select("node", "first").checkpoint()
     places = lines.join(repeated, "node").where("id > first").groupBy("id") \
