@@ -354,7 +354,7 @@ def building_csv_roundtrip(spark: SparkSession, sf_dir: str, folder: str | None
     units = load_units(spark, sf_dir)
     folder = folder or fresh_path(spark, "building_csv_roundtrip", sf_dir)
     sink_delimited(units, folder)
-    back = scan_delimited(spark, folder, schema=BUILDING_UNITS)
+    back = scan_delimited(spark, folder, schema=BUILDING_UNITS, escaped=True)
     design = building_design(back)
     return back.select(*BUILDING_UNITS.fieldNames()[:10], pack_replicates(design, "replicate_weights"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,19 +19,45 @@ from surveyframe.functions.exprs import ident, quoted, sql_string
 NA = "NA"
 
 
+# Characters that a cell can't hold as they are, and what stands for them; the backslash is first to go and last to return.
+ESCAPES = [("\\", "\\-"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _escaped(field: T.StructField) -> Column:
+    cell = F.col(ident(field.name))
+    if not isinstance(field.dataType, T.StringType):
+        return cell
+    text = cell
+    for plain, sign in ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(sign))
+    return F.when(cell == NA, F.lit("\\" + NA)).otherwise(text).alias(field.name)
+
+
+def _unescaped(field: T.StructField) -> Column:
+    cell = F.col(ident(field.name))
+    if not isinstance(field.dataType, T.StringType):
+        return cell
+    text = cell
+    for plain, sign in reversed(ESCAPES):
+        text = F.replace(text, F.lit(sign), F.lit(plain))
+    return F.when(cell == "\\" + NA, F.lit(NA)).otherwise(text).alias(field.name)
+
+
 def sink_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write headed delimited text, one part file per partition, ``NA`` for null.
 
-    Text cells are quoted only when needed, and a cell that holds exactly ``NA``
-    or surrounding spaces keeps them, so reading back with the same schema
-    gives the same values.
+    Text that would be lost is escaped: the text ``NA`` becomes ``\\NA``, line
+    breaks ``\\n`` and ``\\r``, and a backslash ``\\-``.  Every record is then one
+    line, which readers can split, and ``scan_delimited(escaped=True)`` with the
+    same schema gives the same values.
     """
     (
-        df.write.mode(mode)
+        df.select([_escaped(f) for f in df.schema]).write.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("nullValue", NA)
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("quoteAll", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -46,9 +72,12 @@ def scan_delimited(
     schema: T.StructType | None = None,
     sep: str = ",",
     infer: bool = False,
+    escaped: bool = False,
 ) -> DataFrame:
     """Read headed delimited text; ``NA`` and empty cells are missing.
 
+    ``escaped`` undoes the escapes of ``sink_delimited`` in text cells.
+
     Pass ``schema`` for anything but exploration: inference samples the data,
     costs an extra pass and turns text ids such as ``00001`` into numbers.
     """
@@ -58,13 +87,15 @@ def scan_delimited(
         .option("nullValue", NA)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
     )
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select([_unescaped(f) for f in rows.schema]) if escaped else rows
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,7 @@ import pytest
 from surveyframe.functions import int_code
 from surveyframe.operators.survey import attach_long_weights
 from surveyframe.plans import building
+from surveyframe.sources import scan_delimited, sink_delimited
 
 
 def test_codes_of_any_length_are_read(spark):
@@ -28,3 +29,12 @@ def test_unknown_replicate_stops_the_job(spark):
         attach_long_weights(sample, weights, "id", "replicate", "weight", 2).collect()
     joined = attach_long_weights(sample, weights, "id", "replicate", "weight", 3).first()
     assert joined["rep_weights"] == [2.0, None, 2.0]
+
+
+def test_delimited_text_keeps_every_value(spark, tmp_path):
+    texts = ["NA", "", None, "a\nb", "a\r\nb", 'say "x", y', "back\\slash", "\\NA", "\\n", "\\", "\\-", " edge ", '"', "NA "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, cell string")
+    folder = sink_delimited(rows, str(tmp_path / "cells"))
+    back = scan_delimited(spark, folder, schema=rows.schema, escaped=True)
+    assert dict(back.collect()) == dict(enumerate(texts))
+    assert "2,NA" in "\n".join(x.value for x in spark.read.text(folder).collect()).split("\n")
