@@ -69,26 +69,26 @@ def chi_squared_test(counts: DataFrame, group: Sequence[str], level: str, cells:
     freedom and p-value are null.
     """
     g = [ident(k) for k in group]
-    over = f"OVER (PARTITION BY {', '.join(g) if g else '0'})"
-    row_total = " + ".join(ident(c) for c in cells)
-    staged = counts.selectExpr(
-        *g,
-        *[f"CAST({ident(c)} AS DOUBLE) AS __o{i}" for i, c in enumerate(cells)],
-        f"CAST({row_total} AS DOUBLE) AS __r",
-        f"CAST(sum({row_total}) {over} AS DOUBLE) AS __n",
-        *[f"CAST(sum({ident(c)}) {over} AS DOUBLE) AS __c{i}" for i, c in enumerate(cells)],
-        f"count(1) {over} AS __levels",
-    )
-    outcomes = " + ".join(f"(CASE WHEN __c{i} > 0 THEN 1 ELSE 0 END)" for i in range(len(cells)))
-    terms = []
-    for i in range(len(cells)):
-        e = f"(__r * __c{i} / __n)"
-        dev = f"abs(__o{i} - {e})"
-        corrected = f"(CASE WHEN __levels = 2 AND ({outcomes}) = 2 THEN {dev} - least(0.5D, {dev}) ELSE {dev} END)"
-        d = corrected if yates else dev
-        terms.append(f"(CASE WHEN {e} > 0 THEN {d} * {d} / {e} ELSE 0D END)")
-    aggs = [f"sum({' + '.join(terms)}) AS __stat", "first(__levels) AS __levels", f"first({outcomes}) AS __outcomes"]
-    agg = (staged.groupBy(*g) if g else staged.groupBy()).agg(*[F.expr(a) for a in aggs])
+    n = len(cells)
+    rows = counts.selectExpr(*g, *[f"CAST({ident(c)} AS DOUBLE) AS __o{i}" for i, c in enumerate(cells)],
+                             f"CAST({' + '.join(ident(c) for c in cells)} AS DOUBLE) AS __r")
+    sums = (rows.groupBy(*g) if g else rows.groupBy()).agg(*[F.expr(a) for a in (
+        "count(1) AS __levels", "sum(__r) AS __n", "sum(CASE WHEN __r > 0 THEN 1D / __r END) AS __inverse_rows",
+        *[f"sum(__o{i}) AS __c{i}" for i in range(n)],
+        *[f"sum(CASE WHEN __r > 0 THEN __o{i} * __o{i} / __r ELSE 0D END) AS __q{i}" for i in range(n)])])
+
+    def over_outcomes(term: str) -> str:
+        return "(" + " + ".join(f"(CASE WHEN __c{i} > 0 THEN {term.format(i=i)} ELSE 0 END)" for i in range(n)) + ")"
+
+    # sum((O - E)^2 / E) = n * sum(O^2 / (row * column)) - n, so no row has to meet its column totals.
+    agg = sums.selectExpr(*g, "__levels", f"{over_outcomes('1')} AS __outcomes",
+                          f"greatest(0D, __n * ({over_outcomes('__q{i} / __c{i}')} - 1)) AS __stat",
+                          f"__n * __inverse_rows * {over_outcomes('1D / __c{i}')} AS __inverses")
+    if yates:  # the four deviations of a 2 x 2 table are equal, and their squares times sum(1 / E) give the statistic
+        dev = "sqrt(__stat / __inverses)"
+        agg = agg.withColumn("__stat", F.expr(
+            f"CASE WHEN __levels = 2 AND __outcomes = 2 AND __inverses > 0 "
+            f"THEN pow({dev} - least(0.5D, {dev}), 2) * __inverses ELSE __stat END"))
     valid = "(__levels > 1 AND __outcomes > 1)"
     dof = f"(CASE WHEN {valid} THEN CAST((__levels - 1) * (__outcomes - 1) AS INT) END)"
     stat = f"(CASE WHEN {valid} THEN __stat END)"
