@@ -85,8 +85,7 @@ def estimate_variables(df: DataFrame, variables: Sequence[str], by: Sequence[str
     """Several variables of one sample through the dispatch, stacked.
 
     Copies of a unit id are removed once, on a frame that packs the
-    replicate weights, and every variable's estimate reads that same frame,
-    so Spark runs the de-duplication shuffle once and reuses it.  All
+    replicate weights; pass no ``id_col`` where ids are unique.  All
     numeric and true/false variables share one replicate pass; each text
     variable gets its own pass for its level shares.
     """
@@ -110,4 +109,4 @@ def survey_estimate_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     buildings = kept_buildings(read_table(spark, sf_dir, "building_units"))
     return estimate_variables(households, ["tv_n", "heated", "tv_type"], ["wave"], "id", "nweight", "brrwt",
                               "household").unionByName(
-        estimate_variables(buildings, ["share_of_week"], ["cendiv"], "pubid", "finalwt", "finalwt", "building"))
+        estimate_variables(buildings, ["share_of_week"], ["cendiv"], None, "finalwt", "finalwt", "building"))
