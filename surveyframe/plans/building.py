@@ -255,17 +255,44 @@ def usage_sized_estimate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _usage_grid(spark, sf_dir, sized=True)
 
 
-def category_share_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per division and activity, one 'share (lower, upper)' cell per hours category."""
+def _category_grid(spark: SparkSession, sf_dir: str, columns: dict[int, str], size: str | None = None,
+                   code: str = "wkhrsc") -> DataFrame:
     sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
-    est = survey_proportion(sample.withColumn("hours_code", quoted("wkhrsc")), design, "hours_code",
-                            by=["cendiv", "pba_code"], name="share", relabel=_labeller(spark, sf_dir),
+    est = survey_proportion(sample.withColumn("hours_code", F.expr(code)), design, "hours_code",
+                            by=["cendiv", "pba_code"], size=size, name="share", relabel=_labeller(spark, sf_dir),
                             label_by=["division", "activity"])
     est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
     cells = est.select("division", "activity", "hours_code",
                        format_interval("share", "share_lwr", "share_upr").alias("cell"))
-    return pivot_wider(cells, ["division", "activity"], "hours_code", "cell",
-                       list(HOURS_CATEGORY_COLUMNS), list(HOURS_CATEGORY_COLUMNS.values()))
+    return pivot_wider(cells, ["division", "activity"], "hours_code", "cell", list(columns), list(columns.values()))
+
+
+def category_share_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per division and activity, one 'share (lower, upper)' cell per hours category."""
+    return _category_grid(spark, sf_dir, HOURS_CATEGORY_COLUMNS)
+
+
+def category_share_sized_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The floor-area grid; withheld answers and buildings without a category have cells of their own."""
+    columns = HOURS_CATEGORY_COLUMNS | {9: "answer_withheld", -1: "no_category"}
+    return _category_grid(spark, sf_dir, columns, size="sqft", code="coalesce(wkhrsc, -1)")
+
+
+def weekly_hours_report(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Mean weekly hours by division and activity, per building and per square foot, written as a table.
+
+    A grid with one 'estimate (lower, upper)' cell per division is written beside it.
+    """
+    sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
+    parts = [survey_mean(sample, design, "wkhrs", by=["cendiv", "pba_code"], size=size,
+                         relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
+             .selectExpr("division", "activity", f"'{basis}' AS basis", "wkhrs AS estimate", "wkhrs_se AS se",
+                         "wkhrs_lwr AS lwr", "wkhrs_upr AS upr") for basis, size in (("building", None), ("sqft", "sqft"))]
+    report = write_result(spark, parts[0].unionByName(parts[1]), "weekly_hours_report", sf_dir, out)
+    labels, names = _division_columns(spark, sf_dir)
+    write_result(spark, estimate_table(report, ["basis", "activity"], "division", labels, names, digits=1),
+                 "weekly_hours_grid", sf_dir, out and f"{out}_grid")
+    return report
 
 
 def usage_interval_series(spark: SparkSession, sf_dir: str) -> DataFrame:

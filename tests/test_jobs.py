@@ -57,6 +57,28 @@ def test_category_grid_formats_the_report(spark, sf001):
             assert r[col] == expected.get((r["division"], r["activity"], col))
 
 
+def test_sized_category_grid_holds_every_share(spark, odd):
+    report = building.category_share_sized_report(spark, odd).collect()
+    grid = building.category_share_sized_grid(spark, odd).collect()
+    cells = [(r["division"], r["activity"], x) for r in grid for x in r[2:] if x is not None]
+    expected = [(r["division"], r["activity"], cell(r["share"], r["lwr"], r["upr"])) for r in report]
+    assert sorted(cells, key=str) == sorted((x for x in expected if x[2] is not None), key=str)
+
+
+def test_weekly_hours_are_weighted_means(spark, sf001):
+    sums = {}
+    units = building.kept_buildings(read_table(spark, sf001, "building_units"), flags=("zwkhrs", "zwkhrsc"))
+    for r in building.label_buildings(units, building.load_codebook(spark, sf001)) \
+            .select("division", "activity", "wkhrs", "sqft", "finalwt").collect():
+        for basis, w in (("building", r["finalwt"]), ("sqft", r["finalwt"] * r["sqft"])):
+            top, under = sums.get((r["division"], r["activity"], basis), (0, 0))
+            sums[r["division"], r["activity"], basis] = (top + w * r["wkhrs"], under + w)
+    report = {tuple(r[:3]): r for r in building.weekly_hours_report(spark, sf001).collect()}
+    assert report.keys() == sums.keys()
+    for key, (top, under) in sums.items():
+        assert math.isclose(report[key]["estimate"], top / under, rel_tol=1e-9) and report[key]["se"] >= 0
+
+
 def test_interval_series_stacks_both_reports(spark, sf001):
     series = {(r["division"], r["activity"], r["series"]): r for r in
               building.usage_interval_series(spark, sf001).collect()}
