@@ -1,10 +1,9 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Runs of three words that an item shares with a document are seeds.  Of each
-item only the half of its runs that the corpus uses least are seeds, so common
-phrases start no search.  Where seeds of one item fall close together, the
-passage around them is aligned with the item word by word (Smith-Waterman),
-which allows for words put in, left out or replaced.
+Runs of three words that an item shares with a document are seeds.  All runs
+of an item count, because an edit can spare any of them.  The passage around
+the seeds of one item that fall close together is aligned with the item word by
+word (Smith-Waterman), which allows for words put in, left out or replaced.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from surveyframe.llm.words import ragged, text_slices, words
 
 SEED_WORDS = 3
-MIN_SEEDS = 2
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Share of an item's best possible score from which a passage counts as a copy.
 MIN_SCORE = 0.6
@@ -49,30 +47,11 @@ class Items:
         self.ids = ids
         found = words(pa.array(texts, pa.string()), fold=True)
         self.words, self.bounds = found.hashes, found.bounds
-        self.grams, bounds, starts = found.grams(SEED_WORDS)
-        self.owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
-        self.place = starts - found.bounds[self.owner]
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the half of each item's runs that the corpus has least often."""
-        uses = np.array([counts.get(int(g), 0) for g in self.grams.view(np.int64)], np.int64)
-        order = np.lexsort((self.place, uses, self.owner))
-        size = np.bincount(self.owner, minlength=len(self.ids))
-        rank = ragged(np.zeros(len(self.ids), np.int64), size)
-        kept = order[rank < ((size + 1) // 2)[self.owner[order]]]
-        kept = kept[np.argsort(self.grams[kept], kind="stable")]
-        self.grams, self.owner, self.place = self.grams[kept], self.owner[kept], self.place[kept]
-
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each slice of the corpus has the items' runs."""
-        known = np.unique(self.grams)
-        for batch in text_slices(batches, "text"):
-            grams = words(batch["text"], fold=True).grams(SEED_WORDS)[0]
-            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            counts = np.bincount(at[known[at] == grams], minlength=len(known))
-            some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(counts[some])],
-                                             ["gram", "uses"])
+        grams, bounds, starts = found.grams(SEED_WORDS)
+        owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owner = grams[order], owner[order]
+        self.place = (starts - found.bounds[owner])[order]
 
     def search(self, batches: Iterator[pa.RecordBatch], min_score: float) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -92,12 +71,13 @@ class Items:
             edges = np.flatnonzero(new)
             rows = []
             for a, b in zip(edges[:-1], edges[1:]):
-                if b - a < MIN_SEEDS:
-                    continue
                 d, i, slack = doc[a], item[a], int(length[a]) // 2
                 low = max(int(start[a]) - slack, int(found.bounds[d]))
                 high = min(int(start[b - 1]) + int(length[a]) + slack, int(found.bounds[d + 1]))
-                score, end = align(self.words[self.bounds[i]:self.bounds[i + 1]], found.hashes[low:high])
+                own, passage = self.words[self.bounds[i]:self.bounds[i + 1]], found.hashes[low:high]
+                if np.isin(passage, own).sum() < min_score * len(own):
+                    continue  # too few words in common for the score, in whatever order
+                score, end = align(own, passage)
                 if score >= min_score:
                     rows.append({"id": batch["id"][int(d)].as_py(), "item": self.ids[i], "score": score,
                                  "last_word": low + end - int(found.bounds[d])})
@@ -110,8 +90,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, min_score: float =
     """Documents that hold a benchmark item: the document's id, ``item_id``, the best ``score`` and ``last_word``.
 
     The score is 1 for a full copy, A-Z taken as a-z; ``last_word`` is the
-    number of the document's word where the copy ends.  Items of fewer than
-    four words have too few seeds and are never found; null texts hold nothing.
+    number of the document's word where the copy ends.  Copies that share no
+    three words in a row with their item are not found, and so no items of one or
+    two words; null texts hold nothing.
     Items are taken in blocks of about BLOCK_ITEMS, each block against all documents.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -123,8 +104,6 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, min_score: float =
         own = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id", "text").collect()
         known = Items([x.id for x in own], [x.text for x in own])
         if len(known.grams):
-            uses = texts.mapInArrow(known.count, "gram long, uses long").groupBy("gram").agg(F.sum("uses"))
-            known.keep_rare(dict(map(tuple, uses.collect())))
             found.append(texts.mapInArrow(lambda batches, known=known: known.search(batches, min_score),
                                           "id long, item long, score double, last_word long"))
     empty = documents.sparkSession.createDataFrame([], "id long, item long, score double, last_word long")

@@ -117,6 +117,18 @@ def test_leaks_are_found_edited_or_not(spark, docs, none):
     assert leakage.leaked_items(none, items).count() == 0
 
 
+def test_leaks_are_found_with_every_fifth_word_replaced(spark):
+    """Made-up copies: some documents hold the items as they are, one holds them edited."""
+    items = {1: prose(21, 20), 2: prose(22, 50), 3: prose(23, 4)}
+    edited = [" ".join("new" if j % 5 == 4 else w for j, w in enumerate(item)) for item in items.values()]
+    whole = [" ".join([*prose(30 + i, 40), *item, *prose(40 + i, 40)]) for i, item in items.items()]
+    texts = [*whole, *whole, *(" ".join([*prose(50, 40), x, *prose(51, 40)]) for x in edited)]
+    found = leakage.leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                 spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()],
+                                                       "item_id long, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(i, i % 3 + 1) for i in range(9)}
+
+
 def test_scores_separate_held_out_texts(spark, none):
     """Made-up labels: insults beside ordinary words are toxic, words full of signs are poor."""
     data, labels = [], []
