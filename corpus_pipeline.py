@@ -20,6 +20,10 @@ from surveyframe.llm.toxicity import THRESHOLD, learn_toxicity, toxicity_score
 from surveyframe.session import shared_dir
 
 
+# Overlap in percent from which texts count as near copies.
+NEAR_PERCENT = 80
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic; the filter learns from the labelled ones."""
     machine = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -37,7 +41,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and every document without words."""
-    return _only(docs, near_duplicates(docs))
+    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

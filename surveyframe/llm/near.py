@@ -3,18 +3,20 @@
 A text's signature has one value for each of SIZE hash functions, the least
 hash of its shingles.  Two texts agree in a coordinate as often as their
 shingle sets overlap.  Texts are posted under the values of their signature,
-and those that meet under at least MATCHES of them are compared in full.
+and those that meet under enough of them for the overlap asked for are compared
+in full.
 
 Long posting lists are never merged.  With values ordered from rare to
-common, two texts that share MATCHES of SIZE values share one of their
-SIZE - MATCHES + 1 rarest, so only these are posted; the common ones are
-skipped and counted from the signatures of the pairs that met.
+common, two texts that share n of SIZE values share one of their SIZE - n + 1
+rarest, so only these are posted; the common ones are skipped and counted from
+the signatures of the pairs that met.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,24 @@ from surveyframe.llm.words import WORD_BASE, distinct, mix, ragged, text_slices,
 
 SHINGLE_WORDS = 5
 SIZE = 32
-# Texts that overlap by 0.85 agree in 27 of 32 coordinates on average; fewer than 16 come up once in ten million pairs.
-MATCHES = 16
+# Share of the pairs with just the overlap asked for that may agree in too few coordinates to be compared.
+MISSED = 1e-6
 # Bytes of shingle hashes in a block of texts that are compared with each other.
 BLOCK_BYTES = 16 << 20
 
 _SEEDS = mix(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates in which texts that overlap by ``percent`` agree, but for MISSED of them; at least one."""
+    share, below = percent / 100, 0.0
+    for matches in range(SIZE):
+        below += comb(SIZE, matches) * share**matches * (1 - share)**(SIZE - matches)
+        if below > MISSED:
+            return max(matches, 1)
+    return SIZE
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted within each text, and the bounds of each text.
 
@@ -89,14 +101,17 @@ def _confirm(percent: int):
     return confirm
 
 
-def postings(sets: DataFrame) -> DataFrame:
-    """Each text's rare coordinate values that another text has too, as (value, id) rows."""
+def postings(sets: DataFrame, matches: int) -> DataFrame:
+    """Each text's rare coordinate values that another text has too, as (value, id) rows.
+
+    Texts that share ``matches`` values have one of these in common.
+    """
     all_values = sets.select("id", F.explode("signature").alias("value"))
     counts = all_values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     # Values that no other text has come first in the order and need no posting.
     shared = all_values.join(counts, "value").groupBy("id") \
         .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("shared"))
-    posted = F.lit(SIZE - MATCHES + 1) - (F.lit(SIZE) - F.size("shared"))
+    posted = F.lit(SIZE - matches + 1) - (F.lit(SIZE) - F.size("shared"))
     return shared.where(posted > 0).select("id", F.explode(F.slice("shared.value", F.lit(1), posted)).alias("value"))
 
 
@@ -169,7 +184,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_
     firsts = filled.groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
     sets = filled.join(firsts, (filled["digest"] == firsts["digest"]) & (filled["id"] == firsts["first"])) \
         .select("id", "signature")
-    posted = postings(sets).checkpoint()
+    matches = least_matches(percent)
+    posted = postings(sets, matches).checkpoint()
     involved = posted.select("id").distinct()
     shingles = texts.join(involved, "id").mapInArrow(_sets, "id long, shingles binary") \
         .join(sets, "id").checkpoint()
@@ -177,7 +193,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_
     def links(pairs: DataFrame) -> DataFrame:
         low, high = (shingles.select(F.col("id").alias(x), F.col("signature").alias(f"{x}_signature"),
                                      F.col("shingles").alias(f"{x}_set")) for x in ("low", "high"))
-        met = F.size(F.array_intersect("low_signature", "high_signature")) >= MATCHES
+        met = F.size(F.array_intersect("low_signature", "high_signature")) >= matches
         return pairs.join(low, "low").join(high, "high").where(met) \
             .select("low", "high", "low_set", "high_set").mapInArrow(_confirm(percent), "low long, high long")
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from surveyframe.llm import exact, leakage, near, phrases, pieces, quality, templates, token_files, toxicity, warc
 
 SCHEMA = "doc_id long, text string, id string, n_words string"  # the last two clash with names used inside
@@ -74,6 +75,16 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    base = prose(60, 104)
+    texts = [base, [*base[:-10], *prose(61, 10)], [*base[:-20], *prose(62, 20)]]
+    sets = [{tuple(x[j:j + 5]) for j in range(100)} for x in texts]
+    near_copy, other = (len(sets[0] & x) / len(sets[0] | x) for x in sets[1:])
+    assert other < 0.8 <= near_copy < 0.85
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    assert {x.doc_id for x in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_blocks_link_groups_whose_first_texts_are_far_apart():
     import pyarrow as pa
     sets = [np.arange(a, a + 100, dtype=np.uint64) for a in (0, 6, 12, 500)]
