@@ -1,7 +1,9 @@
 """From raw documents to model input, in stages that each work on all that the one before kept.
 
 ``run(spark, folder)`` writes every stage's result as Parquet under the shared
-checkpoint folder and reads it back for the next one.
+checkpoint folder and reads it back for the next one.  The first stage numbers
+the rows that it keeps, and the later ones tell them apart by that number, as
+ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -22,32 +24,34 @@ from surveyframe.session import shared_dir
 
 # Overlap in percent from which texts count as near copies.
 NEAR_PERCENT = 80
+ROW = "row_number"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic; the filter learns from the labelled ones."""
+    """Drop documents that score as toxic and number the others; the filter learns from the labelled ones."""
     machine = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity_score(machine, "text") < THRESHOLD)
+    return docs.where(toxicity_score(machine, "text") < THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def _only(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(judged.where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs))
+    return _only(docs, exact_duplicates(docs, id_col=ROW))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and every document without words."""
-    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT))
+    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT, id_col=ROW))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited copies included."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.xxhash64("text").alias("item_id"), "text")
+    leaks = leaked_items(docs, items, id_col=ROW)
+    return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

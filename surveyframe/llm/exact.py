@@ -1,10 +1,10 @@
 """Exact duplicates by content-defined chunk recipes.
 
 Each text is read once.  White space is deleted, the rest is cut where its
-own content says so, and only the chunks' digests travel on: equal chunks get
-one identifier, a text becomes the ordered list of its chunks' identifiers
-(its recipe), and texts are equal when their recipes are.  However long a
-document is, sixteen bytes a chunk are all of it that a shuffle moves.
+own content says so, and only the chunks' digests travel on: a text becomes the
+ordered list of its chunks' digests (its recipe), and texts are equal when their
+recipes are.  However long a document is, DIGEST_BYTES a chunk are all of it
+that a shuffle moves.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from surveyframe.llm.words import BYTE_BASE, IS_SPACE, _EXACT, mix, text_bytes,
 # A chunk ends where the hash of the last WINDOW bytes has its lowest CUT_BITS bits clear.
 WINDOW = 16
 CUT_BITS = 12
+DIGEST_BYTES = 24
 
-CHUNKED = ("id long, n_points long, text_sha256 string, "
-           "chunks array<struct<digest: binary, print: long>>")
+CHUNKED = "id long, n_points long, text_sha256 string, recipe array<binary>"
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns id and text to the normalised text's digest, its chunks and the original's code points."""
+    """Columns id and text to the normalised text's digest, its recipe and the original's code points."""
     for batch in text_slices(batches, "text"):
         data, bounds = text_bytes(batch["text"])
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
@@ -45,38 +45,18 @@ def chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.concatenate([[0], np.cumsum(kept)])[bounds]
         data = data[kept]
         cuts = chunk_ends(data)
-        whole, chunks = data.tobytes(), []
+        whole, recipes = data.tobytes(), []
         digests = []
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             digests.append(hashlib.sha256(whole[a:b]).hexdigest())
             # A cut depends on the bytes before it, so those of the text before this one don't count.
             inner = cuts[np.searchsorted(cuts, a + WINDOW):np.searchsorted(cuts, b)].tolist()
             ends = [*inner, b] if b > a else []
-            own = []
-            for x, y in zip([a, *inner], ends):
-                digest = hashlib.blake2b(whole[x:y], digest_size=24).digest()
-                own.append({"digest": digest[:16], "print": int.from_bytes(digest[16:], "big", signed=True)})
-            chunks.append(own)
+            recipes.append([hashlib.blake2b(whole[x:y], digest_size=DIGEST_BYTES).digest()
+                            for x, y in zip([a, *inner], ends)])
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(np.diff(points)), pa.array(digests),
-             pa.array(chunks, pa.list_(pa.struct([("digest", pa.binary()), ("print", pa.int64())])))],
-            ["id", "n_points", "text_sha256", "chunks"])
-
-
-def chunk_identifiers(chunked: DataFrame) -> DataFrame:
-    """One row per distinct chunk: digest and its identifier, the first place where it stands.
-
-    The digest is checked against an independent fingerprint; two contents
-    under one digest stop the job instead of merging texts that differ.
-    """
-    return (
-        chunked.select("id", F.posexplode("chunks").alias("at", "chunk"))
-        .groupBy(F.col("chunk.digest").alias("digest"))
-        .agg(F.min(F.struct("id", "at")).alias("chunk_id"),
-             F.min("chunk.print").alias("low"), F.max("chunk.print").alias("high"))
-        .select("digest", F.when(F.col("low") == F.col("high"), F.col("chunk_id"))
-                .otherwise(F.raise_error(F.lit("two different chunks have the same digest"))).alias("chunk_id"))
-    )
+            [batch["id"], pa.array(np.diff(points)), pa.array(digests), pa.array(recipes, pa.list_(pa.binary()))],
+            ["id", "n_points", "text_sha256", "recipe"])
 
 
 def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,27 +66,18 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     the smallest id.  Returns one row per input row: the id, ``keep_id`` (the
     row that stays), ``group_size``, ``kept`` and ``text_sha256`` of the
     normalised text.  Null texts count as empty, and all empty texts are equal.
-    Ids must be integers; rows that repeat an id are counted each.  An empty
-    table gives an empty result, and other columns play no part.  A row without
-    an id stays only where no row of its group has one.
+    Ids must be integers.  Rows that repeat an id are counted each, and just one
+    row of a group is kept.  An empty table gives an empty result, and other
+    columns play no part.  A row without an id stays only where no row of its
+    group has one.
     """
-    chunked = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .mapInArrow(chunk_texts, CHUNKED).checkpoint()
-    rows = chunked.withColumn("row", F.monotonically_increasing_id())
-    placed = (
-        rows.select("row", F.posexplode("chunks").alias("at", "chunk"))
-        .select("row", "at", F.col("chunk.digest").alias("digest"))
-        .join(chunk_identifiers(chunked), "digest")
-        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "chunk_id"))).alias("parts"))
-        .select("row", F.col("parts.chunk_id").alias("recipe"))
-    )
-    recipes = rows.drop("chunks").join(placed, "row", "left") \
-        .withColumn("recipe", F.coalesce("recipe", F.expr("cast(array() as array<struct<id: bigint, at: int>>)")))
-    stays = F.max(F.struct("n_points", (-F.col("id")).alias("back")))
-    groups = recipes.groupBy("recipe").agg((-stays["back"]).alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+        .mapInArrow(chunk_texts, CHUNKED).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    stays = F.max(F.struct("n_points", (-F.col("id")).alias("back"), (-F.col("row")).alias("row_back")))
+    groups = rows.groupBy("recipe").agg(stays.alias("stays"), F.count("*").alias("group_size"))
+    return rows.join(groups, "recipe").select(
+        F.col("id").alias(id_col), (-F.col("stays.back")).alias("keep_id"), "group_size",
+        (F.col("row") == -F.col("stays.row_back")).alias("kept"), "text_sha256")
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,15 +150,16 @@ def encode_documents(documents: DataFrame, path: str, id_col: str = "doc_id", te
     """Ids of every document: the id, ``n_pieces`` and ``pieces``.
 
     ``path`` is a model file that every executor can open.  Null texts count
-    as empty; ids must be distinct.
+    as empty; ids can be null or repeated.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > CHUNK_CHARS, F.lit(False))
     short = texts.where(~giant).select("id", piece_ids("text", path).alias("pieces"))
-    chunks = texts.where(giant).mapInArrow(_cut, "id long, at int, text string").repartition("id", "at")
+    rows = texts.where(giant).select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text")
+    chunks = rows.mapInArrow(_cut, "id struct<row: long, id: long>, at int, text string").repartition("id", "at")
     joined = chunks.select("id", "at", piece_ids("text", path).alias("own")).groupBy("id") \
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("at", "own")))["own"]).alias("pieces"))
-    return short.union(joined).select(F.col("id").alias(id_col), F.size("pieces").alias("n_pieces"), "pieces")
+    return short.union(joined.select("id.id", "pieces")).select(F.col("id").alias(id_col), F.size("pieces").alias("n_pieces"), "pieces")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

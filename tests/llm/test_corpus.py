@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surveyframe.llm import exact, leakage, near, phrases, pieces, quality, templates, token_files, toxicity, warc
@@ -58,6 +59,26 @@ def test_exact_duplicates_match_normalised_texts(docs, none):
     assert exact.exact_duplicates(none).count() == 0
 
 
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    texts = [(None, "one text"), (None, "another text"), (7, "a third"), (7, "a fourth"), (8, "twice"), (8, "twice")]
+    found = exact.exact_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(x.group_size for x in found) == [1, 1, 1, 1, 2, 2]
+    assert sum(x.kept for x in found) == 5
+
+
+def test_pipeline_keeps_each_text_once_whatever_its_id(spark, scratch):
+    giant = [" ".join(prose(i, 12_000)) for i in (70, 71)]
+    texts = [(None, "one text"), (None, "another text"), (7, giant[0]), (7, giant[1]), (8, "twice"), (8, "twice"),
+             (None, " ".join(prose(72, 20))), (9, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(None, texts[6][1])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, scratch).collect()
+    model = pieces.model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    expected = [(i, model.encode(text or "")) for i, text in [*texts[:5], texts[7]]]
+    assert sorted(map(str, ((x.doc_id, list(x.pieces)) for x in found))) == sorted(map(str, expected))
+
+
 def test_near_duplicates_match_all_pairs(docs, none):
     found = by_id(near.near_duplicates(docs))
     sets = {}
@@ -81,7 +102,8 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     sets = [{tuple(x[j:j + 5]) for j in range(100)} for x in texts]
     near_copy, other = (len(sets[0] & x) / len(sets[0] | x) for x in sets[1:])
     assert other < 0.8 <= near_copy < 0.85
-    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string") \
+        .withColumn(corpus_pipeline.ROW, F.col("doc_id"))
     assert {x.doc_id for x in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
