@@ -1,9 +1,9 @@
 """Boilerplate lines found by a template tree and dropped, with Spark's own functions only.
 
 A line goes down a tree of fixed depth: by its number of words, then by its
-first words, and its leaf tells templates apart by the words that are left.
-Words with a digit, an address or a path are variable fields, equal to any
-other, so that dates, versions and names of files don't hide a template.
+first words, to a branch whose lines are compared word by word.  Positions
+where their words vary are variable fields, equal to any other, and so are words
+with a digit, an address or a path: names, dates and versions hide no template.
 """
 
 from __future__ import annotations
@@ -11,16 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Levels of the tree below the number of words.
-DEPTH = 3
-MIN_WORDS = 3
+# First words that all lines of a branch share.
+DEPTH = 2
+# Share of a branch's different lines that have the same word at a position, if it is no field.
+FIXED = 0.8
+# Lines of fewer words are often plain text, and must stand in so many documents to be templates.
+SHORT_WORDS = 3
+SHORT_DOCUMENTS = 3
+SPACES = " \t\r\f\v"
 FIELD = r"(?<!\S)[^\s\d@/\\]*+[\d@/\\]\S*"
 
 
-def template_node(words: Column, masked: Column, depth: int = DEPTH) -> Column:
-    """Place in the tree of a line with masked fields: number of words, digest of the first ones and of the whole."""
-    return F.struct(words.alias("words"), F.xxhash64(F.substring_index(masked, " ", depth)).alias("branch"),
-                    F.xxhash64(F.lit("leaf"), masked).alias("leaf"))
+def single_spaced(line: Column) -> Column:
+    """The line with one space between words and none around them."""
+    line = F.btrim(line, F.lit(SPACES))
+    return F.when(line.rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)
+
+
+def in_tree(lines: DataFrame) -> DataFrame:
+    """Lines (id, at, line) with masked fields, their number of words and digests of their branch and leaf."""
+    return lines.select("id", "at", single_spaced(F.col("line")).alias("line")).where("line != ''") \
+        .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1) \
+        .select("id", "at", "words", F.regexp_replace("line", FIELD, "<*>").alias("masked")) \
+        .select("id", "at", "words", F.xxhash64("words", F.substring_index("masked", " ", DEPTH)).alias("branch"),
+                F.xxhash64(F.lit("leaf"), "masked").alias("leaf"), "masked")
 
 
 def _flags(places: str) -> Column:
@@ -30,29 +44,58 @@ def _flags(places: str) -> Column:
                                  lambda gap: F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))))
 
 
+def general_templates(texts: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Leaves (branch, leaf) that fit a more general template of their branch, and its digest.
+
+    A template has more fixed words than the first ones, and no fewer than
+    fields; leaves without one meet only their equals.  One line stands for
+    each leaf, and only branches with several leaves are read again.
+    """
+    mixed = leaves.where(F.col("words") > DEPTH).groupBy("branch") \
+        .agg(F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("size")) \
+        .where("size > 1 and low < high").select("branch")
+    places = leaves.join(mixed, "branch").groupBy(F.col("first").alias("id")) \
+        .agg(F.sort_array(F.collect_list("at")).alias("places")).select("id", _flags("places").alias("chosen"))
+    lines = texts.join(places, "id").select("id", F.posexplode(F.zip_with(
+        F.split("text", "\n"), "chosen", lambda line, chosen: F.when(chosen, line))).alias("at", "line"))
+    words = in_tree(lines.where("line is not null")) \
+        .select("branch", "leaf", F.posexplode(F.split("masked", " ")).alias("position", "word")) \
+        .select("branch", "leaf", "position", F.xxhash64("word").alias("word")).checkpoint()
+    fixed = words.groupBy("branch", "position", "word").agg(F.count("*").alias("uses")) \
+        .groupBy("branch", "position").agg(F.max("uses").alias("most"), F.sum("uses").alias("all")) \
+        .where(F.col("most") >= FIXED * F.col("all")).select("branch", "position", F.lit(1).alias("fixed"))
+    return words.join(fixed, ["branch", "position"], "left").groupBy("branch", "leaf").agg(
+        F.bit_xor(F.xxhash64("position", F.when(F.col("fixed") == 1, F.col("word")))).alias("template"),
+        F.count("fixed").alias("n_fixed"), F.count("*").alias("n_words")) \
+        .where((F.col("n_fixed") > DEPTH) & (2 * F.col("n_fixed") >= F.col("n_words"))) \
+        .select("branch", "leaf", "template")
+
+
 def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template also stands in a document with a smaller id.
 
     Returns the id, ``n_lines``, ``n_dropped`` and ``kept_text``.  Lines end
-    with a line feed; those of fewer than MIN_WORDS words always stay, and so
-    does a template's first document.  A null text has no lines and stays
-    null; rows without an id are left out; ids must be distinct.
-
-    Templates are counted where their lines lie before anything is shuffled,
-    and of the lines only digests travel.
+    with a line feed; empty ones always stay, and so do the lines of a template's
+    first document.  Lines of fewer than SHORT_WORDS words are templates from
+    SHORT_DOCUMENTS documents on.  A null text has no lines and stays null; rows
+    without an id are left out; ids must be distinct.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where("id is not null")
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
-        .select("id", "at", F.btrim("line").alias("line")) \
-        .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1) \
-        .where(F.col("words") >= MIN_WORDS) \
-        .select("id", "at", "words", F.regexp_replace("line", FIELD, "<*>").alias("masked")) \
-        .select("id", "at", template_node(F.col("words"), F.col("masked")).alias("node")).checkpoint()
-    repeated = lines.groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-        .where("first < last").select("node", "first").checkpoint()
-    places = lines.join(repeated, "node").where("id > first").groupBy("id") \
-        .agg(F.sort_array(F.collect_list("at")).alias("places"))
+    lines = in_tree(texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))) \
+        .drop("masked").checkpoint()
+    leaves = lines.groupBy("branch", "leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                                 F.min_by("at", "id").alias("at"), F.min("words").alias("words")).checkpoint()
+    common = lines.where(F.col("words") < SHORT_WORDS).select("branch", "leaf", "id").distinct() \
+        .groupBy("branch", "leaf").agg(F.count("*").alias("documents")).where(F.col("documents") >= SHORT_DOCUMENTS)
+    named = leaves.join(general_templates(texts, leaves), ["branch", "leaf"], "left").join(common, ["branch", "leaf"], "left") \
+        .where((F.col("words") >= SHORT_WORDS) | F.col("documents").isNotNull()) \
+        .select("branch", "leaf", "first", "last", F.coalesce("template", "leaf").alias("template")).checkpoint()
+    repeated = named.groupBy("branch", "template").agg(F.min("first").alias("start"), F.max("last").alias("end")) \
+        .where("start < end")
+    known = named.join(repeated, ["branch", "template"]).where("last > start").select("branch", "leaf", "start")
+    places = lines.select("id", "at", "branch", "leaf").join(known, ["branch", "leaf"]).where("id > start") \
+        .groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("places"))
     dropped = places.select("id", F.size("places").alias("n_dropped"), _flags("places").alias("dropped"))
     parts = F.split("text", "\n")
     return texts.join(dropped, "id", "left").select(

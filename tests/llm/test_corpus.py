@@ -138,6 +138,19 @@ def test_template_lines_stay_in_their_first_document_only(spark, none):
     assert templates.drop_template_lines(none).count() == 0
 
 
+def test_short_lines_and_lines_with_tabs_are_templates_too(spark):
+    texts = [f"{own}\nLog in\nHome\tNews\tAbout us" for own in ("first own line", "another line here", "quite different words")]
+    found = by_id(templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].kept_text for i in range(3)] == [texts[0], "another line here", "quite different words"]
+
+
+def test_templates_have_plain_words_as_fields(spark):
+    texts = ["Posted by Maria in Travel", "Posted by Jonas in Sports", "Posted by Maria in Sports", "It is cold", "It is warm",
+             "It was a long way home", "It was the best of times"]
+    found = by_id(templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].n_dropped for i in range(7)] == [0, 1, 1, 0, 0, 0, 0]
+
+
 def test_leaks_are_found_edited_or_not(spark, docs, none):
     item = rows()[9][1].split()[60:90]
     edited = [w for j, w in enumerate(item) if j % 11 != 5]
