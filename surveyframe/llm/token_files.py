@@ -15,6 +15,7 @@ its ids; all arrays are little-endian.  Symbols from ``vocabulary`` up are rules
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -53,17 +54,27 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     Right for tokenizers that drop white space and take A-Z as a-z, and so
-    never join what white space separates.
+    never join what white space separates.  Added tokens, such as an end sign,
+    are told from other text by their case, so words that hold one keep theirs.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.between_id, token = max((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        self.between = f" {token} "
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.between_id = max(added)
+        self.between = f" {added[self.between_id]} "
+        self.added = list(added.values())
+        self.any_added = re.compile(b"|".join(re.escape(x.lower().encode()) for x in self.added))
         self.known = KnownIds(self.encode_words)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """How many ids each word has, and the ids; a special token shows where each word ends."""
+        """How many ids each word has, and the ids.
+
+        A special token shows where each word ends, unless a word itself holds one.
+        """
+        if any(token in word for token in self.added for word in words):
+            own = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.array([len(x) for x in own]), np.array([i for x in own for i in x], np.uint32)
         groups = [self.between.join(words[i:i + WORDS_AT_ONCE]) + self.between
                   for i in range(0, len(words), WORDS_AT_ONCE)]
         found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
@@ -73,7 +84,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many every text has."""
-        data, offsets = text_bytes(pc.ascii_lower(texts.fill_null("")))
+        texts = texts.fill_null("")
+        data, offsets = text_bytes(pc.ascii_lower(texts))
         space = np.ones(len(data) + 2, bool)
         space[1:-1] = IS_SPACE[data]
         begins = np.zeros(len(data) + 1, bool)
@@ -84,6 +96,10 @@ class WordEncoder:
         begins[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
         begins[offsets] = True
         edges = np.flatnonzero(begins)
+        if places := [x.start() for x in self.any_added.finditer(data)]:
+            data, original = data.copy(), text_bytes(texts)[0]
+            for word in np.unique(np.searchsorted(edges, places, "right")):
+                data[edges[word - 1]:edges[word]] = original[edges[word - 1]:edges[word]]
         ids, sums = self.known.look_up(data, edges)
         ends = sums[np.searchsorted(edges, offsets[1:])]
         return np.insert(ids, ends, end_id).astype(np.uint32), np.diff(ends, prepend=0) + 1

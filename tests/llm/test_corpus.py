@@ -210,6 +210,17 @@ def test_token_files_give_back_every_id(spark, docs, none, scratch):
     assert token_files.token_index(spark, f"{scratch}/none").count() == 0
 
 
+def test_texts_about_special_tokens_get_the_ids_of_the_library():
+    """Made-up texts that hold the tokenizer's own signs, in several cases."""
+    import pyarrow as pa
+    words = token_files.encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    texts = ["It ends with <|endoftext|>.", "<|ENDOFTEXT|> Is Not <|endoftext|>", None, "A<|startoftext|>B, c. <|EndOfText|>",
+             "plain words"]
+    ids, counts = words.encode(pa.array(texts), 2)
+    expected = [[*words.tokenizer.encode(x or "", add_special_tokens=False).ids, 2] for x in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_any_range_of_compressed_ids_can_be_read():
     ids = np.random.default_rng(3).zipf(1.3, 20_000).clip(max=99).astype(np.uint32)
     symbols, rules, lengths = token_files.compress(ids, 100)
