@@ -19,12 +19,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.llm.learning import in_fold
-
 FANOUT = 8
 LEVELS = 4
 BLOCK = FANOUT**LEVELS
@@ -42,6 +40,11 @@ def row_digest(columns: list[Column]) -> Column:
                              for x in texts]), 256)
 
 
+def siblings(proof: Column | str) -> Column:
+    """Everything that stands beside a leaf's branch, level by level and left to right, as one text."""
+    return F.array_join(F.transform(proof, lambda step: F.concat(step.before, step.after)), "")
+
+
 def folded(leaf: Column | str, proof: Column | str) -> Column:
     """The root that a leaf's digest and a proof lead to."""
     start = F.col(leaf) if isinstance(leaf, str) else leaf
@@ -190,18 +193,3 @@ def manifest(rows: DataFrame, leaf: Column, id_col: str = "doc_id", group_col: s
     proven = prove(leaves.checkpoint(), ["id", "digest"])
     return proven.select(F.col("id").alias(id_col), F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
                          "proof", *[F.col("carried")[name].alias(name) for name in carry])
-
-
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Manifest of all documents, with a trial of its proofs: a third of the texts are put in lower case first."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    fields = [F.col(x) for x in ("doc_id", "source", "lang", "n_chars")]
-    changed = F.when(in_fold("doc_id", 3, 0), row_digest([*fields, F.translate("text", UPPER, LOWER)]))
-    listed = manifest(documents, row_digest([*fields, F.col("text")]), carry={"changed": changed})
-    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
-    return listed.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
-                         folded(F.coalesce("changed", "leaf"), "proof").alias("folded_root")) \
-        .withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -17,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.llm.words import ragged
@@ -123,8 +123,10 @@ def best_positives(chunk: Chunk, ids: np.ndarray, labels: np.ndarray, scores: np
 def best_negatives(chunk: Chunk, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray, positives: np.ndarray,
                    limits: np.ndarray, counts: np.ndarray, percent: int) -> pa.RecordBatch:
     """For each anchor and positive, the chunk's highest-scored rows of other labels inside its window."""
-    high = np.array([x.max(initial=0) for x in np.split(limits, np.cumsum(counts)[:-1])])
-    rows, at = np.nonzero((labels[:, None] != chunk.labels) & (scores <= high[:, None]) & (scores >= 0))
+    own = np.split(limits, np.cumsum(counts)[:-1])
+    high, low = np.array([x.max() for x in own]), np.array([max(x.min(), 0) for x in own])
+    rows, at = np.nonzero((labels[:, None] != chunk.labels) & (scores <= high[:, None])
+                          & (100 * scores >= percent * low[:, None]))
     values = scores[rows, at]
     order = np.lexsort((at, -values, rows))
     rows, at, values = rows[order], at[order], values[order]
@@ -221,10 +223,3 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, scale: float = SCALE,
     found = passed(anchors.drop("positives").join(near, "id"))
     return _best(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", NEGATIVES) \
         .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
-
-
-def embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth vector; every seventh has a wrong label, as a trial of noisy labels."""
-    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
-    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
