@@ -62,7 +62,7 @@ USAGE_ACTIVITIES = (2, 4, 6, 8, 18, 23, 24, 25, 26)
 
 HOURS_PER_WEEK = 168.0
 
-# Weekly-hours category codes 1..6 and the grid column that shows each.
+# Weekly-hours category codes and the grid column that shows each; -1 stands for a building without a category.
 HOURS_CATEGORY_COLUMNS = {
     1: "under_40",
     2: "from_40_to_48",
@@ -70,6 +70,8 @@ HOURS_CATEGORY_COLUMNS = {
     4: "from_61_to_84",
     5: "from_85_to_167",
     6: "never_closes",
+    9: "answer_withheld",
+    -1: "no_category",
 }
 
 RESULT_COLUMNS = ["division", "activity", "estimate", "se", "lwr", "upr"]
@@ -255,27 +257,31 @@ def usage_sized_estimate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _usage_grid(spark, sf_dir, sized=True)
 
 
-def _category_grid(spark: SparkSession, sf_dir: str, columns: dict[int, str], size: str | None = None,
-                   code: str = "wkhrsc") -> DataFrame:
+def _category_grid(spark: SparkSession, sf_dir: str, size: str | None = None) -> DataFrame:
     sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
-    est = survey_proportion(sample.withColumn("hours_code", F.expr(code)), design, "hours_code",
-                            by=["cendiv", "pba_code"], size=size, name="share", relabel=_labeller(spark, sf_dir),
-                            label_by=["division", "activity"])
+    listed = ", ".join(str(code) for code in HOURS_CATEGORY_COLUMNS if code > 0)
+    coded = sample.withColumn("hours_code", F.expr(f"CASE WHEN wkhrsc IN ({listed}) THEN wkhrsc ELSE -1 END"))
+    est = survey_proportion(coded, design, "hours_code", by=["cendiv", "pba_code"], size=size, name="share",
+                            relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
     est = clamp_interval(est, "share_lwr", "share_upr", 0.0, 1.0)
     cells = est.select("division", "activity", "hours_code",
                        format_interval("share", "share_lwr", "share_upr").alias("cell"))
-    return pivot_wider(cells, ["division", "activity"], "hours_code", "cell", list(columns), list(columns.values()))
+    return pivot_wider(cells, ["division", "activity"], "hours_code", "cell", list(HOURS_CATEGORY_COLUMNS),
+                       list(HOURS_CATEGORY_COLUMNS.values()))
 
 
 def category_share_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per division and activity, one 'share (lower, upper)' cell per hours category."""
-    return _category_grid(spark, sf_dir, HOURS_CATEGORY_COLUMNS)
+    """One row per division and activity, one 'share (lower, upper)' cell per hours category.
+
+    Withheld answers and buildings without a category have cells of their own,
+    so a row's cells hold all of its shares.
+    """
+    return _category_grid(spark, sf_dir)
 
 
 def category_share_sized_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The floor-area grid; withheld answers and buildings without a category have cells of their own."""
-    columns = HOURS_CATEGORY_COLUMNS | {9: "answer_withheld", -1: "no_category"}
-    return _category_grid(spark, sf_dir, columns, size="sqft", code="coalesce(wkhrsc, -1)")
+    """The same grid for shares of floor area."""
+    return _category_grid(spark, sf_dir, size="sqft")
 
 
 def weekly_hours_report(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -300,6 +306,31 @@ def usage_interval_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return usage_both_series(spark, sf_dir)
 
 
+def category_interval_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows behind the interval plots of hours categories: shares of buildings and of floor area, stacked.
+
+    Both series come from one pass.  ``hours_order`` ranks the hours codes that
+    occur among the kept buildings and is the same in every group and series.
+    """
+    sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
+    rows = replicate_rows(sample, design, ["cendiv", "pba_code", "wkhrsc", "sqft"])
+    sums = grouped_sql(rows, ["cendiv", "pba_code", "wkhrsc", REP], [
+        f"sum({WT}) AS __building", f"sum(sqft * {WT}) AS __sqft", f"count_if({WT} IS NULL) AS __nul"])
+    found = sums.where(f"{REP} = 0 AND wkhrsc IS NOT NULL").select("wkhrsc").distinct() \
+        .withColumn("hours_order", F.row_number().over(Window.orderBy("wkhrsc")))  # a few codes, not the rows
+    labelled = _labeller(spark, sf_dir, hours_category=True)(sums.join(found, "wkhrsc", "left")) \
+        .withColumn("hours_order", F.expr("CASE WHEN hours_category IS NOT NULL THEN hours_order END"))
+    level = ["division", "activity", "hours_category", "hours_order"]
+    sums = regroup_sums(labelled, level)
+    group = f"OVER (PARTITION BY division, activity, {REP})"
+    shares = sums.selectExpr(*level, REP, *[
+        f"CASE WHEN sum(__nul) {group} = 0 THEN try_divide(__{x}, sum(__{x}) {group}) END AS {x}" for x in ("building", "sqft")])
+    est = replicate_variance(shares, level, ["building", "sqft"], design)
+    parts = ", ".join(f"named_struct('series', '{x}', 'share', {x}, 'lwr', {x}_lwr, 'upr', {x}_upr)" for x in ("building", "sqft"))
+    stacked = clamp_interval(est.selectExpr(*level, f"inline(array({parts}))"), "lwr", "upr", 0.0, 1.0)
+    return stacked.select("division", "activity", "series", "hours_category", "hours_order", "share", "lwr", "upr")
+
+
 def activity_mix_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weighted count of buildings per division and activity code, and its share of the division."""
     units = load_units(spark, sf_dir)

@@ -141,6 +141,13 @@ def tv_count_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wave_difference(est, ["division", "rurality"], "wave", EARLIER, LATER, "tv_n", "tv_n_se")
 
 
+def tv_count_change_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """2015 minus 2009 mean number of televisions by census region, from the region's households."""
+    sample, design = _sample(spark, sf_dir, ["wave", "regionc", "tv_n"])
+    est = survey_mean(sample.withColumn("region", region_label()), design, "tv_n", by=["wave", "region"])
+    return wave_difference(est, ["region"], "wave", EARLIER, LATER, "tv_n", "tv_n_se")
+
+
 def tv_type_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Change in television-type shares from 2009 to 2015, in percentage points."""
     est = tv_type_estimates(spark, sf_dir)

@@ -44,25 +44,16 @@ def test_usage_grid_formats_the_report(spark, sf001, sized):
             assert row[col] == expected.get((activity, col)), (activity, col)
 
 
-def test_category_grid_formats_the_report(spark, sf001):
-    report = building.category_share_report(spark, sf001).collect()
-    grid = building.category_share_grid(spark, sf001).collect()
-    names = dict(zip(["Under 40 hours", "40 to 48 hours", "49 to 60 hours", "61 to 84 hours", "85 to 167 hours",
-                      "Never closes"], building.HOURS_CATEGORY_COLUMNS.values()))
-    expected = {(r["division"], r["activity"], names[r["hours_category"]]): cell(r["share"], r["lwr"], r["upr"])
-                for r in report if r["hours_category"] in names}
-    assert {(r["division"], r["activity"]) for r in grid} == {(r["division"], r["activity"]) for r in report}
-    for r in grid:
-        for col in building.HOURS_CATEGORY_COLUMNS.values():
-            assert r[col] == expected.get((r["division"], r["activity"], col))
-
-
-def test_sized_category_grid_holds_every_share(spark, odd):
-    report = building.category_share_sized_report(spark, odd).collect()
-    grid = building.category_share_sized_grid(spark, odd).collect()
-    cells = [(r["division"], r["activity"], x) for r in grid for x in r[2:] if x is not None]
-    expected = [(r["division"], r["activity"], cell(r["share"], r["lwr"], r["upr"])) for r in report]
-    assert sorted(cells, key=str) == sorted((x for x in expected if x[2] is not None), key=str)
+@pytest.mark.parametrize("sized", [False, True])
+def test_category_grids_hold_every_share(spark, odd, sized):
+    report = building.category_estimates(spark, odd, sized=sized).collect()
+    grid = (building.category_share_sized_grid if sized else building.category_share_grid)(spark, odd)
+    assert grid.columns == ["division", "activity", *building.HOURS_CATEGORY_COLUMNS.values()]
+    names = {r["label"]: building.HOURS_CATEGORY_COLUMNS[int(r["code"])] for r in building.load_codebook(spark, odd)
+             .where("variable = 'WKHRSC' AND code IN (1, 2, 3, 4, 5, 6, 9)").collect()} | {None: "no_category"}
+    cells = {(r["division"], r["activity"], c): r[c] for r in grid.collect() for c in grid.columns[2:] if r[c] is not None}
+    assert cells == {(r["division"], r["activity"], names[r["hours_category"]]): cell(r["share"], r["lwr"], r["upr"])
+                     for r in report}
 
 
 def test_weekly_hours_are_weighted_means(spark, sf001):
