@@ -7,7 +7,8 @@ compiled into its automaton, and the block's documents are streamed through
 it, which finds every occurrence wherever it stands.
 
 A passage that very many documents share is one window of each block, so no
-task gets more of it than there are blocks.
+task gets more of it than there are blocks.  Blocks and shards have a size of
+their own, so that neither grows with the corpus.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from surveyframe.llm.words import Words, mix, words
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 8 << 20
+# Text of a block, and text whose windows one shard compares.
+BLOCK_BYTES = 3 << 20
+SHARD_BYTES = 16 << 20
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -48,6 +51,18 @@ class Block:
         self.edges = np.searchsorted(shard[self.order], np.arange(shards + 1))
 
 
+def spelled(codes: np.ndarray) -> tuple[str, int]:
+    """Numbered words as a text for the automaton, and its characters a word.
+
+    That is one, or two of separate alphabets where there are more words than
+    characters; no character is a surrogate.
+    """
+    characters, width = codes + 1, 1
+    if codes.max(initial=0) > 1_100_000:
+        characters, width = np.stack([codes // 500_000 + 1, codes % 500_000 + 500_000], 1).ravel(), 2
+    return (characters + 0x800 * (characters >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le"), width
+
+
 def _send(window: int, shards: int):
     def send(table: pa.Table) -> pa.Table:
         block = Block(table, window, shards)
@@ -85,9 +100,7 @@ def _remove(window: int, shards: int):
         since = since[block.which]
         doc = block.doc
         _, codes = np.unique(found.hashes, return_inverse=True)
-        codes = codes % 1_000_000 + 1
-        codes += 0x800 * (codes >= 0xD800)  # one character for each word, none of them a surrogate
-        text = codes.astype("<u4").tobytes().decode("utf-32-le")
+        text, width = spelled(codes)
 
         # Passages: the longest runs of repeated windows in each document.
         at = np.flatnonzero(since < doc)
@@ -98,15 +111,16 @@ def _remove(window: int, shards: int):
             last = at[np.concatenate([new[1:], [len(at)]]) - 1]
             for a, b, limit in zip(block.starts[at[new]].tolist(), (block.starts[last] + window).tolist(),
                                    limits.tolist()):
-                passages.add_word(text[a:b], (b - a, limit))
+                passages.add_word(text[width * a:width * b], (b - a, limit))
             passages.make_automaton()
         bounds = found.bounds.tolist()
         edges = np.zeros(len(found.hashes) + 1, np.int64)
         for d in range(len(block.ids) if len(at) else 0):
-            for end, (length, limit) in passages.iter(text[bounds[d]:bounds[d + 1]]):
+            for last, (length, limit) in passages.iter(text[width * bounds[d]:width * bounds[d + 1]]):
                 if limit < d:
-                    edges[bounds[d] + end + 1 - length] += 1
-                    edges[bounds[d] + end + 1] -= 1
+                    end = bounds[d] + (last + 1) // width
+                    edges[end - length] += 1
+                    edges[end] -= 1
         kept = np.cumsum(edges[:-1]) == 0
         data, parts = found.data.tobytes(), []
         sums = np.concatenate([[0], np.cumsum(~kept)])
@@ -136,13 +150,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, i
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where("id is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = ceil(total / BLOCK_BYTES) + 1
+    blocks, shards = ceil(total / BLOCK_BYTES) + 1, ceil(total / SHARD_BYTES) + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartition("block")
     answers = dealt.groupBy("block") \
-        .applyInArrow(_send(window, blocks), "shard int, block int, hashes binary, steps binary") \
+        .applyInArrow(_send(window, shards), "shard int, block int, hashes binary, steps binary") \
         .groupBy("shard").applyInArrow(_answer, "block int, shard int, earlier binary")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _remove(window, blocks), "id long, n_words long, n_removed long, kept_text string") \
+        _remove(window, shards), "id long, n_words long, n_removed long, kept_text string") \
         .withColumnRenamed("id", id_col)
 
 

@@ -14,15 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.llm.learning import in_fold, labelled_sample
 from surveyframe.llm.words import by_text, distinct, found_hashes, mix, text_slices, words
 
-# Labelled texts that the machine learns from, and terms that it keeps.
+# Labelled texts that the machine learns from.
 SAMPLE_TEXTS = 8_000
-VOCABULARY = 1_024
 STEM_BYTES = (4, 8)
 FACTORS = 4
 THRESHOLD = 0.7
@@ -73,37 +73,20 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Terms that stand in a clearly larger share of the toxic texts, the clearest first, up to VOCABULARY."""
-    names, which = np.unique(terms, return_inverse=True)
-    toxic = np.bincount(which, labels[rows], len(names))
-    others = np.bincount(which, 1 - labels[rows], len(names))
-    n_toxic, n_others = labels.sum(), (1 - labels).sum()
-    share = (toxic + others) / len(labels)
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_toxic + 1 / n_others))
-    deviations = (toxic / n_toxic - others / n_others) / error
-    clear = np.flatnonzero((toxic + others >= MIN_TEXTS) & (deviations >= MIN_DEVIATIONS))
-    return np.sort(names[clear[np.argsort(-deviations[clear], kind="stable")[:VOCABULARY]]])
+def telling_terms(sample: DataFrame, toxic: float, n: int) -> DataFrame:
+    """Terms that stand in a clearly larger share of the ``toxic`` ones of n texts (``terms``, ``label``)."""
+    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    share = F.col("texts") / n
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
+    above = F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / (n - toxic)
+    return counts.where((F.col("texts") >= MIN_TEXTS) & (above > 0) & (above >= MIN_DEVIATIONS * error)).select("term")
 
 
-def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.05,
-        decay: float = 1e-3) -> FactorizationMachine:
-    """Learn from terms by text and 0/1 labels, by gradient steps on the logistic loss.
-
-    Without texts of both kinds there are no terms to tell them apart, and
-    every text gets the share of toxic labels.
-    """
-    n, toxic = len(labels), float(labels.sum())
-    machine = FactorizationMachine(np.zeros(0, np.uint64), float(np.log((toxic + 1) / (n - toxic + 1))),
-                                   np.zeros(0), np.zeros((FACTORS, 0)))
-    if 0 < toxic < n:
-        machine.terms = telling_terms(rows, terms, labels)
-    size = len(machine.terms)
-    if not size:
-        return machine
-    machine.weights = np.zeros(size)
-    machine.factors = np.random.default_rng(1).normal(0, 0.05, (FACTORS, size))
-    rows, at = machine.known(rows, terms)
+def fit(machine: FactorizationMachine, rows: np.ndarray, at: np.ndarray, labels: np.ndarray, steps: int = 300,
+        rate: float = 0.05, decay: float = 1e-3) -> FactorizationMachine:
+    """Learn from the known terms of every text and 0/1 labels, by gradient steps on the logistic loss."""
+    n, size = len(labels), len(machine.terms)
     state = np.concatenate([[machine.bias], machine.weights, machine.factors.ravel()])
     mean, spread = np.zeros(len(state)), np.zeros(len(state))
     for step in range(1, steps + 1):
@@ -123,20 +106,48 @@ def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 30
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         rows, terms = distinct(*text_terms(batch["text"]))
-        bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        lists = [terms[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), batch["label"].cast(pa.float64())],
-                                         ["terms", "label"])
+        bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(terms.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([lists, batch["label"].cast(pa.float64())], ["terms", "label"])
+
+
+def _known_terms(machine: FactorizationMachine):
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's known terms as their places in the machine."""
+        for batch in batches:
+            rows = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["terms"]).to_numpy())
+            rows, at = machine.known(rows, batch["terms"].flatten().to_numpy().view(np.uint64))
+            bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(bounds), pa.array(at)), batch["label"]],
+                                             ["at", "label"])
+
+    return known
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
                    text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> FactorizationMachine:
-    """Learn from at most ``sample_texts`` labelled texts; executors hash them, the fit runs on the result."""
+    """Learn from at most ``sample_texts`` labelled texts.
+
+    Executors hash the texts and count their terms.  Only the telling terms, and
+    where they stand, come to the driver, which fits the machine.  Without
+    texts of both kinds there are none, and every text gets the share of toxic
+    labels; so it is with an empty table.  A labelled text that occurs twice
+    counts twice.
+    """
     sample = labelled_sample(documents, labels, label, sample_texts, id_col, text_col) \
-        .mapInArrow(_sample_terms, "terms binary, label double").toArrow()
-    terms = [np.frombuffer(x, np.uint64) for x in sample["terms"].to_pylist()]
-    rows = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
-    return fit(rows, np.concatenate(terms or [np.zeros(0, np.uint64)]), sample["label"].to_numpy())
+        .mapInArrow(_sample_terms, "terms array<long>, label double").checkpoint()
+    toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
+    terms = np.zeros(0, np.uint64)
+    if 0 < toxic < n:
+        terms = np.sort(telling_terms(sample, toxic, n).toArrow()["term"].to_numpy().view(np.uint64))
+    machine = FactorizationMachine(terms, float(np.log((toxic + 1) / (n - toxic + 1))), np.zeros(len(terms)),
+                                   np.random.default_rng(1).normal(0, 0.05, (FACTORS, len(terms))))
+    if not len(terms):
+        return machine
+    found = sample.mapInArrow(_known_terms(machine), "at array<long>, label double").toArrow()
+    at = found["at"].combine_chunks()
+    rows = np.repeat(np.arange(len(at)), pc.list_value_length(at).to_numpy())
+    return fit(machine, rows, at.flatten().to_numpy(), found["label"].to_numpy())
 
 
 def toxicity_score(machine: FactorizationMachine, text: Column | str) -> Column:

@@ -129,6 +129,16 @@ def test_repeated_passages_match_window_sets(docs, none):
     assert phrases.remove_repeated_passages(none).count() == 0
 
 
+def test_words_beyond_the_characters_stay_apart():
+    codes = np.array([0, 1_100_001, 500_000, 7, 1_000_007])
+    text, width = phrases.spelled(codes)
+    words = [text[i:i + width] for i in range(0, len(text), width)]
+    assert width == 2 and len(set(words)) == len(codes)
+    assert {x[0] for x in words}.isdisjoint(x[1] for x in words)
+    text, width = phrases.spelled(np.arange(60_000))
+    assert width == 1 and len(set(text)) == 60_000
+
+
 def test_template_lines_stay_in_their_first_document_only(spark, none):
     texts = ["Printed on 2020-01-02 by us\nkept line one here", "own words stand here\nPrinted on 1999-12-31 by us",
              None, "hi\nhi", "hi", ""]
