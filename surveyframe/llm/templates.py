@@ -1,9 +1,13 @@
 """Boilerplate lines found by a template tree and dropped, with Spark's own functions only.
 
 A line goes down a tree of fixed depth: by its number of words, then by its
-first words, to a branch whose lines are compared word by word.  Positions
-where their words vary are variable fields, equal to any other, and so are words
-with a digit, an address or a path: names, dates and versions hide no template.
+first words, to a branch.  There, lines that many documents repeat as they are
+form a template.  So do many different lines that agree in most words: a
+position where a branch's lines have words of their own is a variable field.
+Two sentences of the same build are no template.
+
+Lines are told apart by digests.  Only branches with enough different lines have
+their words read, and of copies only one.
 """
 
 from __future__ import annotations
@@ -13,28 +17,32 @@ from pyspark.sql import functions as F
 
 # First words that all lines of a branch share.
 DEPTH = 2
-# Share of a branch's different lines that have the same word at a position, if it is no field.
-FIXED = 0.8
-# Lines of fewer words are often plain text, and must stand in so many documents to be templates.
-SHORT_WORDS = 3
-SHORT_DOCUMENTS = 3
+# Documents from which on a line that is repeated as it stands is a template.
+DOCUMENTS = 3
+# Different lines, each from another document, that it takes to see a template with variable fields.
+VARIANTS = 10
+
 SPACES = " \t\r\f\v"
+# Words that hold a digit, an address or a path are fields even at the start of a line.
 FIELD = r"(?<!\S)[^\s\d@/\\]*+[\d@/\\]\S*"
 
 
 def single_spaced(line: Column) -> Column:
     """The line with one space between words and none around them."""
     line = F.btrim(line, F.lit(SPACES))
-    return F.when(line.rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)
+    spaced = line.contains("  ")
+    for space in SPACES[1:]:
+        spaced = spaced | line.contains(space)
+    return F.when(spaced, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)
 
 
-def in_tree(lines: DataFrame) -> DataFrame:
-    """Lines (id, at, line) with masked fields, their number of words and digests of their branch and leaf."""
-    return lines.select("id", "at", single_spaced(F.col("line")).alias("line")).where("line != ''") \
-        .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1) \
-        .select("id", "at", "words", F.regexp_replace("line", FIELD, "<*>").alias("masked")) \
-        .select("id", "at", "words", F.xxhash64("words", F.substring_index("masked", " ", DEPTH)).alias("branch"),
-                F.xxhash64(F.lit("leaf"), "masked").alias("leaf"), "masked")
+def in_tree(texts: DataFrame) -> DataFrame:
+    """Where each line that isn't empty stands (``turn``, ``row``, ``at``), and digests of its branch and of itself."""
+    lines = texts.select("turn", "row", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
+        .select("turn", "row", "at", single_spaced(F.col("line")).alias("line")).where("line != ''")
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    start = F.regexp_replace(F.substring_index("line", " ", DEPTH), FIELD, "<*>")
+    return lines.select("turn", "row", "at", F.xxhash64(words, start).alias("branch"), F.xxhash64("line").alias("leaf"))
 
 
 def _flags(places: str) -> Column:
@@ -44,61 +52,64 @@ def _flags(places: str) -> Column:
                                  lambda gap: F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))))
 
 
-def general_templates(texts: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Leaves (branch, leaf) that fit a more general template of their branch, and its digest.
+def _flagged(places: DataFrame, name: str) -> DataFrame:
+    """Places of each document as flags of its lines."""
+    return places.groupBy("turn", "row").agg(F.sort_array(F.collect_set("at")).alias("places")) \
+        .select("turn", "row", F.size("places").alias(f"n_{name}"), _flags("places").alias(name))
+
+
+def templates_with_fields(texts: DataFrame, lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Leaves (branch, leaf) of templates with variable fields, and where the template starts.
 
-    A template has more fixed words than the first ones, and no fewer than
-    fields; leaves without one meet only their equals.  One line stands for
-    each leaf, and only branches with several leaves are read again.
+    A word is fixed if VARIANTS different lines of the branch have it at the
+    same position.  Lines with the same fixed words form a template if there are
+    as many of them, from as many documents, and they have more fixed words than
+    the first ones and no fewer than fields.
     """
-    mixed = leaves.where(F.col("words") > DEPTH).groupBy("branch") \
-        .agg(F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("size")) \
-        .where("size > 1 and low < high").select("branch")
-    places = leaves.join(mixed, "branch").groupBy(F.col("first").alias("id")) \
-        .agg(F.sort_array(F.collect_list("at")).alias("places")).select("id", _flags("places").alias("chosen"))
-    lines = texts.join(places, "id").select("id", F.posexplode(F.zip_with(
-        F.split("text", "\n"), "chosen", lambda line, chosen: F.when(chosen, line))).alias("at", "line"))
-    words = in_tree(lines.where("line is not null")) \
-        .select("branch", "leaf", F.posexplode(F.split("masked", " ")).alias("position", "word")) \
+    def many(groups: DataFrame, keys: list[str]) -> DataFrame:
+        return groups.groupBy(*keys).agg(F.count("*").alias("variants"), F.count_distinct("first").alias("documents"),
+                                         F.min("first").alias("start")) \
+            .where((F.col("variants") >= VARIANTS) & (F.col("documents") >= VARIANTS)).select(*keys, "start")
+
+    busy = leaves.join(many(leaves, ["branch"]).select("branch"), "branch").select("branch", "leaf", "first").checkpoint()
+    one = lines.join(busy, ["branch", "leaf"]).groupBy("branch", "leaf") \
+        .agg(F.min(F.struct("turn", "row", "at")).alias("place")).select("place.*")
+    read = texts.join(_flagged(one, "chosen"), ["turn", "row"]).select(F.explode(F.zip_with(
+        F.split("text", "\n"), "chosen", lambda line, chosen: F.when(chosen, line))).alias("line")) \
+        .where("line is not null").select(single_spaced(F.col("line")).alias("line"))
+    words = read.select(F.xxhash64("line").alias("leaf"), F.posexplode(F.split("line", " ")).alias("position", "word")) \
+        .join(busy.select("branch", "leaf"), "leaf") \
         .select("branch", "leaf", "position", F.xxhash64("word").alias("word")).checkpoint()
-    fixed = words.groupBy("branch", "position", "word").agg(F.count("*").alias("uses")) \
-        .groupBy("branch", "position").agg(F.max("uses").alias("most"), F.sum("uses").alias("all")) \
-        .where(F.col("most") >= FIXED * F.col("all")).select("branch", "position", F.lit(1).alias("fixed"))
-    return words.join(fixed, ["branch", "position"], "left").groupBy("branch", "leaf").agg(
-        F.bit_xor(F.xxhash64("position", F.when(F.col("fixed") == 1, F.col("word")))).alias("template"),
-        F.count("fixed").alias("n_fixed"), F.count("*").alias("n_words")) \
+    fixed = words.groupBy("branch", "position", "word").agg(F.count_distinct("leaf").alias("uses")) \
+        .where(F.col("uses") >= VARIANTS).withColumn("fixed", F.xxhash64("position", "word")).drop("uses")
+    shapes = words.distinct().join(fixed, ["branch", "position", "word"], "left").groupBy("branch", "leaf") \
+        .agg(F.bit_xor("fixed").alias("template"), F.count("fixed").alias("n_fixed"), F.count("*").alias("n_words")) \
         .where((F.col("n_fixed") > DEPTH) & (2 * F.col("n_fixed") >= F.col("n_words"))) \
-        .select("branch", "leaf", "template")
+        .join(busy, ["branch", "leaf"]).checkpoint()
+    return shapes.join(many(shapes, ["branch", "template"]), ["branch", "template"]).select("branch", "leaf", "start")
 
 
 def drop_template_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template also stands in a document with a smaller id.
 
-    Returns the id, ``n_lines``, ``n_dropped`` and ``kept_text``.  Lines end
-    with a line feed; empty ones always stay, and so do the lines of a template's
-    first document.  Lines of fewer than SHORT_WORDS words are templates from
-    SHORT_DOCUMENTS documents on.  A null text has no lines and stays null; rows
-    without an id are left out; ids must be distinct.
+    Returns the id, ``n_lines``, ``n_dropped`` and ``kept_text``, one row per
+    input row.  Lines end with a line feed; empty ones always stay, and so do
+    those of a template's first document.  A null text has no lines and stays
+    null.  Rows without an id come first; of rows that share an id none is
+    earlier than the others, and a row that is repeated as it is counts once.
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
-        .where("id is not null")
-    lines = in_tree(texts.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))) \
-        .drop("masked").checkpoint()
-    leaves = lines.groupBy("branch", "leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                                 F.min_by("at", "id").alias("at"), F.min("words").alias("words")).checkpoint()
-    common = lines.where(F.col("words") < SHORT_WORDS).select("branch", "leaf", "id").distinct() \
-        .groupBy("branch", "leaf").agg(F.count("*").alias("documents")).where(F.col("documents") >= SHORT_DOCUMENTS)
-    named = leaves.join(general_templates(texts, leaves), ["branch", "leaf"], "left").join(common, ["branch", "leaf"], "left") \
-        .where((F.col("words") >= SHORT_WORDS) | F.col("documents").isNotNull()) \
-        .select("branch", "leaf", "first", "last", F.coalesce("template", "leaf").alias("template")).checkpoint()
-    repeated = named.groupBy("branch", "template").agg(F.min("first").alias("start"), F.max("last").alias("end")) \
-        .where("start < end")
-    known = named.join(repeated, ["branch", "template"]).where("last > start").select("branch", "leaf", "start")
-    places = lines.select("id", "at", "branch", "leaf").join(known, ["branch", "leaf"]).where("id > start") \
-        .groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("places"))
-    dropped = places.select("id", F.size("places").alias("n_dropped"), _flags("places").alias("dropped"))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                             F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("turn"),
+                             F.xxhash64(id_col, text_col).alias("row"))
+    lines = in_tree(texts).checkpoint()
+    leaves = lines.groupBy("branch", "leaf").agg(F.min("turn").alias("first"), F.count_distinct("row").alias("documents")) \
+        .checkpoint()
+    repeated = leaves.where(F.col("documents") >= DOCUMENTS).select("branch", "leaf", F.col("first").alias("start"))
+    known = repeated.union(templates_with_fields(texts, lines, leaves)).groupBy("branch", "leaf") \
+        .agg(F.min("start").alias("start")).checkpoint()
+    dropped = _flagged(lines.join(known, ["branch", "leaf"]).where("turn > start"), "dropped")
     parts = F.split("text", "\n")
-    return texts.join(dropped, "id", "left").select(
+    return texts.join(dropped, ["turn", "row"], "left").select(
         F.col("id").alias(id_col), F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(

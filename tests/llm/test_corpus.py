@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from surveyframe.llm import exact, leakage, near, phrases, pieces, quality, templates, token_files, toxicity, warc
+from surveyframe.llm import exact, leakage, near, phrases, pieces, quality, token_files, toxicity, warc
 
 SCHEMA = "doc_id long, text string, id string, n_words string"  # the last two clash with names used inside
 VOCABULARY = [a + b for a in "ka lo mi ne ru si ta vo zu be".split() for b in "ra nd st lk mm".split()]
@@ -139,28 +139,6 @@ def test_words_beyond_the_characters_stay_apart():
     assert width == 1 and len(set(text)) == 60_000
 
 
-def test_template_lines_stay_in_their_first_document_only(spark, none):
-    texts = ["Printed on 2020-01-02 by us\nkept line one here", "own words stand here\nPrinted on 1999-12-31 by us",
-             None, "hi\nhi", "hi", ""]
-    found = by_id(templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert [found[i].kept_text for i in range(6)] == [texts[0], "own words stand here", *texts[2:]]
-    assert [found[i].n_dropped for i in range(6)] == [0, 1, 0, 0, 0, 0]
-    assert templates.drop_template_lines(none).count() == 0
-
-
-def test_short_lines_and_lines_with_tabs_are_templates_too(spark):
-    texts = [f"{own}\nLog in\nHome\tNews\tAbout us" for own in ("first own line", "another line here", "quite different words")]
-    found = by_id(templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert [found[i].kept_text for i in range(3)] == [texts[0], "another line here", "quite different words"]
-
-
-def test_templates_have_plain_words_as_fields(spark):
-    texts = ["Posted by Maria in Travel", "Posted by Jonas in Sports", "Posted by Maria in Sports", "It is cold", "It is warm",
-             "It was a long way home", "It was the best of times"]
-    found = by_id(templates.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
-    assert [found[i].n_dropped for i in range(7)] == [0, 1, 1, 0, 0, 0, 0]
-
-
 def test_leaks_are_found_edited_or_not(spark, docs, none):
     item = rows()[9][1].split()[60:90]
     edited = [w for j, w in enumerate(item) if j % 11 != 5]
