@@ -74,7 +74,8 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .mapInArrow(chunk_texts, CHUNKED).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     stays = F.max(F.struct("n_points", (-F.col("id")).alias("back"), (-F.col("row")).alias("row_back")))
-    groups = rows.groupBy("recipe").agg(stays.alias("stays"), F.count("*").alias("group_size"))
+    # Stored first, so that the join deals its rows anew and can split a large group of copies.
+    groups = rows.groupBy("recipe").agg(stays.alias("stays"), F.count("*").alias("group_size")).checkpoint()
     return rows.join(groups, "recipe").select(
         F.col("id").alias(id_col), (-F.col("stays.back")).alias("keep_id"), "group_size",
         (F.col("row") == -F.col("stays.row_back")).alias("kept"), "text_sha256")
