@@ -22,6 +22,9 @@ DOCUMENTS = 3
 # Different lines, each from another document, that it takes to see a template with variable fields.
 VARIANTS = 10
 
+# What may be sent to every task at once; larger tables meet the texts in a shuffle.
+SENT_BYTES = 16 << 20
+
 SPACES = " \t\r\f\v"
 # Words that hold a digit, an address or a path are fields even at the start of a line.
 FIELD = r"(?<!\S)[^\s\d@/\\]*+[\d@/\\]\S*"
@@ -74,7 +77,10 @@ def templates_with_fields(texts: DataFrame, lines: DataFrame, leaves: DataFrame)
     busy = leaves.join(many(leaves, ["branch"]).select("branch"), "branch").select("branch", "leaf", "first").checkpoint()
     one = lines.join(busy, ["branch", "leaf"]).groupBy("branch", "leaf") \
         .agg(F.min(F.struct("turn", "row", "at")).alias("place")).select("place.*")
-    read = texts.join(_flagged(one, "chosen"), ["turn", "row"]).select(F.explode(F.zip_with(
+    chosen = _flagged(one, "chosen").checkpoint()
+    if (chosen.agg(F.sum(F.size("chosen") + 64)).first()[0] or 0) <= SENT_BYTES:
+        chosen = F.broadcast(chosen)
+    read = texts.join(chosen, ["turn", "row"]).select(F.explode(F.zip_with(
         F.split("text", "\n"), "chosen", lambda line, chosen: F.when(chosen, line))).alias("line")) \
         .where("line is not null").select(single_spaced(F.col("line")).alias("line"))
     words = read.select(F.xxhash64("line").alias("leaf"), F.posexplode(F.split("line", " ")).alias("position", "word")) \
