@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m surveyframe", description="Run one survey job.")
     parser.add_argument("job", help="job name, e.g. usage_share_report or household.tv_count_by_wave")
     parser.add_argument("data", help="folder holding the survey tables (<table>.parquet)")
-    parser.add_argument("--out", help="store the result as a new version of the Parquet table at this path")
+    parser.add_argument("--out", help="write the result as Parquet to this path, where nothing may be yet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     job = find_job(args.job)
@@ -55,9 +55,8 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         spark = build_session()
     result = job(spark, args.data)
     if args.out:
-        from surveyframe.sources.files import write_version
-
-        print(write_version(result, args.out))
+        result.write.parquet(args.out)
+        print(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -274,7 +274,7 @@ def replicate_mean_sums(df: DataFrame, design: Design, variables: Sequence[str],
     """Additive sums behind weighted means, per group and replicate 0..R.
 
     For variable ``i``: ``__num{i}`` = Σ x·s·w, ``__den{i}`` = Σ s·w and
-    ``__nul{i}`` the number of null x; ``__nulw`` counts null weights.  Sums of
+    ``__nul{i}`` the number of null x; ``__sw`` = Σ s·w and ``__nulw`` counts null weights.  Sums of
     disjoint groups add up, so a caller may aggregate by fine integer codes
     and regroup the small result by labels (:func:`regroup_sums`).
     """
@@ -291,7 +291,7 @@ def replicate_mean_sums(df: DataFrame, design: Design, variables: Sequence[str],
     for i in range(len(xs)):
         den = f"sum(CASE WHEN __x{i} IS NOT NULL THEN {w} END)" if na == "drop" else f"sum({w})"
         aggs += [f"sum(__x{i} * {w}) AS __num{i}", f"{den} AS __den{i}", f"count_if(__x{i} IS NULL) AS __nul{i}"]
-    aggs.append(f"count_if({w} IS NULL) AS __nulw")
+    aggs += [f"sum({w}) AS __sw", f"count_if({w} IS NULL) AS __nulw"]
     if count_name:
         aggs.append(f"count(1) AS {ident(count_name)}")
     return _aggregate(rows, [*by, REP], aggs)

@@ -14,6 +14,7 @@ read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,14 @@ from pyspark.sql import types as T
 
 from surveyframe.functions.exprs import ident, sql_string
 from surveyframe.operators.clean import dedupe_copies
-from surveyframe.operators.survey import Design, survey_estimate, survey_mean
+from surveyframe.operators.survey import (
+    Design,
+    means_from_sums,
+    regroup_sums,
+    replicate_mean_sums,
+    replicate_variance,
+    shares_from_sums,
+)
 from surveyframe.plans.building import kept_buildings
 from surveyframe.sources.tables import read_table, register_views
 
@@ -49,58 +57,47 @@ def adhoc_sql_query(spark: SparkSession, sf_dir: str, query: str = HOUSEHOLD_TV_
 ESTIMATE_COLUMNS = ["survey", "variable", "group", "level", "estimate", "se", "lwr", "upr"]
 
 
-def estimate_variable(df: DataFrame, design: Design, variable: str, by: Sequence[str], survey: str = "") -> DataFrame:
-    """One variable through the type dispatch, in a common long layout.
-
-    ``group`` joins the group values with ``' | '`` and ``level`` holds the
-    level of a text variable (null for a mean).
-    """
-    est = survey_estimate(df, design, variable, by)
-    is_text = isinstance(df.schema[variable].dataType, T.StringType)
-    name = "p" if is_text else variable
-    group = f"concat_ws(' | ', {', '.join(f'CAST({ident(k)} AS STRING)' for k in by)})" if by else "''"
-    level = f"CAST({ident(variable)} AS STRING)" if is_text else "CAST(NULL AS STRING)"
-    return est.selectExpr(
-        f"{sql_string(survey)} AS survey", f"{sql_string(variable)} AS variable", f"{group} AS `group`",
-        f"{level} AS level", f"{ident(name)} AS estimate", f"{ident(name + '_se')} AS se",
-        f"{ident(name + '_lwr')} AS lwr", f"{ident(name + '_upr')} AS upr",
-    )
-
-
-def _means_long(sample: DataFrame, design: Design, variables: Sequence[str], by: Sequence[str],
-                survey: str) -> DataFrame:
-    """Means of several numeric or true/false variables from one replicate pass, in the long layout."""
-    est = survey_mean(sample, design, list(variables), by)
+def _long(est: DataFrame, survey: str, by: Sequence[str], names: Sequence[str], level: str | None = None) -> DataFrame:
+    """Estimates ``name``, ``name_se``, .. in the common long layout; ``level`` is the text variable they belong to."""
     group = f"concat_ws(' | ', {', '.join(f'CAST({ident(k)} AS STRING)' for k in by)})" if by else "''"
     parts = ", ".join(
-        f"named_struct('variable', {sql_string(v)}, 'estimate', {ident(v)}, 'se', {ident(v + '_se')}, "
-        f"'lwr', {ident(v + '_lwr')}, 'upr', {ident(v + '_upr')})" for v in variables)
-    return est.selectExpr(f"{sql_string(survey)} AS survey", f"{group} AS `group`",
-                          f"inline(array({parts}))").selectExpr(
-        "survey", "variable", "`group`", "CAST(NULL AS STRING) AS level", "estimate", "se", "lwr", "upr")
+        f"named_struct('variable', {sql_string(level or x)}, 'level', CAST({ident(level) if level else 'NULL'} AS STRING), "
+        f"'estimate', {ident(x)}, 'se', {ident(x + '_se')}, 'lwr', {ident(x + '_lwr')}, 'upr', {ident(x + '_upr')})"
+        for x in names)
+    return est.selectExpr(f"{sql_string(survey)} AS survey", f"{group} AS `group`", f"inline(array({parts}))") \
+        .select(*ESTIMATE_COLUMNS)
 
 
 def estimate_variables(df: DataFrame, variables: Sequence[str], by: Sequence[str], id_col: str | None,
                        weight: str, replicate_prefix: str, survey: str = "") -> DataFrame:
-    """Several variables of one sample through the dispatch, stacked.
+    """Several variables of one sample, stacked: means of numbers and true/false values, shares of text.
+
+    ``group`` joins the group values with ``' | '`` and ``level`` holds the
+    level of a text variable (null for a mean).  Any other type is rejected
+    before data are read.  Copies of a unit id are removed; pass no ``id_col``
+    where ids are unique.
 
-    Copies of a unit id are removed once, on a frame that packs the
-    replicate weights; pass no ``id_col`` where ids are unique.  All
-    numeric and true/false variables share one replicate pass; each text
-    variable gets its own pass for its level shares.
+    The sample is read once: weights are added up by group and text level, and
+    every variable is estimated from these sums.
     """
+    types = {v: df.schema[v].dataType for v in variables}
+    text = [v for v, t in types.items() if isinstance(t, T.StringType)]
+    numeric = [v for v, t in types.items() if isinstance(t, (T.NumericType, T.BooleanType))]
+    if rest := set(variables) - {*text, *numeric}:
+        raise TypeError(f"neither numbers, true/false values nor text: {sorted(rest)}")
     design = Design.from_prefix(df, weight, replicate_prefix)
     sample, design = design.pack(df, [*([id_col] if id_col else []), *variables, *by])
     if id_col is not None:
         sample = dedupe_copies(sample, [id_col])
-    numeric = [v for v in variables if isinstance(df.schema[v].dataType, (T.NumericType, T.BooleanType))]
-    parts = [estimate_variable(sample, design, v, by, survey) for v in variables if v not in numeric]
+    sums = replicate_mean_sums(sample, design, numeric, [*by, *text]).checkpoint()
+    parts = []
     if numeric:
-        parts.insert(0, _means_long(sample, design, numeric, by, survey))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        means = means_from_sums(regroup_sums(sums, by), numeric, by)
+        parts.append(_long(replicate_variance(means, by, numeric, design), survey, by, numeric))
+    for v in text:
+        shares = shares_from_sums(regroup_sums(sums, by, extra=[v]), v, by)
+        parts.append(_long(replicate_variance(shares, [*by, v], ["p"], design), survey, by, ["p"], level=v))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def survey_estimate_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:

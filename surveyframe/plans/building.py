@@ -43,17 +43,13 @@ from surveyframe.operators.survey import (
 )
 from surveyframe.operators.summarize import missing_counts
 from surveyframe.plans.common import fresh_path, snake_name, write_result
-from surveyframe.session import job_path
 from surveyframe.sources.files import (
     extract_columns,
     extract_columns_long,
-    latest_version,
-    materialize_once,
-    path_exists,
     scan_delimited,
     sink_delimited,
-    write_version,
 )
+from surveyframe.sources.stored import job_table, materialize_once, new_folder, show_folder
 from surveyframe.sources.tables import BUILDING_REPLICATES, BUILDING_UNITS, read_table, require_replicates
 
 # Building activity codes (PBA) studied by the usage report: offices, labs,
@@ -401,10 +397,10 @@ def clean_building_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def building_clean_cache(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Build the clean table once at a fixed path; later runs read it instead of recomputing."""
-    path = path or job_path(spark, "building_clean_cache", sf_dir) + "/table"
-    return materialize_once(spark, path, lambda: clean_building_table(spark, sf_dir))
+def building_clean_cache(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Build the clean table once under a fixed name; later runs read it instead of recomputing."""
+    return materialize_once(spark, table or job_table("building_clean_cache", sf_dir),
+                            lambda: clean_building_table(spark, sf_dir))
 
 
 def building_csv_roundtrip(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
@@ -459,30 +455,27 @@ def validate_buildings(units: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def building_ingest(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+def building_ingest(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Validate, normalize and pack building rows; quarantine rejects with a reason.
 
-    One pass writes a new version of a table partitioned by ``status``:
-    ``status=accepted`` is the clean building table and ``status=rejected``
-    the quarantine, raw code text and reason included.  A rerun writes the
-    next version, which replaces the earlier one for every reader, so rows
-    are never appended twice.
+    One pass writes accepted and rejected rows to two folders.  The first is
+    the clean building table, the second its quarantine (``<table>_rejected``),
+    with the raw code text and the reason.  A rerun replaces both.
     """
-    path = path or job_path(spark, "building_ingest", sf_dir)
+    table = table or job_table("building_ingest", sf_dir)
     units = read_table(spark, sf_dir, "building_units")
     checked = validate_buildings(units, load_codebook(spark, sf_dir))
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    version = write_version(checked.withColumn("status", status), path + "/buildings", partition_by=["status"])
-    accepted = version + "/status=accepted"
-    if not path_exists(spark, accepted):
-        return spark.createDataFrame([], checked.select(*INGEST_COLUMNS).schema)
-    return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
+    folder = new_folder(spark, table)
+    checked.withColumn("status", status).write.partitionBy("status").parquet(folder)
+    show_folder(spark, table, f"{folder}/status=accepted", checked.select(*INGEST_COLUMNS).schema)
+    show_folder(spark, f"{table}_rejected", f"{folder}/status=rejected", checked.schema)
+    return spark.table(table)
 
 
-def building_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Rows that the latest ingest at ``path`` rejected, with their reasons."""
-    version = latest_version(spark, path + "/buildings")
-    return spark.read.parquet(version + "/status=rejected")
+def building_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rows that the latest ingest into a table rejected, with their reasons."""
+    return spark.table(f"{table}_rejected")
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

@@ -8,19 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyframe.session import job_path
-from surveyframe.sources.files import write_version
+from surveyframe.sources.stored import job_table, store_table
 
 
 def write_result(spark: SparkSession, df: DataFrame, job: str, source: str, path: str | None = None) -> DataFrame:
-    """Write a job's result as a new version of its Parquet table and read that version back.
+    """Store a job's result and read it back.
 
-    ``path`` defaults to the job's folder under the shared checkpoint folder,
-    keyed by the input location.  Readers of the table take the newest
-    complete version (see :func:`surveyframe.sources.files.read_latest`);
-    earlier versions are left in place.
+    It replaces the job's table for the input folder, or goes to ``path``, where
+    nothing may be yet.
     """
-    path = path or job_path(spark, job, source) + "/result"
-    return spark.read.parquet(write_version(df, path))
+    if path is None:
+        return store_table(df, job_table(job, source))
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fresh_path(spark: SparkSession, job: str, source: str) -> str:

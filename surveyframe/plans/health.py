@@ -23,8 +23,7 @@ from surveyframe.operators.tables import (
     stack_variables,
 )
 from surveyframe.plans.common import write_result
-from surveyframe.session import job_path
-from surveyframe.sources.files import write_version
+from surveyframe.sources.stored import job_table, store_table
 from surveyframe.sources.tables import read_table
 
 # Gender codes of the screening file.
@@ -121,13 +120,21 @@ def exam_balance_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return balance_table(counts, tests, "var", "level", list(OUTCOMES))
 
 
+def exam_balance_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Balance table of exam completion across screening cohorts, with a p-value on the first one's row."""
+    persons = build_cohort(read_table(spark, sf_dir, "screening_persons"), read_table(spark, sf_dir, "screening_exams"))
+    counts = crosstab_counts(persons.selectExpr("'cohort' AS var", "cohort", "ohx"), ["var", "cohort"], "ohx", list(OUTCOMES))
+    tests = chi_squared_test(counts, ["var"], "cohort", list(OUTCOMES))
+    return balance_table(counts, tests, "var", "cohort", list(OUTCOMES)).drop("var")
+
+
 def exam_multiway_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Persons by age band, gender and college with one count column per exam status."""
     return multiway_counts(cohort(spark, sf_dir), ["under_20", "gender", "college"], "ohx", list(OUTCOMES))
 
 
 def exam_join_audit(spark: SparkSession, sf_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Audit of dental records against persons; orphan records are written to a quarantine folder."""
+    """Audit of dental records against persons; orphan records are stored in a quarantine table."""
     demo = read_table(spark, sf_dir, "health_demo").selectExpr("seqn", "ridstatr")
     dental = read_table(spark, sf_dir, "health_dental")
     distinct_rows = grouped_sql(dental, ["seqn", "ohddests"], ["count(1) AS __copies"])
@@ -143,8 +150,8 @@ def exam_join_audit(spark: SparkSession, sf_dir: str, quarantine: str | None = N
         "CAST(coalesce(sum(__rows - __records), 0) AS BIGINT) AS copies",
         f"CAST(coalesce(sum(CASE WHEN NOT {person} THEN __records END), 0) AS BIGINT) AS orphan_records",
     ])
-    folder = quarantine or job_path(spark, "exam_join_audit", sf_dir) + "/orphan_dental_records"
-    write_version(distinct_rows.selectExpr("seqn", "ohddests").join(demo, "seqn", "left_anti"), folder)
+    store_table(distinct_rows.selectExpr("seqn", "ohddests").join(demo, "seqn", "left_anti"),
+                quarantine or job_table("orphan_dental_records", sf_dir))
     return write_result(spark, audit, "exam_join_audit", sf_dir)
 
 

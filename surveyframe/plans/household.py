@@ -16,7 +16,7 @@ import datetime as dt
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import clamp, grouped_sql, ident, nullify_negative, quoted, sql_string
@@ -36,8 +36,8 @@ from surveyframe.operators.survey import (
     wave_difference,
 )
 from surveyframe.plans.common import write_result
-from surveyframe.session import job_path
-from surveyframe.sources.files import latest_version, read_latest, write_version
+from surveyframe.session import shared_dir
+from surveyframe.sources.stored import job_table, store_table, stored_table
 from surveyframe.sources.tables import HOUSEHOLD_REPLICATES, read_table, require_replicates
 
 log = logging.getLogger(__name__)
@@ -296,47 +296,41 @@ def clean_households(units: DataFrame) -> DataFrame:
     return dedupe_copies(rows, ["id"])
 
 
-def read_household_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest complete version of an upserted household table, or None."""
-    return read_latest(spark, table)
-
-
 def upsert_households(spark: SparkSession, delivery: DataFrame, table: str) -> DataFrame:
     """Merge a cleaned delivery into the household table by id; a repeat adds no rows.
 
-    Each upsert writes a new complete version (``v=000001``, ``v=000002``, ...)
-    holding the delivery's rows plus the earlier rows whose id the delivery
-    does not carry; readers take the newest version with a commit marker, so
-    an interrupted upsert never shows.  The merge is one full outer join on
-    id that prefers the delivery's row, so each side is read once.
+    The table then holds the delivery's rows and the earlier ones whose id the
+    delivery lacks: one full outer join that prefers the delivery's row, so each
+    side is read once.
     """
-    current = latest_version(spark, table)
-    merged = delivery
-    if current:
-        old = spark.read.parquet(current).select(*delivery.columns)
+    old, merged = stored_table(spark, table), delivery
+    if old is not None:
         payload = [c for c in delivery.columns if c != "id"]
-        new_rows = delivery.select("id", F.struct(*payload).alias("__new"))
-        old_rows = old.select("id", F.struct(*payload).alias("__old"))
-        both = new_rows.join(old_rows, "id", "full_outer")
-        pick = F.when(F.col("__new").isNotNull(), F.col("__new")).otherwise(F.col("__old"))
-        merged = both.select("id", pick.alias("__row")).select("id", "__row.*")
-    return spark.read.parquet(write_version(merged, table))
+        both = delivery.select("id", F.struct(*payload).alias("__new")) \
+            .join(old.select("id", F.struct(*payload).alias("__old")), "id", "full_outer")
+        merged = both.select("id", F.coalesce("__new", "__old").alias("__row")).select("id", "__row.*")
+    return store_table(merged, table)
+
+
+def ingest_reports(spark: SparkSession, table: str) -> str:
+    """Folder of the JSON reports of all deliveries to a table."""
+    return f"{shared_dir(spark)}/reports/{table}"
 
 
 def household_ingest(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Clean a delivery of household rows and upsert it into the household table.
 
-    Each run appends a one-row report (input rows, distinct households,
-    copies dropped, table version) to ``<table>_reports`` as JSON.
+    Each run adds a one-row report (input rows, distinct households and copies
+    dropped), counted while the delivery is read.
     """
-    units = read_table(spark, sf_dir, "household_units")
-    table = table or job_path(spark, "household_ingest", sf_dir) + "/households"
-    stats = units.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")).first()
-    report = {"rows": stats["rows"], "households": stats["ids"], "copies_dropped": stats["rows"] - stats["ids"]}
-    out = upsert_households(spark, clean_households(units), table)
-    report["version"] = int(latest_version(spark, table).rsplit("=", 1)[1])
+    table = table or job_table("household_ingest", sf_dir)
+    delivered, cleaned = Observation(), Observation()
+    units = read_table(spark, sf_dir, "household_units").observe(delivered, F.count(F.lit(1)).alias("rows"))
+    out = upsert_households(spark, clean_households(units).observe(cleaned, F.count(F.lit(1)).alias("households")), table)
+    report = delivered.get | cleaned.get
+    report["copies_dropped"] = report["rows"] - report["households"]
     log.info("household ingest: %s", json.dumps(report))
-    spark.createDataFrame([report]).coalesce(1).write.mode("append").json(table + "_reports")
+    spark.createDataFrame([report]).coalesce(1).write.mode("append").json(ingest_reports(spark, table))
     return out.select(*INGEST_COLUMNS)
 
 

@@ -1,16 +1,13 @@
-"""Table sources and sinks: Parquet survey tables, delimited text, build-once tables."""
+"""Table sources and sinks: Parquet survey tables, delimited text, stored tables."""
 
 from surveyframe.sources.files import (
     extract_columns,
     extract_columns_long,
-    latest_version,
-    materialize_once,
-    read_latest,
     scan_delimited,
     select_matching,
     sink_delimited,
-    write_version,
 )
+from surveyframe.sources.stored import materialize_once, store_table, stored_table
 from surveyframe.sources.tables import (
     BUILDING_REPLICATES,
     HOUSEHOLD_REPLICATES,
@@ -28,9 +25,7 @@ __all__ = [
     "SCHEMAS",
     "extract_columns",
     "extract_columns_long",
-    "latest_version",
     "materialize_once",
-    "read_latest",
     "numbered_columns",
     "read_table",
     "register_views",
@@ -38,6 +33,7 @@ __all__ = [
     "scan_delimited",
     "select_matching",
     "sink_delimited",
+    "store_table",
+    "stored_table",
     "table_path",
-    "write_version",
 ]

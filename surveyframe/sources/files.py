@@ -1,4 +1,4 @@
-"""Delimited text in and out, build-once tables and column extraction.
+"""Delimited text in and out, and column extraction.
 
 Survey files are exchanged as headed delimited text with ``NA`` for missing
 values.  Writers and readers here keep that convention and always read back
@@ -98,81 +98,6 @@ def scan_delimited(
     return rows.select([_unescaped(f) for f in rows.schema]) if escaped else rows
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _versions(spark: SparkSession, base: str) -> tuple[int, int]:
-    """Highest version number present under ``base`` and highest complete one (0 when none)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return 0, 0
-    highest = complete = 0
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            highest = max(highest, n)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                complete = max(complete, n)
-    return highest, complete
-
-
-def version_path(base: str, n: int) -> str:
-    return f"{base.rstrip('/')}/v={n:06d}"
-
-
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Folder of the newest complete version of the table at ``base``, or None."""
-    _, complete = _versions(spark, base)
-    return version_path(base, complete) if complete else None
-
-
-def read_latest(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
-    """The newest complete version of the table at ``base``, or None when there is none."""
-    path = latest_version(spark, base)
-    return spark.read.format(fmt).load(path) if path else None
-
-
-def write_version(df: DataFrame, base: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder under ``base`` and return its path.
-
-    Versions are numbered ``v=000001``, ``v=000002``, ...; a new version gets
-    a number above every existing folder, complete or not, and nothing
-    existing is removed.  Spark writes the commit marker last, so readers of
-    :func:`read_latest` never see a version that is still being written or
-    whose writer stopped midway.  Rerunning a job therefore replaces its
-    table for every reader without deleting the earlier run's files.
-    """
-    highest, _ = _versions(df.sparkSession, base)
-    target = version_path(base, highest + 1)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    return target
-
-
-def materialize_once(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
-    """Return the table at ``path``, building it with ``build()`` only if no complete version exists.
-
-    Completeness is judged by the commit marker that Spark writes last, so a
-    run stopped midway leaves a version that later runs ignore; they build a
-    new version beside it.  Later runs read the stored table instead of
-    recomputing it.
-    """
-    stored = read_latest(spark, path, fmt)
-    if stored is not None:
-        return stored
-    return spark.read.format(fmt).load(write_version(build(), path, fmt))
-
-
 def select_matching(df: DataFrame, pattern: str, keep: list[str] | None = None) -> list[str]:
     """Column names that match ``pattern`` as a whole (case-sensitive), in file order."""
     rx = re.compile(pattern)

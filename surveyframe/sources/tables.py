@@ -77,6 +77,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "household_units": HOUSEHOLD_UNITS,
     "health_demo": HEALTH_DEMO,
     "health_dental": HEALTH_DENTAL,
+    "screening_persons": HEALTH_DEMO,
+    "screening_exams": HEALTH_DENTAL,
     "batting_stints": BATTING_STINTS,
     "tree_growth": TREE_GROWTH,
 }

@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import uuid
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["building_units", "building_codebook", "household_units", "health_demo", "health_dental",
-          "batting_stints", "tree_growth"]
+          "batting_stints", "tree_growth", "screening_persons", "screening_exams"]
 
 
 def data_root() -> str:
@@ -62,6 +63,12 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="surveyframe-run-")
 
 
+@pytest.fixture
+def table() -> str:
+    """Name of a table that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

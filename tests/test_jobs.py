@@ -9,9 +9,11 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from surveyframe.functions.exprs import chi_squared_sf
+from surveyframe.operators.survey import survey_estimate
 from surveyframe.plans import adhoc, building, health, household
 from surveyframe.plans.common import snake_name
-from surveyframe.sources.files import materialize_once
+from surveyframe.sources.stored import materialize_once
 from surveyframe.sources.tables import read_table
 from surveyframe.streaming import household as household_stream
 from tests.conftest import canonical
@@ -81,10 +83,10 @@ def test_interval_series_stacks_both_reports(spark, sf001):
     assert not series
 
 
-def test_building_ingest_accounts_for_every_row(spark, odd, scratch):
+def test_building_ingest_accounts_for_every_row(spark, odd, table):
     units = read_table(spark, odd, "building_units")
-    accepted = building.building_ingest(spark, odd, path=scratch)
-    rejected = building.building_quarantine(spark, scratch)
+    accepted = building.building_ingest(spark, odd, table=table)
+    rejected = building.building_quarantine(spark, table)
     n_accepted = accepted.count()
     assert n_accepted + rejected.count() == units.count()
     assert accepted.columns == building.INGEST_COLUMNS
@@ -94,8 +96,8 @@ def test_building_ingest_accounts_for_every_row(spark, odd, scratch):
     bad = {r["reason"] for r in rejected.collect()}
     assert bad <= {"pba missing", "pba not an integer", "pba not in codebook", "finalwt missing or negative",
                    "replicate weight missing or negative", "wkhrs outside 0..168"}
-    again = building.building_ingest(spark, odd, path=scratch)
-    assert again.count() == n_accepted
+    again = building.building_ingest(spark, odd, table=table)
+    assert again.count() == spark.table(table).count() == n_accepted
 
 
 def test_building_ingest_rejects_bad_rows(spark, sf0001):
@@ -113,23 +115,22 @@ def test_building_ingest_rejects_bad_rows(spark, sf0001):
                        ids[2]: "replicate weight missing or negative", ids[3]: "wkhrs outside 0..168"}
 
 
-def test_clean_cache_builds_once(spark, sf001, scratch):
-    path = os.path.join(scratch, "cache")
-    first = building.building_clean_cache(spark, sf001, path=path)
+def test_clean_cache_builds_once(spark, sf001, table):
+    first = building.building_clean_cache(spark, sf001, table=table)
     assert first.columns == ["pubid", "division", "activity", "sqft", "share_of_week", "finalwt", "rep_weights"]
     calls = []
-    second = materialize_once(spark, path, lambda: calls.append(1))
+    second = materialize_once(spark, table, lambda: calls.append(1))
     assert not calls and sorted(second.collect()) == sorted(first.collect())
 
 
-def test_clean_cache_ignores_an_unfinished_table(spark, sf001, scratch):
-    path = os.path.join(scratch, "cache")
-    unfinished = os.path.join(path, "v=000001")
-    building.clean_building_table(spark, sf001).limit(3).write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    rebuilt = building.building_clean_cache(spark, sf001, path=path)
+def test_clean_cache_ignores_a_build_that_stopped(spark, sf001, table):
+    def stopped():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        materialize_once(spark, table, stopped)
+    rebuilt = building.building_clean_cache(spark, sf001, table=table)
     assert rebuilt.count() == building.clean_building_table(spark, sf001).count()
-    assert os.path.exists(unfinished)
 
 
 def test_csv_round_trip_loses_nothing(spark, odd, scratch):
@@ -169,19 +170,17 @@ def test_hours_quantiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_household_ingest_upserts(spark, odd, scratch):
-    table = os.path.join(scratch, "households")
+def test_household_ingest_upserts(spark, odd, table):
     first = household.household_ingest(spark, odd, table=table)
     ids = read_table(spark, odd, "household_units").select("id").distinct().count()
     assert first.count() == ids and first.select("id").distinct().count() == ids
     assert first.where((F.col("temphome") < 0) | (F.col("tempgone") < 0) | (F.col("tempnite") < 0)).count() == 0
     again = household.household_ingest(spark, odd, table=table)
-    assert again.count() == ids
-    assert household.read_household_table(spark, table).count() == ids
+    assert again.count() == spark.table(table).count() == ids
     assert sorted(again.collect()) == sorted(first.collect())
     rows = read_table(spark, odd, "household_units").count()
-    reports = spark.read.json(table + "_reports").orderBy("version").collect()
-    assert [r["version"] for r in reports] == [1, 2]
+    reports = spark.read.json(household.ingest_reports(spark, table)).collect()
+    assert len(reports) == 2
     assert all(r["copies_dropped"] == rows - ids and r["households"] == ids for r in reports)
 
 
@@ -228,6 +227,26 @@ def test_balance_table_matches_counts_and_tests(spark, sf001):
         assert table[(r["var"], r["level"])]["p"] == want
 
 
+def test_balance_by_cohort_counts_persons(spark, odd):
+    exams = {r.seqn for r in read_table(spark, odd, "screening_exams").collect() if r.ohddests == 1}
+    cohorts = {}
+    for r in read_table(spark, odd, "screening_persons").where("ridstatr = 2").collect():
+        cohorts.setdefault(r.seqn // 10_000, []).append(r.seqn in exams)
+    counts = {c: (sum(x), len(x) - sum(x)) for c, x in cohorts.items()}
+    n = sum(map(sum, counts.values()))
+    totals = [sum(x[i] for x in counts.values()) for i in (0, 1)]
+    statistic = sum((x[i] - sum(x) * totals[i] / n) ** 2 / (sum(x) * totals[i] / n) for x in counts.values() for i in (0, 1))
+    p = spark.range(1).select(chi_squared_sf(F.lit(statistic), F.lit(len(counts) - 1))).first()[0]
+    table = {r["cohort"]: r for r in health.exam_balance_by_cohort(spark, odd).collect()}
+    assert table.keys() == counts.keys() and len(counts) > 2
+    for cohort, cells in counts.items():
+        width = max(len(f"{x:,}") for x in cells)
+        for name, x in zip(("complete", "missing"), cells):
+            share = Decimal(repr(100.0 * x / sum(cells))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            assert table[cohort][name] == f"{str(share):>4} ({x:>{width},})"
+        assert table[cohort]["p"] == ("" if cohort != min(counts) else "p < 0.001" if p < 0.001 else f"p = {text3(p)}")
+
+
 def text3(x):
     return str(Decimal(repr(x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
 
@@ -239,10 +258,9 @@ def test_chi_squared_p_values_match_statistic(spark, sf001):
             assert math.isclose(r["p_value"], math.erfc(math.sqrt(r["statistic"] / 2)), rel_tol=1e-9)
 
 
-def test_streams_restart_without_double_counting(spark, odd, scratch):
-    root = os.path.join(scratch, "means")
-    first = household_stream.household_stream_division_means(spark, odd, root=root).collect()
-    again = household_stream.household_stream_division_means(spark, odd, root=root).collect()
+def test_streams_restart_without_double_counting(spark, odd, table):
+    first = household_stream.household_stream_division_means(spark, odd, table=table).collect()
+    again = household_stream.household_stream_division_means(spark, odd, table=table).collect()
     assert sorted(first) == sorted(again)
     batch = household.distinct_households(read_table(spark, odd, "household_units"), ["wave", "division"],
                                           with_weights=False)
@@ -256,10 +274,27 @@ def test_dispatch_job_layout(spark, sf0001):
     assert ("tv_type", False) in kinds and ("tv_n", True) in kinds and ("heated", True) in kinds
 
 
-def test_upsert_replaces_changed_rows_and_adds_new_ones(spark, scratch):
-    table = os.path.join(scratch, "table")
+def test_dispatch_gives_the_estimates_of_each_variable(spark, odd):
+    found = adhoc.survey_estimate_dispatch(spark, odd).collect()
+    means = {(r["variable"], r["group"]): r for r in found if r["variable"] != "tv_type"}
+    shares = {(r["group"], r["level"]): r for r in found if r["variable"] == "tv_type"}
+    sample, design = household._sample(spark, odd, ["wave", "tv_n", "heathome", "tv_type"])
+    sample = sample.withColumn("heated", F.expr("heathome = 1"))
+    for v in ("tv_n", "heated"):
+        for r in survey_estimate(sample, design, v, ["wave"]).collect():
+            own = means.pop((v, str(r["wave"])))
+            assert list(own[4:]) == pytest.approx([r[v], r[f"{v}_se"], r[f"{v}_lwr"], r[f"{v}_upr"]], rel=1e-9)
+    for r in survey_estimate(sample, design, "tv_type", ["wave"]).collect():
+        own = shares.pop((str(r["wave"]), r["tv_type"]))
+        assert list(own[4:]) == pytest.approx([r["p"], r["p_se"], r["p_lwr"], r["p_upr"]], rel=1e-9)
+    assert not shares and {v for v, _ in means} == {"share_of_week"}
+    with pytest.raises(TypeError, match="received_at"):
+        adhoc.estimate_variables(read_table(spark, odd, "household_units"), ["received_at"], [], "id", "nweight", "brrwt")
+
+
+def test_upsert_replaces_changed_rows_and_adds_new_ones(spark, table):
     schema = "id long, tv_n double, tv_type string"
     household.upsert_households(spark, spark.createDataFrame([(1, 1.0, "Tube"), (2, 2.0, None)], schema), table)
     household.upsert_households(spark, spark.createDataFrame([(2, 5.0, "Plasma"), (3, 0.0, None)], schema), table)
-    got = sorted(tuple(r) for r in household.read_household_table(spark, table).collect())
+    got = sorted(tuple(r) for r in spark.table(table).collect())
     assert got == [(1, 1.0, "Tube"), (2, 5.0, "Plasma"), (3, 0.0, None)]

@@ -160,22 +160,23 @@ def test_interval_table_enrich_join_and_small_helpers(spark):
     assert ages == ["<20", "20+", None]
 
 
-def test_versioned_tables_never_delete_and_skip_unfinished_versions(spark, scratch):
-    from surveyframe.sources.files import latest_version, read_latest, write_version
-
-    base = os.path.join(scratch, "table")
-    assert read_latest(spark, base) is None
-    first = write_version(spark.createDataFrame([(1,)], "x int"), base)
-    second = write_version(spark.createDataFrame([(2,)], "x int"), base)
-    assert first.endswith("v=000001") and second.endswith("v=000002")
-    assert [r["x"] for r in read_latest(spark, base).collect()] == [2]
-    unfinished = os.path.join(base, "v=000003")
-    spark.createDataFrame([(3,)], "x int").write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    assert latest_version(spark, base).endswith("v=000002")
-    third = write_version(spark.createDataFrame([(4,)], "x int"), base)
-    assert third.endswith("v=000004") and [r["x"] for r in read_latest(spark, base).collect()] == [4]
-    assert all(os.path.exists(os.path.join(base, f"v=00000{i}")) for i in range(1, 5))
+def test_stored_tables_show_the_latest_complete_run(spark, monkeypatch):
+    from surveyframe.sources import stored
+
+    table = f"stored_{os.getpid()}"
+    assert stored.stored_table(spark, table) is None
+    first = stored.store_table(spark.createDataFrame([(1, "a")], "x int, y string"), table)
+    second = stored.store_table(spark.createDataFrame([(2, "b"), (3, None)], "x int, y string"), table, {"k": "it's"})
+    assert sorted(r["x"] for r in spark.table(table).collect()) == [2, 3]
+    assert [r["x"] for r in first.collect()] == [1] and second.count() == 2
+    assert stored.table_property(spark, table, "k") == "it's"
+    with monkeypatch.context() as patch:  # a run that stops before its files are complete changes nothing
+        patch.setattr(stored, "show_folder", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        try:
+            stored.store_table(spark.createDataFrame([(4, "c")], "x int, y string"), table)
+        except KeyboardInterrupt:
+            pass
+    assert sorted(r["x"] for r in spark.table(table).collect()) == [2, 3]
 
 
 def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
@@ -189,5 +190,5 @@ def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
         find_job("no_such_job")
     out = os.path.join(scratch, "result")
     main(["batting_max_hbp", sf0001, "--out", out], spark=spark)
-    assert capsys.readouterr().out.strip().endswith("v=000001")
-    assert spark.read.parquet(os.path.join(out, "v=000001")).columns == ["max_hbp"]
+    assert capsys.readouterr().out.strip() == out
+    assert spark.read.parquet(out).columns == ["max_hbp"]
