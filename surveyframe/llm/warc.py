@@ -2,8 +2,10 @@
 
 Every record is a gzip member of its own.  The writer lists the files of
 successful tasks in a manifest, so parts of failed or repeated attempts are
-never read.  The reader plans one partition for each file, parses headers
-first, and passes over the payloads of records that a filter rules out.
+never read, and keeps beside each file where its records start.  The reader plans
+one partition for each file and parses headers first.  Payloads that a filter
+rules out, or that nobody asked for, are not even unpacked; in archives from
+elsewhere, which have no list of starts, they are passed over.
 """
 
 from __future__ import annotations
@@ -11,14 +13,17 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import IO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +47,8 @@ ARROW = pa.schema([(name, pa.string()) for name in FIELDS] + [("payload_bytes",
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 256 << 20
 BATCH_BYTES = 8 << 20
+# What is added to an archive's name for the file that says where its records start and end.
+EDGES = ".edges"
 
 
 def located(path: str) -> tuple[fs.FileSystem, str]:
@@ -51,6 +58,16 @@ def located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """A new folder as a URI that names its file system.
+
+    A path alone means the cluster's file system to Spark, and a machine's own
+    disk to Python, so Spark says where it puts a first file.
+    """
+    spark.range(1).write.parquet(f"{folder}/place")
+    return spark.read.parquet(f"{folder}/place").inputFiles()[0].rsplit("/place/", 1)[0]
+
+
 def digest_text(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -86,19 +103,24 @@ class WarcWriter(DataSourceArrowWriter):
         where, root = located(self.path)
         where.create_dir(root, recursive=True)
         files: list[str] = []
-        out, size = None, 0
+        out, edges = None, [0]
+
+        def close() -> None:
+            if out is not None:
+                out.close()
+                with where.open_output_stream(f"{root}/{files[-1]}{EDGES}", compression=None) as index:
+                    index.write(np.array(edges, "<i8").tobytes())
+
         for batch in iterator:
             for i in range(batch.num_rows):
-                if out is None or size >= FILE_BYTES:
-                    if out is not None:
-                        out.close()
+                if out is None or edges[-1] >= FILE_BYTES:
+                    close()
                     files.append(f"records-{uuid.uuid4().hex}.warc.gz")
-                    out, size = where.open_output_stream(f"{root}/{files[-1]}", compression=None), 0
+                    out, edges = where.open_output_stream(f"{root}/{files[-1]}", compression=None), [0]
                 record = record_bytes({name: batch[name][i].as_py() for name in batch.schema.names}, self.date)
                 out.write(record)
-                size += len(record)
-        if out is not None:
-            out.close()
+                edges.append(edges[-1] + len(record))
+        close()
         return Written(files)
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -152,32 +174,53 @@ class WarcReader(DataSourceReader):
             names = [f"{root}/{f}" for m in manifests for f in json.loads(where.open_input_stream(m).read())]
         return [WarcFile(x) for x in sorted(names) if re.search(r"\.warc(\.gz)?$", x)] or [WarcFile("")]
 
+    def streams(self, where: fs.FileSystem, path: str) -> Iterator[tuple[IO[bytes], bool]]:
+        """A stream for each record where their starts are known, else one for all; and which of the two it is."""
+        if where.get_file_info(path + EDGES).type != fs.FileType.File:
+            with where.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw:
+                yield (gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw), False
+            return
+        with where.open_input_stream(path + EDGES, compression=None) as index:
+            edges = np.frombuffer(index.read(), "<i8")
+        with where.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw:
+            for size in np.diff(edges).tolist():
+                yield gzip.GzipFile(fileobj=io.BytesIO(raw.read(size))), True
+
+    def records(self, stream: IO[bytes], alone: bool) -> Iterator[dict]:
+        """Wanted records of a stream; one that is alone ends where nothing more of it is asked for."""
+        while version := stream.readline():
+            if not version.strip():
+                continue
+            fields = parse_fields(read_head(stream))
+            left = int(fields.get("content-length") or 0)
+            if any(fields.get(name) not in values for name, values in self.wanted):
+                if alone:
+                    return
+                stream.read(left)
+                continue
+            row = {name: fields.get(field) for name, field in FIELDS.items()}
+            row |= {"payload_bytes": left, "payload": None}
+            if "application/http" in fields.get("content-type", ""):
+                lines = read_head(stream)
+                left -= sum(map(len, lines)) + 2
+                row["payload_bytes"] = int(parse_fields(lines).get("content-length", left))
+            unpacked = self.payload and row["record_type"] != "revisit"
+            if unpacked or not alone:
+                body = stream.read(left)
+                row["payload"] = body if unpacked else None
+            yield row
+            if alone:
+                return
+
     def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
         where, _ = located(self.path)
         rows, size = [], 0
-        with where.open_input_stream(partition.path, compression=None, buffer_size=1 << 20) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
-            while version := stream.readline():
-                if not version.strip():
-                    continue
-                fields = parse_fields(read_head(stream))
-                left = int(fields["content-length"])
-                if any(fields.get(name) not in values for name, values in self.wanted):
-                    stream.read(left)
-                    continue
-                row = {name: fields.get(field) for name, field in FIELDS.items()}
-                row |= {"payload_bytes": left, "payload": None}
-                if "application/http" in fields.get("content-type", ""):
-                    lines = read_head(stream)
-                    left -= sum(map(len, lines)) + 2
-                    row["payload_bytes"] = int(parse_fields(lines).get("content-length", left))
-                body = stream.read(left)
-                if self.payload and row["record_type"] != "revisit":
-                    row["payload"] = body
-                    size += left
+        for stream, alone in self.streams(where, partition.path):
+            for row in self.records(stream, alone):
                 rows.append(row)
+                size += len(row["payload"] or b"")
                 if size >= BATCH_BYTES or len(rows) >= 10_000:
                     yield pa.RecordBatch.from_pylist(rows, ARROW)
                     rows, size = [], 0
@@ -215,7 +258,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Records for web pages, with repeated payloads as revisits of the page that has the largest id.
 
     Only payloads of at least ``min_bytes`` are compared.  Null bodies are
-    empty payloads.  The largest id of each payload comes from sums that are
+    empty payloads, an empty table gives no records, and a page without an id gets
+    a record without one.  Rows that repeat an id are a record each.  The largest id of each payload comes from sums that are
     combined before they are shuffled; the join that brings it back splits
     payloads that very many pages share.
     """
@@ -237,7 +281,7 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page, read the archives back and list what they say of each page."""
     register_warc(spark)
-    folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
+    folder = full_path(spark, f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}")
     page_records(spark.read.parquet(f"{sf_dir}/pages.parquet")).write.format("warc").mode("append").save(folder)
     records = spark.read.format("warc").option("payload", "false").load(folder) \
         .where(F.col("record_type").isin("response", "revisit"))

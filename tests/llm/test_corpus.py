@@ -241,3 +241,29 @@ def test_archives_keep_pages_and_push_filters_down(spark, scratch):
     assert (second.record_type, bytes(second.payload).decode()) == ("response", "<p>é</p>")
     assert first.payload_digest == second.payload_digest == "sha1:" + warc.digest_text("<p>é</p>".encode())
     assert spark.read.format("warc").load(f"{scratch}/warc").where("record_type = 'revisit'").count() == 1
+
+
+def test_archives_from_elsewhere_read_the_same_without_a_list_of_starts(spark, scratch, none):
+    rows = [(i, f"http://a/{i}", None if i == 3 else f"<p>{'x' * i * 50}</p>") for i in [*range(1, 40), 7]]
+    pages = spark.createDataFrame([*rows, (None, None, "y" * 3_000_000)], "page_id long, url string, html string")
+    warc.register_warc(spark)
+    folder = warc.full_path(spark, f"{scratch}/own")
+    assert folder.startswith("file:")
+    warc.page_records(pages).write.format("warc").mode("append").save(folder)
+    os.makedirs(f"{scratch}/other")
+    for name in os.listdir(f"{scratch}/own"):
+        if name.endswith(".warc.gz"):
+            os.symlink(f"{scratch}/own/{name}", f"{scratch}/other/{name}")
+
+    def read(place, payload, test):
+        found = spark.read.format("warc").option("payload", payload).load(place).where(test)
+        return sorted(found.collect(), key=str)
+
+    for payload in ("true", "false"):
+        for test in ("true", "record_type = 'revisit'", "record_id IN ('<urn:page:5>', '<urn:page:7>')"):
+            own = read(folder, payload, test)
+            assert own == read(f"{scratch}/other", payload, test)
+            assert len(own) == {"true": 41, "record_type = 'revisit'": 0}.get(test, 3)
+    bodies = {bytes(x.payload).decode() for x in read(folder, "true", "true")}
+    assert bodies == {r.html or "" for r in pages.collect()}
+    assert warc.page_records(none.selectExpr("doc_id AS page_id", "id AS url", "text AS html")).count() == 0
