@@ -204,8 +204,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encode whole texts and write them in ascending id order.
 
     ``tokenizer`` is a file that every executor can open.  Null texts are
-    empty and get only the end id; rows without an id are left out, and an
-    empty table writes no shard.
+    empty and get only the end id; rows without an id are left out, rows that
+    repeat one are written each, and an empty table writes no shard.
     """
     documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null") \
         .repartitionByRange("id").sortWithinPartitions("id") \
@@ -228,10 +228,15 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read shards back: each document's id, where its ids start among all, how many it has and their crc32."""
     shards = spark.read.schema(SHARD).parquet(folder)
-    # The running sum has one small row for each shard.
     sizes = shards.select("part", "number", "doc_tokens").mapInArrow(_sizes, "part int, number int, size long")
-    earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    places = sizes.select("part", "number", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    # Shards are summed up inside the part that wrote them; only the parts' totals, one row each, are summed in one place.
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("all"))
+    earlier = [window.rowsBetween(Window.unboundedPreceding, -1)
+               for window in (Window.orderBy("part"), Window.partitionBy("part").orderBy("number"))]
+    starts = parts.select("part", F.coalesce(F.sum("all").over(earlier[0]), F.lit(0)).alias("start"))
+    inside = F.coalesce(F.sum("size").over(earlier[1]), F.lit(0))
+    places = sizes.select("part", "number", inside.alias("own")).join(starts, "part") \
+        .select("part", "number", (F.col("start") + F.col("own")).alias("before"))
     return shards.mapInArrow(_documents, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long") \
         .join(places, ["part", "number"]) \
         .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
