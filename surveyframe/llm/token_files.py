@@ -228,7 +228,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read shards back: each document's id, where its ids start among all, how many it has and their crc32."""
     shards = spark.read.schema(SHARD).parquet(folder)
-    sizes = shards.select("part", "number", "doc_tokens").mapInArrow(_sizes, "part int, number int, size long")
+    sizes = shards.select("part", "number", "doc_tokens").mapInArrow(_sizes, "part int, number int, size long").checkpoint()
     # Shards are summed up inside the part that wrote them; only the parts' totals, one row each, are summed in one place.
     parts = sizes.groupBy("part").agg(F.sum("size").alias("all"))
     earlier = [window.rowsBetween(Window.unboundedPreceding, -1)
