@@ -9,6 +9,7 @@ from surveyframe.functions.exprs import int_code
 from surveyframe.operators.clean import apply_codebook
 from surveyframe.operators.donors import nearest_donors
 from surveyframe.operators.quantiles import survey_quantiles
+from surveyframe.operators.regression import effects_regression
 from surveyframe.operators.summarize import left_join_keys
 from surveyframe.operators.survey import REP, replicate_means, replicate_variance
 from surveyframe.plans.building import SAMPLE_COLUMNS, building_design, kept_buildings, load_codebook, load_units
@@ -72,3 +73,18 @@ def activity_contrasts(spark: SparkSession, sf_dir: str, out: str | None = None)
                            load_codebook(spark, sf_dir), labels)
     return write_result(spark, found.selectExpr("division", "activity_a", "activity_b", "diff", "diff_se AS se",
                                                 "diff_lwr AS lwr", "diff_upr AS upr"), "activity_contrasts", sf_dir, out)
+
+
+def usage_share_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Separate effects of division, activity and floor area on the share of the week in use, from one regression."""
+    units = load_units(spark, sf_dir)
+    narrow, design = building_design(units).pack(units, SAMPLE_COLUMNS)
+    kept = kept_buildings(narrow).where("sqft > 0 AND wkhrs IS NOT NULL").selectExpr(
+        "cendiv AS division", "pba_code AS activity", "log10(sqft) AS log10_sqft", "share_of_week", *design.columns())
+    thetas = effects_regression(kept, design, "share_of_week", "log10_sqft", ["division", "activity"])
+    found = replicate_variance(thetas, ["term", "code"], ["estimate"], design, ("_se", "_lwr", "_upr"))
+    labels = {f"{term}_label": (variable, F.expr(f"CASE WHEN term = '{term}' THEN code END"))
+              for term, variable in (("division", "CENDIV"), ("activity", "PBA"))}
+    return apply_codebook(found, load_codebook(spark, sf_dir), labels).selectExpr(
+        "term", "code", "coalesce(division_label, activity_label) AS level", "estimate", "estimate_se AS se",
+        "estimate_lwr AS lwr", "estimate_upr AS upr")

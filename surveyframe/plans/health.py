@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.functions.exprs import grouped_sql, sql_string
+from surveyframe.functions.exprs import critical_value, grouped_sql, sql_string
+from surveyframe.operators.regression import grouped_logistic
 from surveyframe.operators.tables import (
     balance_table,
     chi_squared_test,
@@ -22,7 +23,7 @@ from surveyframe.operators.tables import (
     row_percents,
     stack_variables,
 )
-from surveyframe.plans.common import write_result
+from surveyframe.plans.common import fresh_path, write_result
 from surveyframe.sources.stored import job_table, store_table
 from surveyframe.sources.tables import read_table
 
@@ -40,6 +41,9 @@ UNDER_20_EDUCATION = 10
 EXAMINED = 2          # ridstatr: interviewed and examined
 EXAM_COMPLETE = 1     # ohddests: dental exam complete
 
+# Log-odds lose a 50th of their squares, which keeps them finite where a cohort has only one outcome.
+ODDS_PENALTY = 1 / 25
+
 OUTCOMES = ("complete", "missing")
 BALANCE_VARIABLES = ("under_20", "gender", "college")
 TEST_VARIABLES = ("under_20", "gender", "college", "cohort")
@@ -128,6 +132,20 @@ def exam_balance_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     return balance_table(counts, tests, "var", "cohort", list(OUTCOMES)).drop("var")
 
 
+def exam_missing_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Odds ratios of missing the dental exam by age, gender, college and screening cohort, each adjusted for the others."""
+    persons = read_table(spark, sf_dir, "screening_persons").where(f"ridstatr = {EXAMINED}") \
+        .join(exam_status(read_table(spark, sf_dir, "screening_exams")), "seqn", "left") \
+        .selectExpr("*", "floor(seqn / 10000) AS cohort")
+    terms = {"age_decade": "ridageyr / 10", "male": "riagendr = 1",
+             "college": f"coalesce(dmdeduc2 IN {COLLEGE_CODES}, false)"}
+    found = grouped_logistic(persons, "NOT coalesce(__complete, false)", terms, "cohort", ODDS_PENALTY,
+                             fresh_path(spark, "exam_missing_odds", sf_dir))
+    z = critical_value()
+    return found.selectExpr("term", "level AS cohort", "exp(estimate) AS odds_ratio", f"exp(estimate - {z} * se) AS lwr",
+                            f"exp(estimate + {z} * se) AS upr")
+
+
 def exam_multiway_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Persons by age band, gender and college with one count column per exam status."""
     return multiway_counts(cohort(spark, sf_dir), ["under_20", "gender", "college"], "ohx", list(OUTCOMES))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyframe.operators.growth import growth_curves
 from surveyframe.operators.panel import (
     filter_group_max,
     growth_to_last,
@@ -99,6 +100,12 @@ def tree_mean_se_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mean_se_by(tree_values(spark, sf_dir), ["age"], "circumference")
 
 
+def tree_growth_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The girth that every tree will reach, the age at which it has half of it, and how well the curve fits."""
+    return growth_curves(tree_values(spark, sf_dir, keep_empty=True), "tree", "age", "circumference") \
+        .withColumnRenamed("full_size", "full_girth")
+
+
 def tree_growth_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per tree, one circumference column per scheduled age."""
     values = tree_values(spark, sf_dir, keep_empty=True)
