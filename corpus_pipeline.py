@@ -2,8 +2,9 @@
 
 ``run(spark, folder)`` writes every stage's result as Parquet under the shared
 checkpoint folder and reads it back for the next one.  The first stage numbers
-the rows that it keeps, and the later ones tell them apart by that number, as
-ids can be missing or repeated.
+the rows that it keeps in the column ``ROW``, and the later ones tell them apart
+by that number, as ids can be missing or repeated.  A stage that is used on its
+own numbers the rows itself.  All other columns pass through as they are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from surveyframe.session import shared_dir
 
 # Overlap in percent from which texts count as near copies.
 NEAR_PERCENT = 80
-ROW = "row_number"
+# Name of the column with the number of a row; the first stage replaces a column that already has it.
+ROW = "corpus_pipeline_row"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,25 +35,31 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return docs.where(toxicity_score(machine, "text") < THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
-def _only(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    return docs.join(judged.where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows with their numbers; new numbers are stored with the rows, so that they stay when a task is repeated."""
+    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs, id_col=ROW))
+    rows = _numbered(docs)
+    kept = exact_duplicates(rows, id_col=ROW).where("kept")
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and every document without words."""
-    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT, id_col=ROW))
+    rows = _numbered(docs)
+    kept = near_duplicates(rows, percent=NEAR_PERCENT, id_col=ROW).where("kept")
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited copies included."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.xxhash64("text").alias("item_id"), "text")
-    leaks = leaked_items(docs, items, id_col=ROW)
-    return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = leaked_items(rows, items, id_col=ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
