@@ -92,7 +92,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, min_score: float =
     The score is 1 for a full copy, A-Z taken as a-z; ``last_word`` is the
     number of the document's word where the copy ends.  Copies that share no
     three words in a row with their item are not found, and so no items of one or
-    two words; null texts hold nothing.
+    two words; null texts hold nothing, and items without an id are left out.
+    Rows that repeat an id count as one document or item, with its best score.
+    An empty table on either side gives an empty result.
     Items are taken in blocks of about BLOCK_ITEMS, each block against all documents.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

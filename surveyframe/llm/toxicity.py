@@ -131,8 +131,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     Executors hash the texts and count their terms.  Only the telling terms, and
     where they stand, come to the driver, which fits the machine.  Without
     texts of both kinds there are none, and every text gets the share of toxic
-    labels; so it is with an empty table.  A labelled text that occurs twice
-    counts twice.
+    labels; so it is with an empty table.  Labels other than 0 and 1 and rows
+    without an id teach nothing, and a labelled text that occurs twice counts twice.
     """
     sample = labelled_sample(documents, labels, label, sample_texts, id_col, text_col) \
         .mapInArrow(_sample_terms, "terms array<long>, label double").checkpoint()
