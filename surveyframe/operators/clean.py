@@ -22,7 +22,6 @@ from surveyframe.functions.exprs import (
     col,
     ident,
     if_else,
-    int_code,
     isin_or_false,
     nullify_negative,
     quoted,
@@ -54,7 +53,7 @@ def sentinel_to_null(df: DataFrame, columns: Sequence[str] | None = None,
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     targets = [c for c in columns if c not in set(exclude)]
-    return df.withColumns({c: nullify_negative(quoted(c)) for c in targets}) if targets else df
+    return map_columns(df, nullify_negative, targets)
 
 
 def map_columns(df: DataFrame, fn: Callable[[Column], Column], columns: Sequence[str] | None = None,
@@ -80,16 +79,6 @@ def derive_only(df: DataFrame, steps: Sequence[tuple[str, Callable[[DataFrame],
     return out.select(*[quoted(n) for n in names])
 
 
-def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls by a default per column."""
-    return df.withColumns({c: F.coalesce(quoted(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns; text that does not convert becomes null instead of failing."""
-    return df.withColumns({c: quoted(c).try_cast(t) for c, t in types.items()})
-
-
 def dedupe_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """One row per key when rows sharing the key are exact copies (resubmissions).
 
@@ -104,10 +93,7 @@ def dedupe_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
 
 def recode_labels(c: str | Column, mapping: Mapping) -> Column:
     """Label codes from a fixed mapping; an unlisted or null code gives null."""
-    items = []
-    for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*items), col(c))
+    return F.coalesce(*[F.when(col(c) == F.lit(k), F.lit(v)) for k, v in mapping.items()])
 
 
 def recode_position(c: str | Column, labels: Sequence[str]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import format_interval_sql, ident, quoted, sql_string
+from surveyframe.operators.summarize import union_tagged
 
 
 def pivot_longer(df: DataFrame, ids: Sequence[str], columns: Sequence[str], names_to: str = "name",
@@ -88,10 +89,7 @@ def interval_series(frames: dict[str, DataFrame], keep: Sequence[str], series: s
     With ``reference``, adds ``excludes_reference``: whether the interval lies
     wholly on one side of that value.
     """
-    out = None
-    for tag, frame in frames.items():
-        part = frame.select(*[quoted(k) for k in keep], F.lit(tag).alias(series))
-        out = part if out is None else out.unionByName(part)
+    out = union_tagged({tag: frame.select(*[quoted(k) for k in keep]) for tag, frame in frames.items()}, series)
     if reference is not None:
         ref = F.lit(float(reference))
         out = out.withColumn("excludes_reference", (quoted(lwr) > ref) | (quoted(upr) < ref))

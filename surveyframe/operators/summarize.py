@@ -53,7 +53,7 @@ def weighted_means(df: DataFrame, columns: Sequence[str], weight: str, by: Seque
                    size: str | None = None, na: str = "propagate") -> DataFrame:
     """Weighted means of many columns in one aggregate (``size`` multiplies the weight)."""
     w = quoted(weight) * quoted(size) if size else quoted(weight)
-    return group_aggregate(df, by, {c: weighted_mean(c, w, na) for c in columns})
+    return custom_aggregate(df, by, columns, lambda c: weighted_mean(c, w, na))
 
 
 def weighted_share(df: DataFrame, by: Sequence[str], level: str, weight: str,

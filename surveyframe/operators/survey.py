@@ -367,18 +367,6 @@ def shares_from_sums(sums: DataFrame, variable: str, by: Sequence[str] = (), wit
     return sums.selectExpr(*[ident(k) for k in by], ident(variable), REP, share)
 
 
-def replicate_proportions(df: DataFrame, design: Design, variable: str, by: Sequence[str] = (),
-                          within: Sequence[str] | None = None, size: str | Column | None = None,
-                          name: str = "p") -> DataFrame:
-    """θ_r of each level's share: Σ s·w of the level / Σ s·w of its ``within`` group.
-
-    A null level is a level of its own.  ``within`` defaults to all of ``by``,
-    so the shares of each group sum to 1 in every replicate.
-    """
-    sums = replicate_level_sums(df, design, variable, by, size=size)
-    return shares_from_sums(sums, variable, by, within=within, name=name)
-
-
 # ---------------------------------------------------------------- estimators
 
 def survey_mean(df: DataFrame, design: Design, variables: str | Sequence[str], by: Sequence[str] = (),

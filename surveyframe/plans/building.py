@@ -20,14 +20,12 @@ from surveyframe.functions.exprs import (
     decimal_number,
     format_interval,
     grouped_sql,
-    ident,
     int_code,
     quoted,
-    safe_div,
     strip_ws,
 )
-from surveyframe.operators.clean import apply_codebook, parse_codebook
-from surveyframe.operators.reshape import estimate_table, pivot_wider
+from surveyframe.operators.clean import apply_codebook, drop_imputed, parse_codebook
+from surveyframe.operators.reshape import estimate_table, interval_series, pivot_wider
 from surveyframe.operators.survey import (
     REP,
     WT,
@@ -41,7 +39,7 @@ from surveyframe.operators.survey import (
     survey_mean,
     survey_proportion,
 )
-from surveyframe.operators.summarize import missing_counts
+from surveyframe.operators.summarize import missing_counts, weighted_share
 from surveyframe.plans.common import fresh_path, snake_name, write_result
 from surveyframe.sources.files import (
     extract_columns,
@@ -107,9 +105,8 @@ def kept_buildings(units: DataFrame, flags=("zwkhrs", "zsqft"), activities=USAGE
     A null flag or code fails the comparison and drops the row; the flag
     tests are plain comparisons so that Spark pushes them into the scan.
     """
-    cond = " AND ".join([f"{ident(f)} = 0" for f in flags] +
-                        [f"{INT_CODE_SQL.format(x='pba')} IN ({', '.join(str(a) for a in activities)})"])
-    return units.where(cond).selectExpr(
+    studied = f"{INT_CODE_SQL.format(x='pba')} IN ({', '.join(str(a) for a in activities)})"
+    return drop_imputed(units, flags, drop_flags=False).where(studied).selectExpr(
         "*", f"{INT_CODE_SQL.format(x='pba')} AS pba_code", f"wkhrs / {HOURS_PER_WEEK!r} AS share_of_week"
     )
 
@@ -286,11 +283,12 @@ def weekly_hours_report(spark: SparkSession, sf_dir: str, out: str | None = None
     A grid with one 'estimate (lower, upper)' cell per division is written beside it.
     """
     sample, design = _coded_sample(spark, sf_dir, flags=("zwkhrs", "zwkhrsc"))
-    parts = [survey_mean(sample, design, "wkhrs", by=["cendiv", "pba_code"], size=size,
-                         relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
-             .selectExpr("division", "activity", f"'{basis}' AS basis", "wkhrs AS estimate", "wkhrs_se AS se",
-                         "wkhrs_lwr AS lwr", "wkhrs_upr AS upr") for basis, size in (("building", None), ("sqft", "sqft"))]
-    report = write_result(spark, parts[0].unionByName(parts[1]), "weekly_hours_report", sf_dir, out)
+    parts = {basis: survey_mean(sample, design, "wkhrs", by=["cendiv", "pba_code"], size=size,
+                                relabel=_labeller(spark, sf_dir), label_by=["division", "activity"])
+             .withColumnsRenamed({"wkhrs": "estimate", "wkhrs_se": "se", "wkhrs_lwr": "lwr", "wkhrs_upr": "upr"})
+             for basis, size in (("building", None), ("sqft", "sqft"))}
+    both = interval_series(parts, RESULT_COLUMNS, series="basis").select("division", "activity", "basis", *RESULT_COLUMNS[2:])
+    report = write_result(spark, both, "weekly_hours_report", sf_dir, out)
     labels, names = _division_columns(spark, sf_dir)
     write_result(spark, estimate_table(report, ["basis", "activity"], "division", labels, names, digits=1),
                  "weekly_hours_grid", sf_dir, out and f"{out}_grid")
@@ -330,9 +328,8 @@ def category_interval_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def activity_mix_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weighted count of buildings per division and activity code, and its share of the division."""
     units = load_units(spark, sf_dir)
-    counts = units.groupBy("cendiv", int_code("pba").alias("pba")).agg(F.sum("finalwt").alias("buildings"))
-    total = F.sum("buildings").over(Window.partitionBy("cendiv"))
-    return counts.select("cendiv", "pba", "buildings", safe_div(F.col("buildings"), total).alias("share"))
+    coded = units.select("cendiv", int_code("pba").alias("pba"), "finalwt")
+    return weighted_share(coded, ["cendiv"], "pba", "finalwt").withColumnRenamed("total", "buildings")
 
 
 def activity_share_by_division(spark: SparkSession, sf_dir: str) -> DataFrame:

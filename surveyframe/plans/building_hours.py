@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import int_code
-from surveyframe.operators.clean import apply_codebook
+from surveyframe.operators.clean import apply_codebook, recode_position
 from surveyframe.operators.donors import nearest_donors
 from surveyframe.operators.quantiles import survey_quantiles
 from surveyframe.operators.regression import effects_regression
-from surveyframe.operators.summarize import left_join_keys
+from surveyframe.operators.summarize import left_join_keys, weighted_share
 from surveyframe.operators.survey import REP, replicate_means, replicate_variance
 from surveyframe.plans.building import SAMPLE_COLUMNS, building_design, kept_buildings, load_codebook, load_units
 from surveyframe.plans.common import write_result
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# Bands of floor area in square feet, each with the largest area in it.
+SIZE_BANDS = {
+    "up to 5,000": 5_000,
+    "5,001 to 10,000": 10_000,
+    "10,001 to 25,000": 25_000,
+    "25,001 to 50,000": 50_000,
+    "50,001 to 100,000": 100_000,
+    "100,001 to 200,000": 200_000,
+    "200,001 to 500,000": 500_000,
+    "over 500,000": None,
+}
+
 # A building reports its hours if they are there and not imputed.
 REPORTED = "zwkhrs = 0 AND wkhrs IS NOT NULL"
 
@@ -30,6 +42,26 @@ def building_weighted_hours_quantiles(spark: SparkSession, sf_dir: str) -> DataF
     return found.select("pba", "n", *[c for q in QUARTILES for c in (q, f"{q}_se")])
 
 
+def building_hours_by_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted median weekly hours by activity code and floor-area band, and the band's share of all floor area.
+
+    All buildings count for the share, which adds up to 1 over all rows, and
+    those that report their hours for the median; a group without any has null
+    there.
+    """
+    units = load_units(spark, sf_dir)
+    narrow, design = building_design(units).pack(units, ["pba", "sqft", "wkhrs", "zwkhrs"])
+    band = sum(F.when(F.col("sqft") > top, 1).otherwise(0) for top in SIZE_BANDS.values() if top) + 1
+    coded = narrow.withColumns({"pba": int_code("pba"), "band": F.when(F.col("sqft").isNotNull(), band)})
+    groups = ["pba", "band"]
+    medians = survey_quantiles(coded.where(REPORTED), design, "wkhrs", {"median_hours": 0.5}, groups, "reporting")
+    floor = weighted_share(coded, ["pba"], "band", design.weight, within=[], name="floor_share", size="sqft")
+    return left_join_keys(floor, medians, groups).select(
+        "pba", "band", recode_position("band", list(SIZE_BANDS)).alias("size"),
+        F.coalesce("reporting", F.lit(0)).alias("reporting"), "median_hours", F.col("median_hours_se").alias("se"),
+        "floor_share")
+
+
 def building_hours_imputation(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Weekly hours of every building, taken from the reporting building of its activity with the nearest floor area."""
     units = load_units(spark, sf_dir).select("pubid", "pba", "sqft", "wkhrs", "zwkhrs")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.exprs import clamp, grouped_sql, ident, nullify_negative, quoted, sql_string
-from surveyframe.operators.clean import dedupe_copies
-from surveyframe.operators.reshape import tidy_estimates, unpivot_values
+from surveyframe.operators.clean import dedupe_copies, recode_labels, sentinel_to_null
+from surveyframe.operators.reshape import pivot_longer, tidy_estimates, unpivot_values
 from surveyframe.operators.summarize import weighted_means
 from surveyframe.operators.survey import (
     REP,
@@ -97,8 +97,7 @@ def _sample(spark: SparkSession, sf_dir: str, columns: list[str]) -> tuple[DataF
 
 def region_label(c: str = "regionc"):
     """Region name of a region code (null for an unlisted code)."""
-    cases = " ".join(f"WHEN {k} THEN {sql_string(v)}" for k, v in REGION_LABELS.items())
-    return F.expr(f"CASE {ident(c)} {cases} END")
+    return recode_labels(c, REGION_LABELS)
 
 
 # ---------------------------------------------------------------- television estimates
@@ -193,10 +192,8 @@ def _heated_2015(spark: SparkSession, sf_dir: str, with_weights: bool) -> tuple[
     units = load_units(spark, sf_dir)
     heated = (F.col("wave") == LATER) & (F.col("heathome") == 1)
     kept = distinct_households(units, ["wave", "heathome", "regionc", "nweight", *TEMPERATURES],
-                               with_weights=with_weights, where=heated).withColumns(
-        {"region": region_label(), **{c: nullify_negative(c) for c in TEMPERATURES}}
-    )
-    return kept, packed_design(units)
+                               with_weights=with_weights, where=heated).withColumn("region", region_label())
+    return sentinel_to_null(kept, list(TEMPERATURES)), packed_design(units)
 
 
 def temperature_means(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +206,7 @@ def temperature_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 def temperature_means_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thermostat means as one row per region and variable (nulls kept)."""
     wide = temperature_means(spark, sf_dir)
-    return unpivot_values(wide, ["region"], {n: ident(n) for n in TEMPERATURES.values()}, "variable", "mean")
+    return pivot_longer(wide, ["region"], list(TEMPERATURES.values()), "variable", "mean")
 
 
 def temperature_means_se(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -270,15 +267,33 @@ def late_interviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Interviews received before and after each wave's fieldwork close."""
     units = load_units(spark, sf_dir)
     sample = distinct_households(units, ["wave", "received_at"], with_weights=False)
-    close = F.try_element_at(
-        F.create_map(*[x for w, t in FIELDWORK_CLOSE.items() for x in (F.lit(w), F.lit(t))]), F.col("wave")
-    )
+    close = recode_labels("wave", FIELDWORK_CLOSE)
     return sample.groupBy("wave").agg(
         F.count_if(F.col("received_at") < close).alias("on_time"),
         F.count_if(F.col("received_at") >= close).alias("late"),
     )
 
 
+def household_nonresponse_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How households that answered after fieldwork closed differ from those on time, by wave.
+
+    Late answers stand in for households that never answered: a difference in
+    their televisions or in the share of heated homes is the bias to expect
+    where such households are missing.  Both groups belong to one sample, so the
+    standard error keeps their covariance.  A wave without late answers has no
+    difference.
+    """
+    sample, design = _sample(spark, sf_dir, ["wave", "received_at", "tv_n", "heathome"])
+    late = F.col("received_at") >= recode_labels("wave", FIELDWORK_CLOSE)
+    timed = sample.withColumn("answered", F.when(late, "late").when(~late, "on time"))
+    rows = unpivot_values(timed, ["wave", "answered", *design.columns()],
+                          {"televisions": "tv_n", "heated": "CAST(heathome = 1 AS DOUBLE)"}, "variable", "value")
+    est = domain_contrast(rows, design, "value", "answered", "late", "on time", by=["wave", "variable"],
+                          names=("late", "on_time", "diff"))
+    return est.select("wave", "variable", "on_time", "late", "diff", F.col("diff_se").alias("se"),
+                      F.col("diff_lwr").alias("lwr"), F.col("diff_upr").alias("upr"))
+
+
 # ---------------------------------------------------------------- ingest and long weights
 
 INGEST_COLUMNS = ["id", "wave", "received_at", "regionc", "division", "rurality", "heathome", "temphome",

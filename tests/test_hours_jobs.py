@@ -149,3 +149,20 @@ def test_category_series_stack_both_reports(spark, folder):
             assert own.hours_order == (None if r.hours_category is None else codes.index(labels[r.hours_category]) + 1)
             assert list(own[5:]) == pytest.approx([r.share, r.lwr, r.upr], rel=1e-9, abs=1e-9)
     assert not found
+
+
+def test_hours_by_size_match_sums_over_buildings(spark, folder):
+    rows = read_table(spark, folder, "building_units").collect()
+    tops = [5_000, 10_000, 25_000, 50_000, 100_000, 200_000, 500_000]
+    groups = grouped(rows, lambda r: (code(r.pba), None if r.sqft is None else 1 + sum(r.sqft > t for t in tops)))
+    area = sum(r.sqft * r.finalwt for r in rows if r.sqft is not None)
+    found = {(r.pba, r.band): r for r in building_hours.building_hours_by_size(spark, folder).collect()}
+    assert found.keys() == groups.keys()
+    for key, members in groups.items():
+        own, hours = found[key], [r for r in members if r.zwkhrs == 0 and r.wkhrs is not None]
+        assert own.reporting == len(hours)
+        assert own.floor_share == pytest.approx(sum(r.sqft * r.finalwt for r in members) / area)
+        thetas = [quantile([(r.wkhrs, r[w]) for r in hours], 0.5) for w in WEIGHTS] if hours else None
+        assert own.median_hours == (thetas and thetas[0])
+        assert own.se == (thetas and pytest.approx(deviation(thetas)))
+        assert own.size == list(building_hours.SIZE_BANDS)[key[1] - 1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -156,3 +157,22 @@ def test_region_change_comes_from_households(spark, folder, households):
         thetas = [means([r for r in households if r.wave == w and r.regionc == code], lambda r: r.tv_n) for w in (2009, 2015)]
         assert found[region].diff == pytest.approx(thetas[1][0] - thetas[0][0], abs=1e-9)
         assert found[region].se == pytest.approx(math.hypot(*map(deviation, thetas)), rel=1e-8)
+
+
+def test_late_answers_match_sums_over_households(spark, folder, households):
+    closes = {wave: close.replace(tzinfo=None) for wave, close in household.FIELDWORK_CLOSE.items()}
+    variables = {"televisions": lambda r: r.tv_n, "heated": lambda r: float(r.heathome == 1)}
+    stamped = read_table(spark, folder, "household_units").select("id", F.date_format("received_at", "yyyy-MM-dd HH:mm:ss"))
+    received = {i: dt.datetime.fromisoformat(x) for i, x in stamped.collect()}
+    found = {(r.wave, r.variable): r for r in household.household_nonresponse_bias(spark, folder).collect()}
+    assert found.keys() == {(r.wave, x) for r in households for x in variables}
+    for (wave, name), own in found.items():
+        members = [r for r in households if r.wave == wave]
+        late = [r for r in members if received[r.id] >= closes[wave]]
+        on_time = means([r for r in members if r not in late], variables[name])
+        assert own.on_time == pytest.approx(on_time[0])
+        if late:
+            differences = [a - b for a, b in zip(means(late, variables[name]), on_time)]
+            assert [own.diff, own.se] == pytest.approx([differences[0], deviation(differences)], abs=1e-9)
+        else:
+            assert own.late is None and own["diff"] is None
