@@ -1,4 +1,4 @@
-"""What the learned scores share: a bounded labelled sample and the split into learning and held-out rows."""
+"""For the learned scores: the split into learning and held-out rows, and a bounded labelled sample."""
 
 from __future__ import annotations
 

@@ -3,28 +3,35 @@
 The Bradley-Terry model gives every text a strength, a weighted sum of its
 features, and the odds that one text is preferred to another are the
 exponential of the difference of their strengths.  Learning therefore needs
-no absolute grades, only pairs in which one text is better, and works on the
-differences of features.  The strengths then become scores by a quantile: the
-cut lies where the learning texts' share of poor ones ends.
+no absolute grades, only pairs in which one text is better.
+
+Every good text is compared with every poor one.  These pairs are too many to
+list, but how much a pair teaches depends only on its two strengths, so texts
+are added up by strength first and the sums are compared.  The strengths then
+become scores by a quantile: the cut lies where the learning texts' share of
+poor ones ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.llm.learning import in_fold, labelled_sample
-from surveyframe.llm.words import by_text, mix, text_slices, words
+from surveyframe.llm.learning import in_fold
+from surveyframe.llm.words import mix, text_slices, words
 
-# Labelled texts that the weights are learned from, and pairs drawn from them for each text.
-SAMPLE_TEXTS = 20_000
-PAIRS_PER_TEXT = 8
 THRESHOLD = 0.7
+# Texts are added up at places this far apart in strength, or further where the weights
+# would otherwise allow for more than MOST_PLACES.
+PLACE_WIDTH = 1 / 16
+MOST_PLACES = 2_400
+# Standardised features end here, on both sides.
+LIMIT = 6
 
 _CODES = np.arange(256)
 # Kinds of bytes whose shares describe a text; bytes from 128 up are parts of letters in most scripts.
@@ -36,6 +43,7 @@ BYTE_KINDS = {
     "sign": np.isin(_CODES, [*b"#$%&*+/<=>@[\\]^_`{|}~"]),
     "break": _CODES == 10,
 }
+N_FEATURES = 2 * len(BYTE_KINDS) + 6
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -83,81 +91,176 @@ class PairwiseRanking:
     cut: float
     unit: float
 
+    def values(self, features: np.ndarray) -> np.ndarray:
+        """Features on a common scale, without outliers."""
+        return np.clip((features - self.center) / self.scale, -LIMIT, LIMIT)
+
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.center) / self.scale, -6, 6) @ self.weights
+        return (self.values(features) * self.weights).sum(1)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
+    def scores(self, features: np.ndarray) -> np.ndarray:
         """Score from 0 to 1 that rises with the strength and is THRESHOLD at the cut."""
-        above = (self.strengths(text_features(texts)) - self.cut) / self.unit
+        above = (self.strengths(features) - self.cut) / self.unit
         return 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, steps: int = 400, rate: float = 0.05,
-        decay: float = 1e-4) -> PairwiseRanking:
-    """Learn from pairs of a text labelled 1 and one labelled 0.
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, N_FEATURES)
+
+
+def quality_features(text: Column | str) -> Column:
+    """Array column with the features of whole texts; null texts are described as empty ones."""
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        slices = text_slices(iter([pa.record_batch([texts], ["text"])]), "text")
+        found = np.concatenate([np.zeros((0, N_FEATURES)), *[text_features(part["text"]) for part in slices]])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * N_FEATURES, found.ravel())
+
+    return features(text)
+
+
+def _by_features(values: Callable[[np.ndarray], np.ndarray], features: Column | str) -> Column:
+    @F.arrow_udf("double")
+    def found(features: pa.Array) -> pa.Array:
+        return pa.array(values(_matrix(features)))
+
+    return found(features)
+
+
+def _sums_by_place(ranking: PairwiseRanking, width: float):
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number of texts and sums of their values by strength and label; the key is twice the place, plus the label.
+
+        A text between two places counts at both, the more the nearer it lies.
+        """
+        for batch in batches:
+            features = _matrix(batch["features"])
+            place = ranking.strengths(features) / width
+            lower = np.floor(place)
+            near = (place - lower)[:, None]
+            rows = np.column_stack([np.ones(len(features)), ranking.values(features)])
+            key = 2 * lower.astype(np.int64) + batch["label"].to_numpy().astype(np.int64)
+            keys, at = np.unique(np.concatenate([key, key + 2]), return_inverse=True)
+            columns = np.concatenate([rows * (1 - near), rows * near]).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), *[pa.array(np.bincount(at, c, len(keys))) for c in columns]],
+                ["key", *[f"sum_{i}" for i in range(N_FEATURES + 1)]])
+
+    return sums
+
+
+def _weighted_squares(ranking: PairwiseRanking, weights: list[tuple[np.ndarray, np.ndarray]]):
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Products of every two values, added up with each text's weight: by label, strengths and the weights there."""
+        total = np.zeros((N_FEATURES, N_FEATURES))
+        for batch in batches:
+            features = _matrix(batch["features"])
+            values, strengths = ranking.values(features), ranking.strengths(features)
+            poor, good = (np.interp(strengths, *w) for w in weights)
+            total += (values * np.where(batch["label"].to_numpy() == 1, good, poor)[:, None]).T @ values
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["squares"])
+
+    return squares
+
+
+def _improved(ranking: PairwiseRanking, known: DataFrame, decay: float) -> tuple[PairwiseRanking, float]:
+    """One Newton step on the mean loss over all pairs of a good and a poor text, and the largest change of a weight."""
+    width = max(PLACE_WIDTH, 2 * LIMIT * np.abs(ranking.weights).sum() / MOST_PLACES)
+    names = [f"sum_{i}" for i in range(N_FEATURES + 1)]
+    sums = known.mapInArrow(_sums_by_place(ranking, width), ", ".join(["key long", *[f"{n} double" for n in names]])) \
+        .groupBy("key").agg(*[F.sum(n).alias(n) for n in names]).toArrow().sort_by("key")
+    key, sums = sums["key"].to_numpy(), np.column_stack([sums[n].to_numpy() for n in names])
+    (at_poor, poor), (at_good, good) = ((key[key % 2 == k] // 2 * width, sums[key % 2 == k]) for k in (0, 1))
+    n_poor, n_good = poor[:, 0], good[:, 0]
+    pairs = n_poor.sum() * n_good.sum()
+    lead = at_poor[:, None] - at_good
+
+    def loss(factor: float) -> float:
+        return n_poor @ np.logaddexp(0, factor * lead) @ n_good / pairs + decay / 2 * factor**2 * (ranking.weights**2).sum()
+
+    # The same sums tell how all weights together should grow or shrink, which saves most of the steps.
+    factor = min(2.0 ** (np.arange(-8, 9) / 4), key=loss) if ranking.weights.any() else 1.0
+    ranking = replace(ranking, weights=factor * ranking.weights)
+    doubt = 1 / (1 + np.exp(-np.clip(factor * lead, -30, 30)))
+    bend = doubt * (1 - doubt)
+    slope = (doubt @ n_good @ poor[:, 1:] - n_poor @ doubt @ good[:, 1:]) / pairs + decay * ranking.weights
+    weights = [(factor * at_poor, bend @ n_good), (factor * at_good, n_poor @ bend)]
+    squares = known.mapInArrow(_weighted_squares(ranking, weights), "squares array<double>").toArrow()["squares"]
+    mixed = poor[:, 1:].T @ bend @ good[:, 1:]
+    curve = (_matrix(squares.combine_chunks()).reshape(-1, N_FEATURES, N_FEATURES).sum(0) - mixed - mixed.T) / pairs
+    change = np.linalg.solve(curve + decay * np.eye(N_FEATURES), slope)
+    return replace(ranking, weights=ranking.weights - change), float(np.abs(change).max())
+
+
+def _value_at(values: DataFrame, rank: int, low: float, high: float, parts: int = 10_000) -> float:
+    """The ``value`` that ``rank`` others lie below, or a hair less, found by counting in ever narrower ranges."""
+    for _ in range(2):
+        width = max((high - low) / parts, 1e-12)
+        part = F.floor((F.col("value") - low) / width)
+        counts = values.groupBy(F.least(F.greatest(part, F.lit(0)), F.lit(parts - 1)).alias("part")).count() \
+            .toArrow().sort_by("part")
+        low += width * counts["part"][int(np.searchsorted(np.cumsum(counts["count"]), rank, "right"))].as_py()
+        high = low + width
+    return low
+
+
+def fit(known: DataFrame, most_steps: int = 50, decay: float = 1e-4) -> PairwiseRanking:
+    """Learn from all pairs of a text labelled 1 and one labelled 0 (``features``, ``label``).
 
     Where one of the labels is missing there is no preference to learn: all
     texts are then equally strong and get a score of THRESHOLD, or below it
     when all known labels are 0.
     """
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    width = features.shape[1]
-    if not len(good) or not len(poor):
-        return PairwiseRanking(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if len(poor) else 0.0, 1.0)
-    ranking = PairwiseRanking(features.mean(0), features.std(0) + 1e-6, np.zeros(width), 0.0, 1.0)
-    values = np.clip((features - ranking.center) / ranking.scale, -6, 6)
-    draw = np.random.default_rng(1)
-    pairs = PAIRS_PER_TEXT * len(poor) + len(good)
-    ahead = values[draw.permutation(np.resize(good, pairs))] - values[draw.permutation(np.resize(poor, pairs))]
-    mean, spread = np.zeros(width), np.zeros(width)
-    for step in range(1, steps + 1):
-        doubt = 1 / (1 + np.exp(np.clip(ahead @ ranking.weights, -30, 30)))
-        slope = -(doubt @ ahead) / pairs + decay * ranking.weights
-        mean = 0.9 * mean + 0.1 * slope
-        spread = 0.999 * spread + 0.001 * slope**2
-        ranking.weights = ranking.weights - rate * (mean / (1 - 0.9**step)) / (
-            np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    strengths = values @ ranking.weights
-    ranking.cut = float(np.quantile(strengths, len(poor) / len(labels)))
-    ranking.unit = float(max(strengths.std(), 1e-6) / 4)
-    return ranking
-
-
-def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(text_features(batch["text"])), pa.list_(pa.float64())), batch["label"].cast(pa.float64())],
-            ["features", "label"])
+    each = [F.col("features")[i] for i in range(N_FEATURES)]
+    n, good, center, spread = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0)), F.array(*map(F.avg, each)),
+                                        F.array(*map(F.stddev_pop, each))).first()
+    if not 0 < good < n:
+        return PairwiseRanking(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), float(good < n), 1.0)
+    ranking = PairwiseRanking(np.array(center), np.array(spread) + 1e-6, np.zeros(N_FEATURES), 0.0, 1.0)
+    for _ in range(most_steps):
+        ranking, change = _improved(ranking, known, decay)
+        if change < 1e-3:
+            break
+    strengths = known.select(_by_features(ranking.strengths, "features").alias("value"))
+    low, high, spread = strengths.agg(F.min("value"), F.max("value"), F.stddev_pop("value")).first()
+    # The quantile lies between the last text that counts as poor and the first that counts as good.
+    below, above = (_value_at(strengths, int(n - good) - i, low, high) for i in (1, 0))
+    return replace(ranking, cut=below + good / n * (above - below), unit=max(spread, 1e-6) / 4)
+
+
+def learn_from_features(described: DataFrame, labels: DataFrame, label: str = "quality",
+                        id_col: str = "doc_id") -> PairwiseRanking:
+    """Learn from every labelled row of ``described``, which has an id and ``features``."""
+    marks = labels.where(F.col(label).isin(0, 1)) \
+        .select(F.col(id_col).alias("marked_id"), F.col(label).cast("double").alias("label"))
+    features = described.select(F.col(id_col).alias("text_id"), "features")
+    return fit(features.join(marks, F.col("text_id") == F.col("marked_id")).select("features", "label").checkpoint())
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
-                  text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> PairwiseRanking:
-    """Learn from at most ``sample_texts`` labelled texts; only their few features leave the executors.
+                  text_col: str = "text") -> PairwiseRanking:
+    """Learn from every labelled text; only sums over their few features leave the executors.
 
     Labels other than 0 and 1 and rows without an id teach nothing, and a
     labelled text that occurs twice counts twice.  Without labelled texts, as in
     an empty table, every text gets a score of THRESHOLD.
     """
-    sample = labelled_sample(documents, labels, label, sample_texts, id_col, text_col) \
-        .mapInArrow(_sample_features, "features array<double>, label double").toArrow()
-    features = np.array(sample["features"].to_pylist() or np.zeros((0, text_features(pa.array([""])).shape[1])))
-    return fit(features, sample["label"].to_numpy())
+    described = documents.select(F.col(id_col), quality_features(text_col).alias("features"))
+    return learn_from_features(described, labels, label, id_col)
 
 
 def quality_score(ranking: PairwiseRanking, text: Column | str) -> Column:
     """Score column from 0 to 1 for whole texts; null texts are scored as empty ones, and equal texts alike."""
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return by_text(texts, ranking.scores)
-
-    return score(text)
+    return _by_features(ranking.scores, quality_features(text))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; labels of one quarter of the ids are held out from learning."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    ranking = learn_quality(documents, labels.where(~in_fold("doc_id", 4, 2)))
-    return documents.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"),
-                            quality_score(ranking, "text").alias("score")) \
+    # Learning and scoring share the features, so every text is read once.
+    described = documents.select("doc_id", quality_features("text").alias("features")).checkpoint()
+    ranking = learn_from_features(described, labels.where(~in_fold("doc_id", 4, 2)))
+    return described.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"),
+                            _by_features(ranking.scores, "features").alias("score")) \
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,33 @@ def test_scores_separate_held_out_texts(spark, none):
     assert 0 <= toxicity.learn_toxicity(none, known).bias + 1
 
 
+def test_quality_weights_suit_all_pairs(spark):
+    """Made-up texts and labels: no small change of the weights lowers the loss over every good and poor text."""
+    draw = random.Random(9)
+    marks = [int(i % 3 > 0) for i in range(150)]
+    texts = [" ".join(w + "#" * (draw.random() < 0.2 - 0.1 * mark) for w in prose(500 + i, 30))
+             for i, mark in enumerate(marks)]
+    ranking = quality.learn_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                    spark.createDataFrame(list(enumerate(marks)), "doc_id long, quality int"))
+    values = np.clip((quality.text_features(pa.array(texts)) - ranking.center) / ranking.scale, -6, 6)
+    good, poor = (values[np.array(marks) == mark] for mark in (1, 0))
+    lead = (good[:, None] - poor).reshape(-1, values.shape[1])
+    slope = -(lead / (1 + np.exp(lead @ ranking.weights))[:, None]).mean(0) + 1e-4 * ranking.weights
+    assert np.abs(slope).max() < 2e-4
+    strengths = values @ ranking.weights
+    assert ranking.cut == pytest.approx(np.quantile(strengths, len(poor) / len(marks)), abs=1e-6)
+
+
+def test_quality_cut_counts_every_labelled_text(spark):
+    """Made-up texts: as many of them reach the threshold as are labelled good, however many there are."""
+    data = spark.range(24_000).select(
+        F.col("id").alias("doc_id"), (F.hash("id") % 5 != 0).cast("int").alias("quality"),
+        F.concat_ws(" ", *[F.substring(F.sha2(F.concat("id", F.lit(f"-{i}")), 256), F.lit(1), 1 + F.abs(F.hash("id", F.lit(i))) % 64)
+                           for i in range(9)]).alias("text"))
+    ranking = quality.learn_quality(data.drop("quality"), data.drop("text"))
+    assert data.where(quality.quality_score(ranking, "text") >= 0.7).count() == data.where("quality = 1").count()
+
+
 def test_token_files_give_back_every_id(spark, docs, none, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     token_files.write_tokens(docs, f"{scratch}/tokens", path)
